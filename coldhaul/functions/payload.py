@@ -9,16 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coldhaul.functions.values import finite, parse_number
-from coldhaul.schemas import NUMBER
+from coldhaul.functions.values import NUMBER_PATTERN, decimal_text, finite
+from coldhaul.schemas import NUMBER, Field
 
 _UNPARSED = "_unparsed"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _UNPARSED}
 
 
-def payload_encode(columns: Sequence[str]) -> Column:
+def payload_encode(fields: Sequence[Field]) -> Column:
     """A JSON object of the columns, with every value as a string and null as the empty string."""
-    texts = [F.coalesce(_to_text(F.col(name)), F.lit("")).alias(name) for name in columns]
+    texts = []
+    for field in fields:
+        value = F.col(field.name)
+        text = decimal_text(value) if field.kind == NUMBER else value.cast("string")
+        texts.append(F.coalesce(text, F.lit("")).alias(field.name))
     return F.to_json(F.struct(*texts))
 
 
@@ -29,8 +33,11 @@ def to_base64(text: Column) -> Column:
 
 def from_base64(data: Column) -> Column:
     """The bytes of standard padded base64, or null for any other text."""
-    is_base64 = (F.octet_length(data) % 4 == 0) & data.rlike(r"^[A-Za-z0-9+/]*+={0,2}\z")
-    return F.unbase64(F.when(is_base64, data))
+    # Spark alone would also let missing padding and white space through.
+    is_standard = F.octet_length(data) % 4 == 0
+    for space in " \t\r\n":
+        is_standard &= ~data.contains(space)
+    return F.try_to_binary(F.when(is_standard, data), F.lit("base64"))
 
 
 def payload_decode(data: Column) -> Column:
@@ -55,34 +62,22 @@ def payload_spellings(text: Column, fields: Sequence[str]) -> Column:
 
 def json_string(value: Column) -> Column:
     """The content of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(_is_string(value), value.try_cast("string"))
 
 
 def json_number(value: Column, data_type: str = NUMBER) -> Column:
     """A JSON number, or a string that spells a number; null for any other value."""
     text = value.try_cast("string")
-    return F.when(F.schema_of_variant(value) == "STRING", parse_number(text, data_type)).when(
-        finite(text.try_cast(NUMBER)).isNotNull(), text.try_cast(data_type)
-    )
+    # Asking a variant for its type is slow, and matters only for spellings such as 1e-5.
+    is_other_number = ~_is_string(value) & finite(text.try_cast(NUMBER)).isNotNull()
+    return F.when(text.rlike(NUMBER_PATTERN) | is_other_number, text.try_cast(data_type))
 
 
 def json_text(value: Column, spelling: Column) -> Column:
     """A JSON string's content, or a number in its shortest decimal form with the point kept."""
-    return F.coalesce(json_string(value), _without_exponent(spelling))
+    respelt = F.when(spelling.contains("E"), decimal_text(spelling.try_cast(NUMBER)))
+    return F.coalesce(json_string(value), respelt, spelling)
 
 
-def _to_text(value: Column) -> Column:
-    text = value.cast("string")
-    return F.when(F.typeof(value) == NUMBER, _without_exponent(text)).otherwise(text)
-
-
-def _without_exponent(number: Column) -> Column:
-    """Respell a double that the JVM printed with an exponent: 1.5E-4 becomes 0.00015."""
-    sign = F.regexp_extract(number, "^(-?)", 1)
-    digits = F.regexp_replace(number, r"^-|\.|0?E.*", "")
-    whole = F.substring_index(number, "E", -1).try_cast("int") + 1
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
-    padded = F.rpad(digits, F.greatest(F.length(digits), whole + 1), "0")
-    large = F.concat(sign, F.overlay(padded, F.lit("."), whole + 1, 0))
-    has_exponent = number.contains("E") & number.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]{1,3}\z")
-    return F.when(has_exponent, F.when(whole <= 0, small).otherwise(large)).otherwise(number)
+def _is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"

@@ -11,6 +11,10 @@ TIME_PATTERN = (
     r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})?)? *\z"
 )
+_SHORTEST_WITH_OFFSET = len("2026-01-01T00:00:00+00:00")
+
+# No double needs more decimal places than this.
+_ALL_PLACES = "%.340f"
 
 
 def column_named(name: str) -> Column:
@@ -33,7 +37,7 @@ def parse_time(text: Column) -> Column:
     wall_clock = text.try_cast(TIME)
     ending = F.substring(F.rtrim(text), -6, 6)
     offset = ending.try_cast("interval hour to minute")
-    has_offset = ending.like("+__:__") | ending.like("-__:__")
+    has_offset = (F.octet_length(text) >= _SHORTEST_WITH_OFFSET) & ending.rlike("^[+-]..:")
     in_utc = F.when(has_offset, wall_clock - offset).otherwise(wall_clock)
     return F.when(text.rlike(TIME_PATTERN), in_utc)
 
@@ -47,6 +51,14 @@ def parse_as(text: Column, kind: str) -> Column:
     return parse_number(text, kind)
 
 
+def decimal_text(number: Column) -> Column:
+    """A double as text without an exponent, so that `parse_number` reads it back: 0.00015."""
+    # The JVM prints an exponent outside this range.
+    prints_plainly = (F.abs(number) >= 1e-3) & (F.abs(number) < 1e7)
+    written_out = F.regexp_replace(F.format_string(_ALL_PLACES, number), r"(?<=[0-9])0++\z", "")
+    return F.when(~prints_plainly, written_out).otherwise(number.cast("string"))
+
+
 def finite(number: Column) -> Column:
     """The number itself, or null if it is NaN or infinite."""
     return F.when(F.abs(number) < float("inf"), number)

@@ -8,7 +8,7 @@ and no buyer's products are paired.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldhaul.functions.clock import midnight
@@ -22,6 +22,7 @@ REFINEMENTS = 3
 PRIOR_BUYERS = 10
 
 _BUYER, _PRODUCT = "id_cliente", "id_producto"
+_RANK_STRIDE = 10_000
 
 
 def recommend(orders: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
@@ -40,10 +41,8 @@ def recommend(orders: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     buyers = _taste_groups(purchases)
     charts = _charts(purchases, buyers)
     # A buyer with n products finds the best new ones among the first n + count of either chart.
-    wanted = buyers.select(
-        _BUYER,
-        F.explode(F.array("group", F.lit(None))).alias("group"),
-        F.explode(F.sequence(F.lit(1), F.col("degree") + count)).alias("rank"),
+    wanted = _ranks_up_to(buyers, F.col("degree") + count).withColumn(
+        "group", F.explode(F.array("group", F.lit(None)))
     )
     candidates = (
         lookup_join(wanted, charts, ["group", "rank"], nulls_match=True)
@@ -55,6 +54,16 @@ def recommend(orders: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     return best.select(_BUYER, "place", _PRODUCT)
 
 
+def _ranks_up_to(buyers: DataFrame, last: Column) -> DataFrame:
+    """One row per buyer and `rank` from 1 to `last`. A huge buyer's ranks unfold in many tasks."""
+    first = F.col("first_rank")
+    return (
+        buyers.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANK_STRIDE))))
+        .repartition(_BUYER, "first_rank")
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANK_STRIDE - 1, last))))
+    )
+
+
 def _taste_groups(purchases: DataFrame) -> DataFrame:
     """Each buyer's `group` and `degree`. Every product starts as a group of its own."""
     total = purchases.count()
@@ -83,4 +92,5 @@ def _charts(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
         .agg((F.count("*") + popularity).alias("score"))
     )
     overall = purchases.groupBy(_PRODUCT).agg(popularity.alias("score"))
-    return number_rows(union_all([in_group, overall]), ["group"], [F.desc("score"), _PRODUCT], "rank")
+    scores = union_all([in_group, overall])
+    return number_rows(scores, ["group"], [F.desc("score"), _PRODUCT], "rank")

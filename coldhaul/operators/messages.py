@@ -57,10 +57,10 @@ def decode_data(records: DataFrame) -> DataFrame:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add the parsed `payload`, whether the record is `readable`, and its label `evento`."""
+    """Add the parsed `payload`, whether the record is `readable`, and its `evento` as text."""
     parsed = computed_once(records, "payload", payload_parse(F.col("text"), TELEMETRY.columns))
     readable = is_json_object(F.col("payload"))
-    label = F.when(readable, json_string(F.col("payload.evento")))
+    label = F.when(readable, F.col("payload.evento").try_cast("string"))
     return parsed.withColumns({"readable": readable, "evento": label})
 
 
@@ -78,7 +78,8 @@ def unreadable_reason() -> Column:
 def with_typed_payload(parsed: DataFrame) -> DataFrame:
     """Add the payload's values as telemetry columns; absent or unreadable values are null."""
     payload = F.col("payload")
-    values = {name: json_string(payload[name]) for name in ("vehiculo", "timestamp")}
+    values = {name: json_string(payload[name]) for name in ("vehiculo", "evento")}
+    values["timestamp"] = payload["timestamp"].try_cast("string")
     values |= {name: json_number(payload[name]) for name in MEASURES}
     return computed_once(parsed.withColumns(values), "timestamp", parse_time(F.col("timestamp")))
 

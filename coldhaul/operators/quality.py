@@ -63,6 +63,11 @@ def gate_rules(spec: TableSpec) -> list[Rule]:
     return rules
 
 
+def quarantine_rules(spec: TableSpec) -> list[Rule]:
+    """The gate's rules, and the lengths that would later fail the warehouse load."""
+    return [*gate_rules(spec), dq_max_length(spec)]
+
+
 def dq_count(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """`row_count` and the violations of each rule, in one pass."""
     violations = [F.count_if(rule.broken).alias(rule.name) for rule in rules]

@@ -10,7 +10,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coldhaul.functions.values import or_zero
 from coldhaul.operators.cleaning import drop_nulls
+from coldhaul.operators.joins import lookup_join
 from coldhaul.sources.scratch import materialize
 
 
@@ -25,34 +27,52 @@ def running_totals(
     # Range bounds come from a sample, so the slices are stored to fix them for both readers.
     sliced = materialize(
         df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_part", F.struct(*keys, "_slice"))
+    )
+    part = [*keys, "_slice"]
 
-    group = Window.partitionBy(*(f"_part.{key}" for key in keys))
-    earlier_slices = group.orderBy("_part._slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sliced.groupBy("_part").agg(*(F.sum(m).alias(m) for m in measures))
+    group = Window.partitionBy(*keys)
+    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(*part).agg(*(F.sum(m).alias(m) for m in measures))
     offsets = offsets.select(
-        "_part",
+        *part,
         *(F.sum(m).over(earlier_slices).alias(f"_before_{m}") for m in measures),
         *(F.sum(m).over(group).alias(f"total_{m}") for m in measures),
     )
 
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = sliced.withColumns({f"running_{m}": F.sum(m).over(so_far) for m in measures})
     running = {
-        f"running_{m}": F.coalesce(f"_before_{m}", F.lit(0)) + F.sum(m).over(so_far)
-        for m in measures
+        f"running_{m}": F.col(f"running_{m}") + or_zero(F.col(f"_before_{m}")) for m in measures
     }
-    helpers = ["_part", "_slice", *(f"_before_{m}" for m in measures)]
-    return sliced.join(offsets, "_part").withColumns(running).drop(*helpers)
+    helpers = ["_slice", *(f"_before_{m}" for m in measures)]
+    return lookup_join(within, offsets, part, nulls_match=True).withColumns(running).drop(*helpers)
 
 
 def number_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number each group's rows from 1. Equal rows get consecutive numbers."""
+    """Number each group's rows from 1. Equal rows get consecutive numbers.
+
+    The slices are stored sorted, with each row's place in its slice. A row's number is that place
+    plus one shift for its group and slice, so no window runs over the rows.
+    """
     # The input partition breaks ties, so that a flood of equal rows can span several slices.
-    counted = df.withColumns({"_row": F.lit(1), "_origin": F.spark_partition_id()})
-    numbered = running_totals(counted, keys, [*order, "_origin"], ["_row"])
-    return numbered.select(*df.columns, F.col("running__row").alias(name))
+    sliced = materialize(
+        df.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*keys, *order, "_origin")
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .drop("_origin")
+    )
+    part = [*keys, "_slice"]
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
+    shifts = (
+        sliced.groupBy(*part)
+        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+        .select(*part, (rows_so_far - F.col("_last")).alias("_shift"))
+    )
+    numbered = lookup_join(sliced, shifts, part, nulls_match=True)
+    return numbered.select(*df.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 def exact_quantiles(

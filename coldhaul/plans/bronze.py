@@ -17,20 +17,21 @@ from coldhaul.sources.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 
-def bronze_land(
-    spark: SparkSession, sources: Mapping[str, str], bronze: str, multiline: bool = True
-) -> dict[str, bool]:
+def bronze_land(spark: SparkSession, sources: Mapping[str, str], bronze: str) -> dict[str, bool]:
     """Replace each table's Bronze folder by its source CSV, with all columns and values unchanged.
 
     A missing source is reported and skipped, which leaves its last copy in place. Returns whether
-    each table was landed. See `csv_scan` for `multiline`.
+    each table was landed.
     """
     if not bronze:
         raise ValueError("a Bronze location is required")
+    for table, source in sources.items():
+        if folders.overlap(spark, source, table_path(bronze, table)):
+            raise ValueError(f"landing {table} in {bronze} would overwrite its source {source}")
 
     def land(table: str) -> bool:
         source = sources[table]
-        rows = csv_scan_text(spark, source, multiline) if folders.has_data(spark, source) else None
+        rows = csv_scan_text(spark, source) if folders.has_data(spark, source) else None
         if rows is None or not rows.columns:
             log.warning("%s: no source at %s, skipped", table, source)
             return False

@@ -11,7 +11,7 @@ from coldhaul.functions.clock import day_of
 from coldhaul.functions.values import or_zero, to_cents
 from coldhaul.operators.cleaning import apply_types, union_all
 from coldhaul.operators.joins import lookup_join
-from coldhaul.operators.quality import dq_max_length, dq_quarantine, gate_rules
+from coldhaul.operators.quality import dq_quarantine, gate_rules, quarantine_rules
 from coldhaul.operators.ranking import first_row
 from coldhaul.schemas import ORDERS
 from coldhaul.session import map_concurrently
@@ -32,7 +32,7 @@ def quarantine_orders(
 
     Both tables are replaced by the outcome for `loads`, so a rerun doubles nothing.
     """
-    good, bad = dq_quarantine(loads, [*gate_rules(ORDERS), dq_max_length(ORDERS)])
+    good, bad = dq_quarantine(loads, quarantine_rules(ORDERS))
     outcomes = {accepted: good, quarantine: bad}
     map_concurrently(loads.sparkSession, lambda t: t.replace({"split": outcomes[t]}), outcomes)
 

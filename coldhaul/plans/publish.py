@@ -3,7 +3,7 @@
 import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coldhaul.functions.payload import payload_encode, to_base64
@@ -18,11 +18,14 @@ log = logging.getLogger(__name__)
 
 
 def stream_publish(
-    telemetry: DataFrame, target: str, publication: str, base64: bool = False
+    telemetry: DataFrame, target: str, publication: str, base64: bool = False, by_time: bool = True
 ) -> None:
     """Write one (`key`, `seq`, `value`) message per reading to a folder that streams can read.
 
-    The key is the vehicle, and `seq` numbers its readings in time order within the publication.
+    The key is the vehicle, and `seq` numbers its readings from 1 in time order. Consumers that
+    don't care for the order can do without `by_time`, and nothing is shuffled: `seq` then only
+    rises, with gaps, in the order of the source.
+
     Readings without a vehicle are reported and skipped. A publication that is already complete
     is left alone, so a retry never shows consumers a message twice.
     """
@@ -33,28 +36,40 @@ def stream_publish(
         log.info("%s: already published", publication)
         return
 
-    has_vehicle = blank_to_null(F.col("vehiculo")).isNotNull()
-    if skipped := telemetry.where(~has_vehicle).count():
-        log.warning("%s: skipped %d readings without a vehicle", publication, skipped)
     sendable = {name: finite(F.col(name)) for name in MEASURES}
-    sendable["evento"] = blank_to_null(F.col("evento"))
-    readings = telemetry.where(has_vehicle).withColumns(sendable)
+    sendable |= {name: blank_to_null(F.col(name)) for name in ("vehiculo", "evento")}
+    readings = telemetry.withColumns(sendable)
+    if by_time:
+        readings = number_rows(readings, ["vehiculo"], TELEMETRY.columns[1:], "seq")
+    else:
+        readings = readings.withColumn("seq", F.monotonically_increasing_id() + 1)
 
-    value = payload_encode(TELEMETRY.columns)
-    messages = number_rows(readings, ["vehiculo"], TELEMETRY.columns[1:], "seq").select(
-        F.col("vehiculo").alias("key"), "seq", (to_base64(value) if base64 else value).alias("value")
+    counts = Observation()
+    value = payload_encode(TELEMETRY.fields)
+    (
+        readings.observe(counts, F.count_if(F.isnull("vehiculo")).alias("skipped"))
+        .where("vehiculo IS NOT NULL")
+        .select("vehiculo", "seq", to_base64(value) if base64 else value)
+        .toDF("key", "seq", "value")
+        .write.parquet(folder, mode="overwrite")
     )
-    messages.write.parquet(folder, mode="overwrite")
+    if skipped := counts.get["skipped"]:
+        log.warning("%s: skipped %d readings without a vehicle", publication, skipped)
 
 
 def publish_csv(
-    spark: SparkSession, source: str, target: str, publication: str, base64: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    publication: str,
+    base64: bool = False,
+    by_time: bool = True,
 ) -> bool:
     """Publish telemetry CSV files. A missing source is reported and gives False."""
     if not folders.has_data(spark, source):
         log.error("%s: no telemetry at %s, nothing published", publication, source)
         return False
-    stream_publish(csv_scan(spark, source, TELEMETRY.ddl), target, publication, base64)
+    stream_publish(csv_scan(spark, source, TELEMETRY.ddl), target, publication, base64, by_time)
     return True
 
 

@@ -35,22 +35,20 @@ class DailyRun(NamedTuple):
 
 
 def refresh_sales(
-    spark: SparkSession,
-    sources: Mapping[str, str],
-    lake: Lake,
-    load_date: date | None = None,
-    multiline: bool = True,
+    spark: SparkSession, sources: Mapping[str, str], lake: Lake, load_date: date | None = None
 ) -> None:
     """Land the sources (table name to CSV path), catalog them, and rebuild Silver and Gold.
 
     A failed gate raises `GateError` before Gold is touched. Every stage replaces its output, so
     a run that stopped anywhere is simply started again.
     """
-    bronze_land(spark, sources, lake.bronze, multiline)
+    bronze_land(spark, sources, lake.bronze)
     _refresh_from_bronze(spark, lake, SALES_TABLES, load_date)
 
 
-def backfill_orders(spark: SparkSession, files: Mapping[date, str], lake: Lake) -> Iterator[DailyRun]:
+def backfill_orders(
+    spark: SparkSession, files: Mapping[date, str], lake: Lake
+) -> Iterator[DailyRun]:
     """Run the order refresh into an empty lake for every day from the first file to the last.
 
     A day without a file reruns on what Bronze holds. A failed gate is reported and leaves Gold
@@ -86,7 +84,7 @@ def _refresh_from_bronze(
             catalog_bronze(spark, lake.bronze, lake.catalog, [spec.name for spec in specs])
 
     def promote() -> None:
-        promote_to_silver(spark, lake.bronze, lake.silver, specs, load_date)
+        promote_to_silver(spark, lake.bronze, lake.silver, specs, load_date, lake.quarantine)
         build_gold(spark, lake.silver, lake.gold, specs)
 
     map_concurrently(spark, lambda stage: stage(), [promote, discover])

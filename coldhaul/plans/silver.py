@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldhaul.operators.cleaning import clean_rows, schema_evolve, with_declared_columns
-from coldhaul.operators.quality import EMPTY, GateError, dq_gate, gate_rules, judge_loads
+from coldhaul.operators.quality import (
+    EMPTY,
+    GateError,
+    dq_gate,
+    dq_quarantine,
+    gate_rules,
+    judge_loads,
+    quarantine_rules,
+)
 from coldhaul.plans.bronze import bronze_scan, is_landed
 from coldhaul.schemas import SALES_TABLES, TableSpec
 from coldhaul.session import map_concurrently
@@ -59,11 +67,15 @@ def promote_to_silver(
     silver: str,
     specs: Sequence[TableSpec] = SALES_TABLES,
     load_date: date | None = None,
+    quarantine: str | None = None,
 ) -> None:
     """Gate, type and deduplicate each Bronze table, and replace its Silver table.
 
     The first table to fail its gate raises `GateError`. Tables listed before it are written;
     it and those after it are not. Versions are dated `load_date`, by default today in UTC.
+
+    Given a `quarantine` location, rows that break a rule are stored there with their reasons, as
+    a version of the same date, and only a table left without rows fails.
     """
     day = load_date or datetime.now(timezone.utc).date()
 
@@ -71,6 +83,9 @@ def promote_to_silver(
         if not is_landed(spark, bronze, spec.name):
             return GateError(spec.name, EMPTY, 0)
         raw = with_declared_columns(bronze_scan(spark, bronze, spec.name), spec)
+        if quarantine:
+            raw, bad = dq_quarantine(raw, quarantine_rules(spec))
+            silver_write(silver_table(spark, quarantine, spec.name), {day: bad})
         try:
             dq_gate(raw, spec.name, gate_rules(spec))
         except GateError as error:

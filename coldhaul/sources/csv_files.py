@@ -1,8 +1,10 @@
 """CSV folders with headers, read and written so that every cell survives unchanged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from coldhaul.sources import folders
+
 # Spark's defaults escape quotes with a backslash, trim cells on writing, cut times to
 # milliseconds, drop surplus cells and match columns by position across files.
 _DIALECT = {"header": True, "escape": '"'}
@@ -13,29 +15,26 @@ _WRITING = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# A file that may hold line breaks inside cells is read by one task, so files are kept small.
-MAX_ROWS_PER_FILE = 1_000_000
+# A file whose cells may hold line breaks has to be read by one task. That is done only for files
+# up to this size, and written files are kept well below it.
+MAX_UNSPLIT_BYTES = 512 << 20
+MAX_ROWS_PER_FILE = 500_000
 
 
-def csv_scan(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    multiline: bool = True,
-) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV file or folder; without a schema, types are inferred in an extra pass.
 
-    A ragged line, or a file whose header differs from the schema, fails the read. Pass
-    `multiline=False` if no cell holds a line break: a huge file is then split among tasks.
+    A ragged line, or a file whose header differs from the schema, fails the read. If a file is
+    too large for one task, files are split at line ends, and a cell can't hold a line break.
     """
-    reader = spark.read.options(**_DIALECT, **_READING, multiLine=multiline)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return _reader(spark, path).options(**_READING).csv(path, schema, inferSchema=schema is None)
 
 
-def csv_scan_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read a CSV file or folder with a schema of one string column for each name in its header."""
-    header = spark.read.options(**_DIALECT, multiLine=multiline).csv(path).schema
-    return csv_scan(spark, path, header, multiline)
+def csv_scan_text(spark: SparkSession, path: str) -> DataFrame:
+    """Like `csv_scan`, with a schema of one string column for each name in the header."""
+    reader = _reader(spark, path)
+    header = reader.csv(path).schema
+    return reader.options(**_READING).csv(path, header)
 
 
 def csv_write(df: DataFrame, path: str, *partition_by: str) -> None:
@@ -44,3 +43,8 @@ def csv_write(df: DataFrame, path: str, *partition_by: str) -> None:
     lone_column = len(df.columns) - len(partition_by) == 1
     writer = df.write.options(**_DIALECT, **_WRITING, maxRecordsPerFile=MAX_ROWS_PER_FILE)
     writer.partitionBy(*partition_by).csv(path, mode="overwrite", quoteAll=lone_column)
+
+
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    must_split = folders.has_file_over(spark, path, MAX_UNSPLIT_BYTES)
+    return spark.read.options(**_DIALECT, multiLine=not must_split)

@@ -1,6 +1,7 @@
-"""Listing and marking folders on whichever file system a path names (HDFS, object store, local)."""
+"""Listing and marking folders on the file system that a path names: HDFS, object store or local."""
 
 import re
+import uuid
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,33 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether a file at or in the path has more than `size` bytes. No content is read."""
+    file_system, location = _open(spark, path)
+    if file_system.getContentSummary(location).getLength() <= size:
+        return False
+    lengths = spark.read.format("binaryFile").load(path).select("length")
+    return not lengths.where(lengths["length"] > size).isEmpty()
+
+
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other."""
+    a, b = (
+        file_system.makeQualified(location).toString().rstrip("/") + "/"
+        for file_system, location in (_open(spark, first), _open(spark, second))
+    )
+    return a.startswith(b) or b.startswith(a)
+
+
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new, random name. It alone is removed when the application ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _open(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can't be seen half written."""
     file_system, location = _open(spark, path)

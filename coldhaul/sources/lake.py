@@ -13,13 +13,15 @@ CATALOG_COLUMNS = ("tabla", "position", "column_name", "data_type")
 class Lake:
     """Locations of raw CSV (Bronze), cleaned tables (Silver), the star (Gold) and the catalog.
 
-    Without a catalog, refreshes don't spend a scan on discovering schemas.
+    Without a catalog, refreshes don't spend a scan on discovering schemas. With a quarantine, rows
+    that break a rule are put there, where otherwise they would stop the refresh.
     """
 
     bronze: str
     silver: str
     gold: str
     catalog: str | None = None
+    quarantine: str | None = None
 
     @classmethod
     def under(cls, root: str) -> "Lake":
@@ -30,6 +32,8 @@ def table_path(layer: str, table: str) -> str:
     """A sales table's folder. An unset layer is refused, as it would name the file system root."""
     if not layer:
         raise ValueError(f"no layer location was given for table {table}")
+    if not table.strip(".") or "/" in table:
+        raise ValueError(f"table name {table!r} would not name a folder of its own")
     return f"{layer.rstrip('/')}/sales/{table}"
 
 

@@ -1,4 +1,7 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+Each application makes a folder of its own there, which goes when the application ends.
+"""
 
 import re
 import tempfile
@@ -6,12 +9,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldhaul.sources import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# This application's folder inside each shared folder that it has used.
+_own_folders: dict[str, str] = {}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark)}/coldhaul/{purpose}-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = folders.temporary_folder(spark, shared, "coldhaul")
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
