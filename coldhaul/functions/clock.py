@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS = 1_000_000
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -69,10 +70,14 @@ def week_of(time: Column) -> Column:
     return F.trunc(day_of(time), "week")
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970, as the whole number that a window's range frame requires."""
+    return (exact_seconds_between(F.expr(_UNIX_EPOCH), time) * MICROS).cast("bigint")
+
+
 def to_instant(time: Column) -> Column:
     """A UTC wall-clock time as the zoned timestamp that watermarks require."""
-    micros = exact_seconds_between(F.expr(_UNIX_EPOCH), time) * 1_000_000
-    return F.timestamp_micros(micros.cast("bigint"))
+    return F.timestamp_micros(epoch_micros(time))
 
 
 def from_instant(instant: Column) -> Column:

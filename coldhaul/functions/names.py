@@ -14,18 +14,9 @@ _LAST_ACCENTED = 0x212B
 def plain_name(name: Column) -> Column:
     """The name in lower case, with accents and all but a to z and 0 to 9 removed."""
     accented, bare = _accent_table()
-    return F.lower(F.regexp_replace(F.translate(name, accented, bare), "[^A-Za-z0-9]", ""))
-
-
-def one_edit_pattern(name: Column, edit: Column) -> Column:
-    """The name with a wildcard inserted (even `edit`) or put in place of a character (odd).
-
-    `edit` runs from 0 to twice the length. Two different plain names share one of these patterns
-    exactly if they are one insertion, deletion or replacement apart.
-    """
-    head = name.substr(F.lit(1), F.shiftright(edit, 1))
-    tail = name.substr(F.shiftright(edit + 1, 1) + 1, F.length(name))
-    return F.concat(head, F.lit("*"), tail)
+    is_ascii = F.length(name) == F.octet_length(name)
+    unaccented = F.when(is_ascii, name).otherwise(F.translate(name, accented, bare))
+    return F.lower(F.regexp_replace(unaccented, "[^A-Za-z0-9]+", ""))
 
 
 @cache

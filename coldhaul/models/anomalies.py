@@ -47,7 +47,7 @@ def rank_vehicle_days(telemetry: DataFrame) -> DataFrame:
         for (trait, least), found in zip(TRAITS.items(), quartiles)
     }
     confidence = F.col("readings") / (F.col("readings") + HALF_WEIGHT_READINGS)
-    causes = [F.struct(z.alias("z"), F.lit(trait).alias("trait")) for trait, z in departures.items()]
+    causes = [F.struct(z, F.lit(trait).alias("trait")) for trait, z in departures.items()]
     scored = days.withColumns(
         {
             "score": confidence * F.sqrt(sum(z * z for z in departures.values())),

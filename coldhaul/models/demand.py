@@ -51,5 +51,6 @@ def forecast_demand(
         .withColumn("pattern", pattern)
         .withColumns({"level": level, "first_day": F.min(day).over(category)})
         .where((day >= cutoff) & (F.col("first_day") < cutoff))
-        .select("categoria", day, actual, or_zero(F.col("level") * F.col("pattern")).alias("forecast"))
+        .withColumn("forecast", or_zero(F.col("level") * F.col("pattern")))
+        .select("categoria", day, actual, "forecast")
     )

@@ -2,27 +2,30 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coldhaul.functions.clock import MINUTE, midnight, seconds
-from coldhaul.functions.readings import has_valid_temperature, is_critical
+from coldhaul.functions.clock import MICROS, MINUTE, epoch_micros, midnight, seconds
+from coldhaul.functions.readings import has_valid_temperature, is_critical, valid_temperature
 from coldhaul.functions.values import or_zero
 from coldhaul.models.logistic import fit_probability
 from coldhaul.operators.cleaning import dedup_rows
 from coldhaul.operators.fleet import INSTANT, VEHICLE, instants
 from coldhaul.operators.joins import lookup_join
 from coldhaul.operators.ranking import running_totals
-from coldhaul.operators.timeline import trailing_aggregate
+from coldhaul.operators.timeline import with_surroundings
 from coldhaul.schemas import CRITICAL, NORMAL
 from coldhaul.sources.scratch import materialize
 
 WARNING_HORIZON = 15 * MINUTE
-TREND_WINDOW = 16 * MINUTE
+# Warming is measured from the last reading at least this old, but none older than the memory.
+TREND_LAGS = {"recent_warming": 3 * MINUTE, "lasting_warming": 12 * MINUTE}
+MEMORY = 20 * MINUTE
 
-# Degrees of headroom and of warming at which the model may bend.
+# Degrees of headroom, of warming and of cooling at which the model may bend.
 HEADROOM_KNOTS = (1, 2, 3, 4, 6)
-WARMING_KNOTS = (0.5, 1, 2, 4)
+WARMING_KNOTS = (0.5, 1.5, 4)
+COOLING_KNOTS = (2,)
 
 
 def fit_thresholds(telemetry: DataFrame) -> DataFrame:
@@ -35,7 +38,9 @@ def fit_thresholds(telemetry: DataFrame) -> DataFrame:
     histogram = (
         dedup_rows(telemetry.where(labelled & has_valid_temperature()))
         .groupBy("vehiculo", "temperatura")
-        .agg(F.count_if(is_critical()).alias("critical"), F.count_if(~is_critical()).alias("normal"))
+        .agg(
+            F.count_if(is_critical()).alias("critical"), F.count_if(~is_critical()).alias("normal")
+        )
     )
     errors = F.col("running_critical") + F.col("total_normal") - F.col("running_normal")
     has_both_labels = (F.sum("critical") > 0) & (F.sum("normal") > 0)
@@ -52,6 +57,20 @@ def fit_thresholds(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def unreported_excursions(telemetry: DataFrame) -> DataFrame:
+    """The readings that raised no alert although they should have, with the `cause`.
+
+    Alerts go by the exact label alone. So one is missed if the label is misspelt, or if the
+    temperature is over the limit at which the same tracker otherwise says critical.
+    """
+    limits = materialize(fit_thresholds(telemetry).select("vehiculo", "threshold"))
+    cause = F.when(F.upper(F.trim("evento")) == CRITICAL, "misspelt_label").when(
+        valid_temperature() > F.col("threshold"), "over_limit"
+    )
+    judged = lookup_join(telemetry.where(~is_critical()), limits, VEHICLE, "left")
+    return dedup_rows(judged.withColumn("cause", cause).where("cause IS NOT NULL"))
+
+
 def excursion_risk(telemetry: DataFrame, cutoff: date) -> DataFrame:
     """For each normal instant from `cutoff` on, the chance of turning critical within 15 minutes.
 
@@ -59,35 +78,49 @@ def excursion_risk(telemetry: DataFrame, cutoff: date) -> DataFrame:
     of the preceding minutes. Limits and weights come only from readings before the cutoff.
     """
     time, temperature = F.col("timestamp"), F.col("temperatura")
-    horizon_end = time + seconds(WARNING_HORIZON)
-    timeline = materialize(instants(telemetry))
-    cases = timeline.where("NOT critical AND temperatura IS NOT NULL").drop("critical")
-
-    recent = {
-        "coldest": (F.min, temperature),
-        "warmest": (F.max, temperature),
-        "was_critical": (F.max, F.col("critical")),
-    }
-    outcome = {"turns_critical": (F.max, F.col("critical"))}
-    cases = trailing_aggregate(cases, timeline, VEHICLE, time, time, TREND_WINDOW, recent)
-    cases = trailing_aggregate(cases, timeline, VEHICLE, horizon_end, time, WARNING_HORIZON, outcome)
-    limits = fit_thresholds(telemetry.where(time < midnight(cutoff))).select("vehiculo", "threshold")
+    is_past = time < midnight(cutoff)
+    timeline = instants(telemetry).withColumn("micros", epoch_micros(time))
+    cases = (
+        with_surroundings(timeline, VEHICLE, "timestamp", _course, MEMORY, WARNING_HORIZON)
+        .where("NOT critical AND temperatura IS NOT NULL")
+        .select(*INSTANT, "temperatura", "turns_critical", "was_critical", *TREND_LAGS)
+    )
+    limits = materialize(fit_thresholds(telemetry.where(is_past)).select("vehiculo", "threshold"))
     cases = materialize(lookup_join(cases, limits, VEHICLE, "left"))
 
-    features = [
-        F.isnull("threshold"),
-        F.col("was_critical"),
-        *_hinges(F.col("threshold") - temperature, HEADROOM_KNOTS),
-        *_hinges(temperature - F.col("coldest"), WARMING_KNOTS),
-        *_hinges(F.col("warmest") - temperature, WARMING_KNOTS),
-    ]
-    settled = cases.where(horizon_end < midnight(cutoff))
+    features = [F.isnull("threshold"), F.col("was_critical")]
+    features += _hinges(F.col("threshold") - temperature, HEADROOM_KNOTS)
+    for warming in map(F.col, TREND_LAGS):
+        features += [*_hinges(warming, WARMING_KNOTS), *_hinges(-warming, COOLING_KNOTS)]
+    settled = cases.where(time + seconds(WARNING_HORIZON) < midnight(cutoff))
     probability = fit_probability(settled, "turns_critical", features)
-    return cases.where(time >= midnight(cutoff)).select(
+    return cases.where(~is_past).select(
         *INSTANT, "turns_critical", probability.alias("probability")
     )
 
 
+def _course(timeline: WindowSpec) -> dict[str, Column]:
+    """How each instant came about, and what followed.
+
+    Every frame starts at the window's edge. Spark extends such a frame row by row, whereas it
+    would recompute a sliding one for each reading of a chatty tracker.
+    """
+    now, temperature = F.col("micros"), F.col("temperatura")
+    forwards, backwards = timeline.orderBy(now), timeline.orderBy(now.desc())
+    alarm = F.when(F.col("critical"), now)
+    since_alarm, until_alarm = now - F.max(alarm).over(forwards), F.min(alarm).over(backwards) - now
+    course = {
+        "was_critical": (since_alarm <= MEMORY * MICROS).eqNullSafe(True),
+        "turns_critical": (until_alarm <= WARNING_HORIZON * MICROS).eqNullSafe(True),
+    }
+    for name, lag in TREND_LAGS.items():
+        by_then = forwards.rangeBetween(Window.unboundedPreceding, -lag * MICROS)
+        age = now - F.max(F.when(temperature.isNotNull(), now)).over(by_then)
+        warming = temperature - F.last(temperature, ignorenulls=True).over(by_then)
+        course[name] = F.when(age <= MEMORY * MICROS, warming)
+    return course
+
+
 def _hinges(degrees: Column, knots: tuple[float, ...]) -> list[Column]:
     """The part of a value that lies between each two knots, which lets a linear model bend."""
     return [

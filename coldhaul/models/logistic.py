@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from coldhaul.sources.scratch import materialize
 
+# Training rows whose features agree to this precision become one weighted row, so that the
+# optimiser's many passes read a small table.
+RESOLUTION = 0.05
+
 
 def fit_probability(training: DataFrame, label: str, features: Sequence[Column]) -> Column:
     """Learn the chance of a boolean label from features that are never null.
@@ -16,13 +20,19 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[Column])
     The returned expression scores any rows that have the features' inputs, inside generated
     code. If the training rows lack either outcome, it is their smoothed base rate.
     """
-    values = F.array(*(feature.cast("double") for feature in features))
-    examples = materialize(training.select(F.col(label).cast("int").alias("label"), values.alias("x")))
-    rows, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if positives in (0, rows):
-        return F.lit((positives + 1) / (rows + 2))
-
-    vectors = examples.select("label", array_to_vector(F.col("x")).alias("features"))
-    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(vectors)
+    rounded = [F.rint(feature.cast("double") / RESOLUTION) * RESOLUTION for feature in features]
+    names = [f"x{index}" for index in range(len(features))]
+    examples = materialize(
+        training.select(F.col(label).cast("int"), *rounded)
+        .toDF("label", *names)
+        .groupBy("label", *names)
+        .count()
+    )
+    outcomes = dict(examples.groupBy("label").sum("count").collect())
+    if len(outcomes) < 2:
+        return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
+
+    vectors = examples.withColumn("features", array_to_vector(F.array(*names)))
+    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(vectors)
     terms = (float(weight) * x.cast("double") for weight, x in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

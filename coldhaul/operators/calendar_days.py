@@ -18,7 +18,7 @@ def fill_days(
     is_known = F.col("_day") == F.col(day)
     measures = [name for name in daily.columns if name not in (*keys, day)]
     return (
-        daily.withColumn("_through", F.coalesce(F.date_sub(following, 1), F.lit(through), F.col(day)))
+        daily.withColumn("_through", F.coalesce(F.date_sub(following, 1), F.lit(through), day))
         .withColumn("_day", F.explode(F.sequence(day, "_through")))
         .select(
             *keys,

@@ -48,10 +48,10 @@ def positions(telemetry: DataFrame) -> DataFrame:
 
 def legs(telemetry: DataFrame) -> DataFrame:
     """Positions with the `km`, `seconds` and `kmh` since the one before, null after a long gap."""
-    previous = F.col("previous")
-    metres = metres_between(previous.latitud, previous.longitud, F.col("latitud"), F.col("longitud"))
+    axes = ["latitud", "longitud"]
+    metres = metres_between(*(F.col("previous")[axis] for axis in axes), *map(F.col, axes))
     return (
-        with_previous(positions(telemetry), VEHICLE, "timestamp", MAX_GAP, ["latitud", "longitud"])
+        with_previous(positions(telemetry), VEHICLE, "timestamp", MAX_GAP, axes)
         .withColumns({"km": metres / 1000, "seconds": seconds_since_previous()})
         .withColumn("kmh", F.col("km") / (F.col("seconds") / HOUR))
     )

@@ -87,24 +87,27 @@ def _crowd(stays: DataFrame, radius: int) -> float:
 def _search(probes: DataFrame, stays: DataFrame, radius: int, lookback: int) -> DataFrame:
     """Add to each probe its best match within `radius`."""
     slot = slot_of(F.col("time"), lookback)
-    spread = probes.withColumn("slot", F.explode(F.array(slot - 1, slot)))
-    for axis, metres in earth_centred(F.col("lat"), F.col("lon")).items():
-        lower = _cell_index(metres - _reach(radius), radius)
-        spread = spread.withColumn(axis, F.explode(F.array(lower, lower + 1)))
-    spread = spread.select(*probes.columns, F.xxhash64("slot", "x", "y", "z").alias("cell"))
-
-    # Probes first meet one row per id in a cell, so that a chatty tracker's probes are never
-    # paired with its own sightings.
-    stays = _in_cells(stays, radius)
-    visitors = stays.select("cell", "other").distinct()
-    pairs = lookup_join(spread, visitors, ["cell"]).where("other != id")
-    pairs = lookup_join(pairs, stays, ["cell", "other"])
-
+    spread = probes.withColumns(earth_centred(F.col("lat"), F.col("lon")))
+    spread = spread.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+    for axis in "xyz":
+        lower = _cell_index(F.col(axis) - _reach(radius), radius)
+        spread = spread.withColumn(f"cube_{axis}", F.explode(F.array(lower, lower + 1)))
+    spread = spread.withColumn("cell", F.xxhash64("slot", "cube_x", "cube_y", "cube_z"))
+
+    # Probes first meet one visit per id in a cell, and the stays of only those visits that can
+    # be in range. So a chatty tracker's probes are never paired with its own sightings.
     time = F.col("time")
     in_time = (F.col("first") <= time) & (F.col("last") >= time - seconds(lookback))
+    stays = _in_cells(stays, radius)
+    promising = (
+        lookup_join(spread, _visits(stays), ["cell"])
+        .where((F.col("other") != F.col("id")) & in_time & (_metres_to_box() <= _reach(radius)))
+        .select(*probes.columns, "cell", "other")
+    )
     metres = F.round(metres_between(*map(F.col, ("lat", "lon", "other_lat", "other_lon"))))
     best = (
-        pairs.where(in_time)
+        lookup_join(promising, stays, ["cell", "other"])
+        .where(in_time)
         .withColumn("metres", metres.cast("int"))
         .where(F.col("metres") <= radius)
         .groupBy("id", "time")
@@ -114,6 +117,20 @@ def _search(probes: DataFrame, stays: DataFrame, radius: int, lookback: int) ->
     return probes.join(best, ["id", "time"], "left")
 
 
+def _visits(stays: DataFrame) -> DataFrame:
+    """The span of time and the box in space that each id's stays in a cell lie in."""
+    bounds = [F.min("first").alias("first"), F.max("last").alias("last")]
+    for axis, metres in earth_centred(F.col("other_lat"), F.col("other_lon")).items():
+        bounds += [F.min(metres).alias(f"min_{axis}"), F.max(metres).alias(f"max_{axis}")]
+    return stays.groupBy("cell", "other").agg(*bounds)
+
+
+def _metres_to_box() -> Column:
+    """The straight line from a probe to a visit's box, which no way over the surface undercuts."""
+    gaps = (F.expr(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)") for axis in "xyz")
+    return F.sqrt(sum(gap * gap for gap in gaps))
+
+
 def _in_cells(stays: DataFrame, radius: int) -> DataFrame:
     """Add `cell`, a hash of slot and cube. A collision only adds pairs that the checks reject."""
     axes = earth_centred(F.col("other_lat"), F.col("other_lon")).values()

@@ -6,7 +6,7 @@ the map side and any number of columns takes a single scan.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldhaul.functions.values import (
@@ -18,8 +18,9 @@ from coldhaul.functions.values import (
 )
 from coldhaul.session import literal_rows
 
-# The readings that a cell allows, as bits. A column has the readings that all its cells allow.
-_WHOLE, _DECIMAL, _TIME = 1, 2, 4
+# The readings that a cell allows, as bits; a whole number is a decimal too. A column has the
+# readings that all its cells allow.
+_WHOLE, _DECIMAL, _TIME = 0b011, 0b010, 0b100
 
 
 def to_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -43,8 +44,9 @@ def column_summary(df: DataFrame) -> DataFrame:
         F.count("value").alias("distinct_values"),
         F.sum(F.length("value") * F.col("count")).alias("characters"),
     )
-    listed = _column_list(df).join(totals, "position", "left").fillna(0)
-    return listed.select("column_name", *totals.columns)
+    numbered = enumerate(df.columns, 1)
+    listed = literal_rows(df.sparkSession, numbered, "position int, column_name string")
+    return listed.join(totals, "position", "left").fillna(0).select("column_name", *totals.columns)
 
 
 def infer_types(cells: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -53,28 +55,22 @@ def infer_types(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     The types are bigint, double, timestamp and string. Nothing is sampled: one misfit decides.
     """
     value = F.col("value")
-    as_number = F.when(value.contains("."), _DECIMAL).otherwise(_WHOLE | _DECIMAL)
-    readings = (
-        F.when(value.rlike(NUMBER_PATTERN), as_number)
-        .when(parse_time(value).isNotNull(), _TIME)
-        .when(value != "", 0)
-    )
-    shared = F.bit_and(readings)
-    data_type = (
-        F.when(shared == (_WHOLE | _DECIMAL), "bigint")
-        .when(shared == _DECIMAL, "double")
-        .when(shared == _TIME, "timestamp")
-        .otherwise("string")
-    )
     return cells.groupBy(*by).agg(
-        data_type.alias("data_type"), F.count_if(value != "").alias("filled")
+        _narrowest_type(value).alias("data_type"), F.count_if(value != "").alias("filled")
     )
 
 
 def schema_discover(raw: DataFrame) -> DataFrame:
-    """The `column_name`, `position` and `data_type` of each column of an all-text table."""
-    types = infer_types(to_cells(raw, raw.columns), ["position"]).drop("filled")
-    return _column_list(raw).join(types, "position", "left").fillna({"data_type": "string"})
+    """The `position`, `column_name` and `data_type` of each column of an all-text table."""
+    columns = [
+        F.struct(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("column_name"),
+            _narrowest_type(column_named(name)).alias("data_type"),
+        )
+        for position, name in enumerate(raw.columns, 1)
+    ]
+    return raw.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def load_profile(raw: DataFrame, load: str, columns: Sequence[str]) -> DataFrame:
@@ -100,6 +96,19 @@ def load_profile(raw: DataFrame, load: str, columns: Sequence[str]) -> DataFrame
     )
 
 
-def _column_list(df: DataFrame) -> DataFrame:
-    numbered = enumerate(df.columns, 1)
-    return literal_rows(df.sparkSession, numbered, "position int, column_name string")
+def _narrowest_type(value: Column) -> Column:
+    """An aggregate: the type that all the filled values of a group can be read as."""
+    # Times and numbers start with a space, a sign or a digit, which all sort before the colon.
+    readings = (
+        F.when(value >= ":", 0)
+        .when(value.rlike(NUMBER_PATTERN), F.when(value.contains("."), _DECIMAL).otherwise(_WHOLE))
+        .when(parse_time(value).isNotNull(), _TIME)
+        .when(value != "", 0)
+    )
+    shared = F.bit_and(readings)
+    return (
+        F.when(shared == _WHOLE, "bigint")
+        .when(shared == _DECIMAL, "double")
+        .when(shared == _TIME, "timestamp")
+        .otherwise("string")
+    )

@@ -66,7 +66,8 @@ def number_rows(
     )
     part = [*keys, "_slice"]
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
-    shifts = (
+    # Once the shifts are stored the planner knows their size, and if it is small no row moves.
+    shifts = materialize(
         sliced.groupBy(*part)
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
         .select(*part, (rows_so_far - F.col("_last")).alias("_shift"))

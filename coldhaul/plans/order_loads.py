@@ -149,8 +149,9 @@ def _update_totals(
             changes.withColumn("_until", next_change),
         ]
     )
-    moves = [_contributions(changes, F.col("carga"), 1), _contributions(replaced, F.col("_until"), -1)]
-    net = _net_changes(union_all(moves).where(F.col("carga").isin(days)))
+    added = _contributions(changes, F.col("carga"), 1)
+    withdrawn = _contributions(replaced, F.col("_until"), -1)
+    net = _net_changes(added.unionByName(withdrawn).where(F.col("carga").isin(days)))
 
     before = totals.read().select(*TOTALS_KEY, "orders", "revenue")
     so_far = Window.partitionBy(*TOTALS_KEY).orderBy("carga")

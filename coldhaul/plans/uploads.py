@@ -97,19 +97,19 @@ def evolution_report(spark: SparkSession, tables: Mapping[str, VersionedTable])
     """Every column of every stored version: since when it exists, and how full it is."""
     reports = [literal_rows(spark, [], EVOLUTION_DDL)]
     for name, table in tables.items():
-        introduced: dict[str, str] = {}
+        introduced: dict[str, date] = {}
         reports += [_describe(name, table, version, introduced) for version in table.versions()]
     return union_all(reports)
 
 
 def _describe(
-    name: str, table: VersionedTable, version: Version, introduced: dict[str, str]
+    name: str, table: VersionedTable, version: Version, introduced: dict[str, date]
 ) -> DataFrame:
-    stored = table.read(version.number)
+    stored, day = table.read(version.number), date.fromisoformat(version.label)
     columns = [
         F.struct(
             F.lit(field.metadata.get("header", field.name)).alias("column_name"),
-            F.lit(introduced.setdefault(field.name, version.label)).cast("date").alias("first_carga"),
+            F.lit(introduced.setdefault(field.name, day)).alias("first_carga"),
             F.lit(field.metadata.get("in_load", True)).alias("in_load"),
             F.count("*").alias("row_count"),
             F.count(column_named(field.name)).alias("filled"),
@@ -117,7 +117,7 @@ def _describe(
         for field in stored.schema
     ]
     return stored.agg(F.array(*columns).alias("columns")).select(
-        F.lit(name).alias("tabla"), F.lit(version.label).cast("date").alias("carga"), F.inline("columns")
+        F.lit(name).alias("tabla"), F.lit(day).alias("carga"), F.inline("columns")
     )
 
 

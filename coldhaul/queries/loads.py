@@ -70,7 +70,7 @@ def gold_incremental_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_loads(data: Dataset, totals: VersionedTable | None = None) -> VersionedTable:
-    orders, quarantine = scratch_table(data.spark, "orders"), scratch_table(data.spark, "quarantine")
+    orders, quarantine = (scratch_table(data.spark, name) for name in ("orders", "quarantine"))
     order_loads.start_orders(data.clean(ORDERS), orders)
     order_loads.merge_order_loads(data.raw(ORDER_LOADS), orders, quarantine, totals)
     return orders

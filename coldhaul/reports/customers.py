@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldhaul.functions.clock import day_of, month_of
-from coldhaul.functions.names import one_edit_pattern, plain_name
+from coldhaul.functions.names import plain_name
 from coldhaul.functions.values import or_zero, to_cents
 from coldhaul.operators.cleaning import drop_nulls
 from coldhaul.operators.graph import connected_components
 from coldhaul.operators.joins import lookup_join
 from coldhaul.operators.ranking import exact_quantiles
+from coldhaul.operators.typos import one_edit_links
 from coldhaul.sources.scratch import materialize
 
 SCORES = 5
@@ -39,12 +40,15 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     exact quantiles replace three rankings of all buyers.
     """
     buyers = buyer_profiles(orders, or_zero(to_cents(F.col("monto"))))
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("orders"), "m_score": F.col("spend")}
-    stacked = buyers.select(*(m.alias(score) for score, m in merits.items())).unpivot(
-        [], list(merits), "score", "merit"
-    )
+    merits = {
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("orders"),
+        "m_score": F.col("spend"),
+    }
+    stacked = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     quintiles = {f"q{k}": Fraction(k, SCORES) for k in range(1, SCORES)}
-    cuts = {row.score: row[1:] for row in exact_quantiles(stacked, ["score"], "merit", quintiles).collect()}
+    one_row_per_score = exact_quantiles(stacked, ["score"], "merit", quintiles).collect()
+    cuts = {score: values for score, *values in one_row_per_score}
     return buyers.withColumns(
         {
             score: sum(((merit > F.lit(cut)).cast("int") for cut in cuts.get(score, ())), F.lit(1))
@@ -80,30 +84,22 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 def duplicate_groups(customers: DataFrame) -> DataFrame:
     """Group the ids whose plain names in one zone are equal or one edit apart, through any chain.
 
-    Names are never compared in pairs. Ids link to the smallest id with the same name, and names
-    link to the smallest that shares one of their wildcard patterns.
+    Ids link to the smallest id with the same name, which then stands for the name, so any number
+    of copies costs one link each.
     """
     named = drop_nulls(customers, ["id_cliente"]).select(
-        F.col("id_cliente").alias("a"), "zona", plain_name(F.col("nombre")).alias("name")
+        "id_cliente", F.col("zona").alias("block"), plain_name(F.col("nombre")).alias("text")
     )
-    names = (
-        named.where("zona IS NOT NULL AND name != ''")
-        .groupBy("zona", "name")
-        .agg(F.min("a").alias("b"))
+    names = materialize(
+        named.where("block IS NOT NULL AND text != ''")
+        .groupBy("block", "text")
+        .agg(F.min("id_cliente").alias("id"))
     )
     # An id without a usable name links to itself, which makes it a group of its own.
-    same_name = lookup_join(named, names, ["zona", "name"], "left").select("a", F.coalesce("b", "a"))
-
-    # A pattern fits at most 37 names: one per letter or digit, and one without the character.
-    pattern = F.unhex(F.md5(one_edit_pattern(F.col("name"), F.col("edit"))))
-    one_edit = (
-        names.withColumn("edit", F.explode(F.sequence(F.lit(0), 2 * F.length("name"))))
-        .select(F.col("b").alias("a"), "zona", pattern.alias("pattern"))
-        .select("a", F.min("a").over(Window.partitionBy("pattern", "zona")).alias("b"))
-        .where("a != b")
+    same_name = lookup_join(named, names, ["block", "text"], "left").selectExpr(
+        "id_cliente AS a", "coalesce(id, id_cliente) AS b"
     )
-
-    members = connected_components(one_edit.union(same_name))
+    members = connected_components(one_edit_links(names).unionByName(same_name))
     groups = members.groupBy("component").agg(
         F.min("node").alias("master_id"), F.count("*").alias("group_size")
     )

@@ -55,7 +55,7 @@ def hotspots(telemetry: DataFrame) -> DataFrame:
 
 
 def crew_pools(deliveries: DataFrame) -> DataFrame:
-    """The pools of drivers and vehicles tied together by shared use, named by their first vehicle."""
+    """Pools of drivers and vehicles tied together by shared use, named by their first vehicle."""
     # A leading letter keeps a driver and a vehicle apart even if their ids are equal.
     links = distinct_values(deliveries, ["conductor", "vehiculo"]).selectExpr(
         "'c' || conductor AS a", "'v' || vehiculo AS b"

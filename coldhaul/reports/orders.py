@@ -21,9 +21,9 @@ _BLOCK_BITS = 16
 def status_transitions(order_loads: DataFrame) -> DataFrame:
     """How often orders move from one status to another across the daily files, and how fast."""
     key, order = ["id_pedido"], ["carga", "id_fila"]
-    rows = order_loads.where("id_pedido != '' AND estado != ''").select(
-        *key, *order, "estado", F.struct("carga", F.shiftright("id_fila", _BLOCK_BITS)).alias("block")
-    )
+    block = F.struct("carga", F.shiftright("id_fila", _BLOCK_BITS)).alias("block")
+    rows = order_loads.where("id_pedido != '' AND estado != ''")
+    rows = rows.select(*key, *order, "estado", block)
     spell_starts = (
         with_previous_row(rows, key, order, F.col("block"), ["estado"])
         .where("previous.estado IS DISTINCT FROM estado")

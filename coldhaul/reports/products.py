@@ -52,10 +52,11 @@ def copurchase_pairs(orders: DataFrame) -> DataFrame:
         bought.selectExpr("struct(id_cliente, fecha) AS basket", "id_producto AS item")
     )
     all_baskets = contents.select(F.count_distinct("basket").cast("double")).scalar()
+    lift = F.col("baskets") * all_baskets / F.col("baskets_a") / F.col("baskets_b")
     return (
         repeated_pairs(contents)
         .withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
-        .withColumn("lift", F.col("baskets") * all_baskets / F.col("baskets_a") / F.col("baskets_b"))
+        .withColumn("lift", lift)
     )
 
 

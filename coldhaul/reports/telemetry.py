@@ -73,7 +73,8 @@ def trips(telemetry: DataFrame) -> DataFrame:
         "distance_km": (F.sum, F.when(speed <= JUMP_KMH, F.col("km")).otherwise(0)),
         "idle_minutes": (F.sum, F.when(speed < IDLE_KMH, F.col("seconds") / MINUTE).otherwise(0)),
     }
-    return summarize_runs(fleet.legs(telemetry), VEHICLE, "timestamp", F.isnull("previous"), measures)
+    after_long_gap = F.isnull("previous")
+    return summarize_runs(fleet.legs(telemetry), VEHICLE, "timestamp", after_long_gap, measures)
 
 
 def daily_temperature(telemetry: DataFrame) -> DataFrame:
@@ -156,8 +157,8 @@ def relief_vehicles(telemetry: DataFrame) -> DataFrame:
     """For each alert, the closest other vehicle that reported OK nearby just before it."""
     columns = ("id", "time", "lat", "lon")
     alerts = fleet.positions(telemetry.where(is_critical())).toDF(*columns)
-    healthy = drop_nulls(telemetry, INSTANT).where((F.col("evento") == NORMAL) & has_valid_position())
-    sightings = healthy.select(*INSTANT, "latitud", "longitud").toDF(*columns)
+    healthy = telemetry.where((F.col("evento") == NORMAL) & has_valid_position())
+    sightings = drop_nulls(healthy, INSTANT).select(*INSTANT, "latitud", "longitud").toDF(*columns)
     nearest = nearest_other(alerts, sightings, RELIEF_METRES, RELIEF_LOOKBACK)
     return nearest.toDF(*INSTANT, "relief_vehicle", "distance_m")
 

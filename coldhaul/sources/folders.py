@@ -22,7 +22,10 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _open(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # One string crosses from the JVM, where a call per entry would crawl through a long history.
+    listed = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    paths = spark._jvm.scala.Predef.genericWrapArray(listed).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in paths.split("\n") if path)
 
 
 def daily_folders(spark: SparkSession, path: str) -> dict[date, str]:

@@ -3,7 +3,6 @@
 Each application makes a folder of its own there, which goes when the application ends.
 """
 
-import re
 import tempfile
 import uuid
 
@@ -51,7 +50,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="coldhaul-"))
     return context.getCheckpointDir()

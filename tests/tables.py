@@ -130,8 +130,8 @@ class _Draw(random.Random):
     def time_text(self) -> str | None:
         day = self.choice(["2024-11-30", "2024-12-31", "2025-02-01", "2025-03-09", "2025-04-02"])
         endings = ["", "T23:59:59.999999", " 22:00:00-05:00", "T00:10:00+05:30", "T02:30:00Z "]
-        wrong = [None, "", "2025-02-30", "09/03/2025", f"{day} 24:00:00", f"{day} 10:00", "2025-3-9"]
-        return self.mostly(day + self.choice([" 02:30:00", *endings]), *wrong)
+        wrong = ["2025-02-30", "09/03/2025", f"{day} 24:00:00", f"{day} 10:00", "2025-3-9"]
+        return self.mostly(day + self.choice([" 02:30:00", *endings]), None, "", *wrong)
 
     def amount(self, sound: bool) -> str | None:
         usual = self.choice(["1.005", "2.675", "10", "10.00", "+10", " 12.5 ", "0.004", "19.99"])
