@@ -14,6 +14,7 @@ from coldhaul.operators.cleaning import (
     drop_nulls,
     with_declared_columns,
 )
+from coldhaul.operators.joins import lookup_join
 from coldhaul.schemas import Field, TableSpec
 
 EMPTY = "empty"
@@ -135,6 +136,23 @@ def dq_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return orphans.toDF("key_value", "child_rows")
 
 
+def dq_key_repairs(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The orphans of `dq_foreign_key`, each with the parent key that it misspells.
+
+    `candidates` counts the parent keys that differ only in case and outer spaces. `repaired_key`
+    is null unless there is exactly one.
+    """
+    spellings = (
+        distinct_values(parent, [key])
+        .groupBy(F.upper(F.trim(key)).alias("_spelling"))
+        .agg(F.count("*").alias("candidates"), F.min(key).alias("repaired_key"))
+        .withColumn("repaired_key", F.when(F.col("candidates") == 1, F.col("repaired_key")))
+    )
+    orphans = dq_foreign_key(child, parent, key)
+    spelt = orphans.withColumn("_spelling", F.upper(F.trim("key_value")))
+    return lookup_join(spelt, spellings, ["_spelling"], "left").drop("_spelling").fillna(0)
+
+
 def dq_contract(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """For each declared column, count the cells that don't fit its type or length.
 

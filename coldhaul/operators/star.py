@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coldhaul.operators.cleaning import dedup_rows, distinct_values, drop_nulls
 from coldhaul.operators.joins import lookup_join
+from coldhaul.operators.ranking import first_row
 from coldhaul.schemas import CALENDAR_COLUMNS, DIM_CUSTOMER, DIM_PRODUCT, DIM_TIME, FACT_ORDERS
 
 
@@ -65,3 +66,20 @@ def order_star(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     """
     dimensions = {DIM_CUSTOMER.key: dim_customer(customers), DIM_PRODUCT.key: dim_product(products)}
     return calendar_parts(star_join(drop_nulls(fact_orders(orders), [DIM_TIME.key]), dimensions))
+
+
+def conformed_star(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every order exactly once with its dimension attributes, so that totals equal Silver's.
+
+    Of a key's versions, the first in column order counts, filled values coming before nulls.
+    `known_customer` and `known_product` say whether the order's keys have a dimension row.
+    """
+    dimensions = {}
+    for spec, rows, flag in (
+        (DIM_CUSTOMER, customers, "known_customer"),
+        (DIM_PRODUCT, products, "known_product"),
+    ):
+        preference = [F.asc_nulls_last(name) for name in spec.columns if name != spec.key]
+        dimensions[spec.key] = first_row(rows, [spec.key], preference).withColumn(flag, F.lit(True))
+    joined = star_join(fact_orders(orders), dimensions, "left")
+    return calendar_parts(joined).fillna(False, ["known_customer", "known_product"])

@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldhaul.operators.cleaning import clean_rows, schema_evolve, with_declared_columns
+from coldhaul.operators.cleaning import clean_rows, schema_evolve, union_all, with_declared_columns
 from coldhaul.operators.quality import (
     EMPTY,
     GateError,
@@ -19,7 +19,7 @@ from coldhaul.operators.quality import (
 )
 from coldhaul.plans.bronze import bronze_scan, is_landed
 from coldhaul.schemas import SALES_TABLES, TableSpec
-from coldhaul.session import map_concurrently
+from coldhaul.session import literal_rows, map_concurrently
 from coldhaul.sources.lake import table_path
 from coldhaul.sources.scratch import materialize
 from coldhaul.sources.versioned import Version, VersionedTable
@@ -103,6 +103,19 @@ def promote_to_silver(
         raise gated[failed[0]]
 
 
+def promotion_report(
+    spark: SparkSession, silver: str, quarantine: str, specs: Sequence[TableSpec] = SALES_TABLES
+) -> DataFrame:
+    """Each table's current rows in the quarantine by their `reasons`, and in Silver under null."""
+    stored = [literal_rows(spark, [], "tabla string, reasons string")]
+    for layer, reasons in ((silver, F.lit(None)), (quarantine, F.col("reasons"))):
+        for spec in specs:
+            if (table := silver_table(spark, layer, spec.name)).exists():
+                rows = table.read().select(F.lit(spec.name), reasons)
+                stored.append(rows.toDF("tabla", "reasons"))
+    return union_all(stored).groupBy("tabla", "reasons").agg(F.count("*").alias("row_count"))
+
+
 def commit_loads(loads: DataFrame, table: VersionedTable, spec: TableSpec) -> dict[date, bool]:
     """Make each full extract (`carga`) that passes the gate a Silver version, oldest first.
 

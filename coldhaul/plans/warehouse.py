@@ -3,22 +3,17 @@
 import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from coldhaul.operators.cleaning import union_all
-from coldhaul.operators.profiling import column_summary
 from coldhaul.operators.quality import GateError, dq_max_length
 from coldhaul.plans.gold import gold_scan
-from coldhaul.schemas import DIMENSIONS, FACT_ORDERS, GOLD_TABLES, TIME, TableSpec
+from coldhaul.schemas import DIMENSIONS, FACT_ORDERS, GOLD_TABLES, TableSpec
 from coldhaul.session import map_concurrently
 
 log = logging.getLogger(__name__)
 
-MANIFEST_DDL = (
-    "tabla string, column_name string, position int, declared_type string, "
-    "row_count bigint, filled bigint, distinct_values bigint"
-)
+# The table properties that record a table's key, and the parent table of a column.
+PRIMARY_KEY, FOREIGN_KEY = "primary_key", "foreign_key"
 
 
 def reload_warehouse(
@@ -55,8 +50,8 @@ def warehouse_define(spark: SparkSession, warehouse: str, location: str | None =
         spark.sql(f"DROP TABLE IF EXISTS {warehouse}.{spec.name}")
     for spec in GOLD_TABLES:
         columns = ", ".join(f"{field.name} {field.sql_type}" for field in spec.fields)
-        keys = {"primary_key": spec.key}
-        keys |= {f"foreign_key.{key.column}": key.parent for key in spec.foreign_keys}
+        keys = {PRIMARY_KEY: spec.key}
+        keys |= {f"{FOREIGN_KEY}.{key.column}": key.parent for key in spec.foreign_keys}
         properties = ", ".join(f"'{name}' = '{value}'" for name, value in keys.items())
         spark.sql(
             f"CREATE TABLE {warehouse}.{spec.name} ({columns}) "
@@ -74,21 +69,5 @@ def warehouse_load(spark: SparkSession, gold: str, warehouse: str) -> None:
     load(FACT_ORDERS)
 
 
-def warehouse_manifest(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Each loaded column with its type as the catalog declares it, and what it holds."""
-
-    def describe(spec: TableSpec) -> DataFrame:
-        table = f"{warehouse}.{spec.name}"
-        declared = spark.sql(f"DESCRIBE TABLE {table}").select(
-            F.lit(spec.name).alias("tabla"),
-            F.col("col_name").alias("column_name"),
-            F.replace("data_type", F.lit(TIME), F.lit("timestamp")).alias("declared_type"),
-        )
-        return column_summary(spark.table(table)).join(declared, "column_name")
-
-    columns = [column.split()[0] for column in MANIFEST_DDL.split(",")]
-    return union_all(map_concurrently(spark, describe, GOLD_TABLES)).select(*columns)
-
-
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

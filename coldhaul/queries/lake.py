@@ -2,7 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from coldhaul.operators.cleaning import union_all
 from coldhaul.operators.quality import GateError
 from coldhaul.plans import bronze, gold, refresh, silver, warehouse
 from coldhaul.queries.dataset import ORDER_LOADS, Dataset
+from coldhaul.reports import warehouse as warehouse_reports
 from coldhaul.schemas import (
     CUSTOMERS,
     DIM_TIME,
@@ -25,6 +27,7 @@ from coldhaul.sources import folders
 from coldhaul.sources.csv_files import csv_write
 from coldhaul.sources.lake import Lake, table_path
 from coldhaul.sources.scratch import scratch_folder
+from coldhaul.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +47,16 @@ def sales_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.gold_star(spark, lake.gold)
 
 
+def sales_refresh_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh with a quarantine in place of the stop; the rows stored in either, by reasons."""
+    lake = replace(_empty_lake(spark), catalog=None, quarantine=scratch_folder(spark, "quarantine"))
+    try:
+        refresh.refresh_sales(spark, _export_sources(spark, data_dir), lake)
+    except GateError as error:
+        log.error("refresh stopped: %s", error)
+    return silver.promotion_report(spark, lake.silver, lake.quarantine)
+
+
 def sales_refresh_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the orders from each daily file in turn; each run's outcome and what Gold held."""
     inbox = scratch_folder(spark, "order-files")
@@ -68,16 +81,22 @@ def bronze_land_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.bronze_manifest(spark, lake.bronze, [name for name in landed if landed[name]])
 
 
+def bronze_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the columns and types of the three Bronze tables; the stored catalog."""
+    lake = _empty_lake(spark)
+    bronze.catalog_bronze(spark, lake.bronze, lake.catalog, _export_bronze(spark, data_dir, lake))
+    return VersionedTable(spark, lake.catalog).read()
+
+
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate and clean the Bronze tables; every row then stored in Silver, by table."""
     lake = _empty_lake(spark)
-    paths = {spec.name: table_path(lake.bronze, spec.name) for spec in SALES_TABLES}
-    Dataset(spark, data_dir).export_csv(paths)
+    names = _export_bronze(spark, data_dir, lake)
     try:
         silver.promote_to_silver(spark, lake.bronze, lake.silver)
     except GateError as error:
         log.error("promotion stopped: %s", error)
-    tables = {name: silver.silver_table(spark, lake.silver, name) for name in paths}
+    tables = {name: silver.silver_table(spark, lake.silver, name) for name in names}
     stored = {name: table.read() for name, table in tables.items() if table.exists()}
     return _stack(spark, stored, _ANY_SILVER_ROW)
 
@@ -97,15 +116,17 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate and load the warehouse from Gold; its columns, or none if a value is too long."""
-    data, lake = Dataset(spark, data_dir), _empty_lake(spark)
-    gold.write_star({spec: data.clean(spec) for spec in SALES_TABLES}, lake.gold)
-    database = f"sales_{uuid.uuid4().hex}"
-    try:
-        warehouse.reload_warehouse(spark, lake.gold, database, scratch_folder(spark, "warehouse"))
-    except GateError as error:
-        log.error("load failed: %s", error)
-        return literal_rows(spark, [], warehouse.MANIFEST_DDL)
-    return warehouse.warehouse_manifest(spark, database)
+    return _report_on_warehouse(spark, data_dir, warehouse_reports.manifest)
+
+
+def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse; the values that break each key that it records without enforcing."""
+    return _report_on_warehouse(spark, data_dir, warehouse_reports.key_audit)
+
+
+def warehouse_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse; a dashboard's SQL on its tables, by segment, service and weekday."""
+    return _report_on_warehouse(spark, data_dir, warehouse_reports.weekly_demand)
 
 
 def star_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +146,28 @@ def _export_sources(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return sources
 
 
+def _export_bronze(spark: SparkSession, data_dir: str, lake: Lake) -> list[str]:
+    paths = {spec.name: table_path(lake.bronze, spec.name) for spec in SALES_TABLES}
+    Dataset(spark, data_dir).export_csv(paths)
+    return list(paths)
+
+
+def _report_on_warehouse(
+    spark: SparkSession, data_dir: str, report: Callable[[SparkSession, str], DataFrame]
+) -> DataFrame:
+    """Build Gold, load it into a new database and report on that; no rows if the load fails."""
+    data, lake = Dataset(spark, data_dir), _empty_lake(spark)
+    gold.write_star({spec: data.clean(spec) for spec in SALES_TABLES}, lake.gold)
+    database, location = f"sales_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse")
+    try:
+        warehouse.reload_warehouse(spark, lake.gold, database, location)
+    except GateError as error:
+        log.error("load failed: %s", error)
+        warehouse.warehouse_define(spark, database, location)
+        return report(spark, database).limit(0)
+    return report(spark, database)
+
+
 def _stack(spark: SparkSession, tables: Mapping[str, DataFrame], layout: TableSpec) -> DataFrame:
     """Several tables as one, named in `tabla`, with nulls in the columns that a table lacks."""
     template = literal_rows(spark, [], f"tabla string, {layout.ddl}")

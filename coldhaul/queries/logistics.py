@@ -13,6 +13,12 @@ def order_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.link_orders(data.clean(ORDERS), data.deliveries())
 
 
+def order_delivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose status or time contradicts their delivery records."""
+    data = Dataset(spark, data_dir)
+    return deliveries.status_conflicts(data.typed(ORDERS), data.deliveries())
+
+
 def vehicle_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's readings, alerts and deliveries side by side."""
     data = Dataset(spark, data_dir)

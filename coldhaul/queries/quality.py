@@ -13,6 +13,8 @@ from coldhaul.queries.dataset import ORDER_LOADS, Dataset, scratch_table
 from coldhaul.reports import quality
 from coldhaul.schemas import CUSTOMERS, DELIVERIES, ORDERS, PRODUCTS, SALES_TABLES, TELEMETRY
 
+_RELATED_TABLES = (*SALES_TABLES, DELIVERIES, TELEMETRY)
+
 
 def dq_gate_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rule of the gate, if any, would stop each day's order file."""
@@ -41,8 +43,18 @@ def dq_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign-key values without a parent row, across sales and logistics."""
-    specs = [*SALES_TABLES, DELIVERIES, TELEMETRY]
-    return quality.orphan_keys(Dataset(spark, data_dir).raw_tables(specs))
+    return quality.orphan_keys(Dataset(spark, data_dir).raw_tables(_RELATED_TABLES))
+
+
+def dq_orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan keys with the parent key that they match but for case and padding."""
+    return quality.orphan_repairs(Dataset(spark, data_dir).raw_tables(_RELATED_TABLES))
+
+
+def dq_load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each daily order file's statuses, amounts and hours stray from the full extract."""
+    data = Dataset(spark, data_dir)
+    return quality.load_drift(data.raw(ORDER_LOADS), data.raw(ORDERS.name))
 
 
 def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coldhaul.operators.history import accepted_snapshots
+from coldhaul.operators.star import conformed_star
 from coldhaul.queries.dataset import ORDER_LOADS, PRODUCT_LOADS, Dataset, scratch_table
 from coldhaul.reports import customers, estimates, orders, products, sales
 from coldhaul.schemas import CUSTOMERS, ORDERS, PRODUCTS
@@ -13,6 +14,14 @@ def revenue_by_zone_category_month(spark: SparkSession, data_dir: str) -> DataFr
     return sales.revenue_by(Dataset(spark, data_dir).star(), ["zona", "categoria", "anio", "mes"])
 
 
+def revenue_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by zone, category and month that counts every order once, matched or not."""
+    data = Dataset(spark, data_dir)
+    star = conformed_star(data.clean(ORDERS), data.typed(CUSTOMERS), data.typed(PRODUCTS))
+    by = ["known_customer", "zona", "known_product", "categoria", "anio", "mes"]
+    return sales.revenue_by(star, by)
+
+
 def sales_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and buyers for every mix of five segment attributes, with subtotals."""
     return sales.segment_cube(Dataset(spark, data_dir).star())

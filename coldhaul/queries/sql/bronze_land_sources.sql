@@ -1,19 +1,6 @@
-WITH layouts(tabla, names) AS (
-    VALUES ('clientes', ['id_cliente', 'nombre', 'zona', 'tipo_cliente']),
-           ('catalogo', ['id_producto', 'categoria', 'precio', 'tipo_entrega']),
-           ('pedidos', ['id_pedido', 'id_cliente', 'id_producto', 'fecha', 'monto', 'estado'])
-), cells AS (
-    SELECT 'clientes' AS tabla, *
-    FROM clientes UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'catalogo', * FROM catalogo UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'pedidos', * FROM pedidos UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-)
-SELECT tabla, column_name, position, count(cells.tabla) AS row_count,
-       count(nullif(cell, '')) AS filled, count(DISTINCT nullif(cell, '')) AS distinct_values,
+SELECT tabla, column_name, position, count(extract_cells.tabla) AS row_count,
+       count(cell) AS filled, count(DISTINCT cell) AS distinct_values,
        coalesce(sum(length(cell)), 0)::BIGINT AS characters
-FROM (SELECT tabla, unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS position
-      FROM layouts)
-LEFT JOIN cells USING (tabla, column_name)
+FROM extract_columns
+LEFT JOIN extract_cells USING (tabla, column_name)
 GROUP BY ALL

@@ -12,6 +12,7 @@ from coldhaul.operators.cleaning import dedup_rows, drop_nulls
 from coldhaul.operators.joins import lookup_join
 from coldhaul.operators.ranking import exact_quantiles, first_row
 from coldhaul.operators.star import with_product_attribute
+from coldhaul.schemas import CANCELLED, DELIVERED
 from coldhaul.sources.scratch import materialize
 
 RECENT_HOURS = 24
@@ -33,6 +34,35 @@ def link_orders(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     return linked.withColumn("delay_minutes", delay_minutes())
 
 
+def status_conflicts(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The orders about which the sales and the delivery records disagree, once per `conflict`.
+
+    A status counts only if all of the order's versions have it.
+    """
+    status, handed_over = F.col("estado"), F.col("first_handover")
+    sold = (
+        drop_nulls(orders, ["id_pedido"])
+        .groupBy("id_pedido")
+        .agg(
+            F.min("fecha").alias("fecha"),
+            F.bool_and(status.eqNullSafe(DELIVERED)).alias("delivered"),
+            F.bool_and(status.eqNullSafe(CANCELLED)).alias("cancelled"),
+        )
+    )
+    handovers = deliveries.groupBy("id_pedido").agg(F.min("hora_real").alias("first_handover"))
+    conflicts = {
+        "delivered_without_handover": F.col("delivered") & handed_over.isNull(),
+        "cancelled_but_handed_over": F.col("cancelled") & handed_over.isNotNull(),
+        "handed_over_before_order": handed_over < F.col("fecha"),
+    }
+    found = F.array(*(F.when(applies, name) for name, applies in conflicts.items()))
+    return (
+        sold.join(handovers, "id_pedido", "left")
+        .select("id_pedido", F.explode(found).alias("conflict"), "fecha", handed_over)
+        .where("conflict IS NOT NULL")
+    )
+
+
 def activity_by_vehicle(telemetry: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each vehicle's readings and deliveries. Each side is summed first, as both are many."""
     sensed = (
@@ -59,11 +89,9 @@ def activity_by_vehicle(telemetry: DataFrame, deliveries: DataFrame) -> DataFram
 def punctuality(deliveries: DataFrame) -> DataFrame:
     """On-time rate, mean delay and exact delay percentiles, by zone and planned month."""
     keys = ["zona", "month"]
-    delays = materialize(
-        dedup_rows(drop_nulls(deliveries, ["hora_programada"])).select(
-            "zona", month_of(F.col("hora_programada")).alias("month"), delay_minutes().alias("delay")
-        )
-    )
+    planned = dedup_rows(drop_nulls(deliveries, ["hora_programada"]))
+    month = month_of(F.col("hora_programada")).alias("month")
+    delays = materialize(planned.select("zona", month, delay_minutes().alias("delay")))
     totals = delays.groupBy(*keys).agg(
         F.count("*").alias("planned"),
         F.count("delay").alias("completed"),

@@ -1,6 +1,6 @@
 """Reports on the quality of the raw tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,12 @@ from coldhaul.operators import quality
 from coldhaul.operators.calendar_days import fill_days
 from coldhaul.operators.cleaning import apply_types, dedup_rows, union_all
 from coldhaul.operators.joins import lookup_join
+from coldhaul.operators.profiling import to_cells
 from coldhaul.schemas import CUSTOMERS, ORDERS, PRODUCTS, TableSpec
 
+# An amount's bucket is the greatest of these that it reaches.
+AMOUNT_BUCKETS = (0, 10, 20, 50, 100, 200, 500, 1000, 10_000)
+
 
 def gate_by_load(order_loads: DataFrame) -> DataFrame:
     """The gate's counts and verdict for each day's distinct rows; a day without a file is empty."""
@@ -37,13 +41,33 @@ def declared_type_check(raw: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
 def orphan_keys(raw: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """The values without a parent row, for every foreign key that the tables declare."""
-    by_name = {spec.name: df for spec, df in raw.items()}
-    return union_all(
-        quality.dq_foreign_key(child, by_name[key.parent], key.column).select(
-            F.lit(f"{spec.name}.{key.column}").alias("relation"), "*"
+    return _by_relation(raw, quality.dq_foreign_key)
+
+
+def orphan_repairs(raw: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """The orphan keys, each with the one parent key that it matches but for case and padding."""
+    return _by_relation(raw, quality.dq_key_repairs)
+
+
+def load_drift(order_loads: DataFrame, usual_orders: DataFrame) -> DataFrame:
+    """How far each daily file's statuses, amounts and hours are from those of the usual orders.
+
+    `distance` is the total variation distance: the share of the file's rows that would have to
+    change bucket for the two to agree. `top_bucket` is the one that the file has most in excess.
+    """
+    usual = _bucket_shares(usual_orders, []).selectExpr("trait", "bucket", "share AS usual_share")
+    shares = _bucket_shares(order_loads, ["carga"])
+    shortfall = F.col("usual_share") - F.col("share")
+    top = F.min(F.struct(shortfall, "bucket", "share", "usual_share"))
+    return (
+        lookup_join(shares, usual, ["trait", "bucket"], "left", nulls_match=True)
+        .fillna(0, ["usual_share"])
+        .groupBy("carga", "trait")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.greatest(-shortfall, F.lit(0))).alias("distance"),
+            *(top[name].alias(f"top_{name}") for name in ("bucket", "share", "usual_share")),
         )
-        for spec, child in raw.items()
-        for key in spec.foreign_keys
     )
 
 
@@ -72,4 +96,34 @@ def reconcile_layers(raw_orders: DataFrame, customers: DataFrame, products: Data
 
 
 def _by_table(reports: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    return union_all(df.select(F.lit(spec.name).alias("tabla"), "*") for spec, df in reports.items())
+    return union_all(
+        report.select(F.lit(spec.name).alias("tabla"), "*") for spec, report in reports.items()
+    )
+
+
+def _by_relation(
+    raw: Mapping[TableSpec, DataFrame], check: Callable[[DataFrame, DataFrame, str], DataFrame]
+) -> DataFrame:
+    by_name = {spec.name: df for spec, df in raw.items()}
+    return union_all(
+        check(child, by_name[key.parent], key.column).select(
+            F.lit(f"{spec.name}.{key.column}").alias("relation"), "*"
+        )
+        for spec, child in raw.items()
+        for key in spec.foreign_keys
+    )
+
+
+def _bucket_shares(raw_orders: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The share of each group's rows in each bucket of each trait; null is a bucket too."""
+    amount = F.col("monto")
+    floors = [F.when(amount >= floor, floor) for floor in AMOUNT_BUCKETS]
+    traits = {"status": F.col("estado"), "amount": F.greatest(*floors), "hour": F.hour("fecha")}
+    counts = (
+        to_cells(apply_types(raw_orders, ORDERS).withColumns(traits), list(traits), keep=by)
+        .groupBy(*by, F.col("column_name").alias("trait"), F.col("value").alias("bucket"))
+        .count()
+    )
+    totals = counts.groupBy(*by, "trait").agg(F.sum("count").alias("total"))
+    share = F.col("count") / F.col("total")
+    return lookup_join(counts, totals, [*by, "trait"], nulls_match=True).withColumn("share", share)

@@ -14,6 +14,10 @@ INTEGER = "int"
 NORMAL = "OK"
 CRITICAL = "TEMP_CRITICA"
 
+# The order statuses that say whether a handover should have taken place.
+DELIVERED = "ENTREGADO"
+CANCELLED = "CANCELADO"
+
 
 @dataclass(frozen=True)
 class Field:
