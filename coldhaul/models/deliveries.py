@@ -10,9 +10,10 @@ from coldhaul.functions.clock import midnight
 from coldhaul.functions.values import or_zero
 from coldhaul.models.logistic import fit_probability
 from coldhaul.operators.cleaning import dedup_rows, drop_nulls
+from coldhaul.operators.fleet import is_late
 from coldhaul.operators.joins import lookup_join
 from coldhaul.operators.ranking import exact_quantiles
-from coldhaul.reports.deliveries import is_late, order_leads
+from coldhaul.reports.deliveries import order_leads
 from coldhaul.sources.scratch import materialize
 
 # A late rate counts as if this many deliveries at the overall rate had been seen as well.

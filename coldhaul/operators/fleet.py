@@ -64,3 +64,12 @@ def seconds_since_previous() -> Column:
 def handovers(deliveries: DataFrame) -> DataFrame:
     """The distinct completed deliveries whose order and vehicle are recorded."""
     return distinct_values(deliveries, HANDOVER)
+
+
+def delay_minutes() -> Column:
+    """Minutes from a delivery's planned to its actual time; negative when early."""
+    return seconds_between(F.col("hora_programada"), F.col("hora_real")) / MINUTE
+
+
+def is_late() -> Column:
+    return F.col("hora_real") > F.col("hora_programada")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldhaul.functions import clock
-from coldhaul.functions.clock import HOUR, MINUTE, day_of, month_of, seconds_between
+from coldhaul.functions.clock import HOUR, day_of, month_of, seconds_between
 from coldhaul.functions.readings import is_critical
 from coldhaul.operators.cleaning import dedup_rows, drop_nulls
+from coldhaul.operators.fleet import delay_minutes, is_late
 from coldhaul.operators.joins import lookup_join
 from coldhaul.operators.ranking import exact_quantiles, first_row
 from coldhaul.operators.star import with_product_attribute
@@ -18,15 +19,6 @@ from coldhaul.sources.scratch import materialize
 RECENT_HOURS = 24
 
 
-def delay_minutes() -> Column:
-    """Minutes from the planned to the actual time; negative when early."""
-    return seconds_between(F.col("hora_programada"), F.col("hora_real")) / MINUTE
-
-
-def is_late() -> Column:
-    return F.col("hora_real") > F.col("hora_programada")
-
-
 def link_orders(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each order with each of its delivery attempts, or once if it has none."""
     placed = orders.select("id_pedido", "fecha", "monto", "estado")

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from coldhaul.queries import plain_sql
 from coldhaul.queries.dataset import TABLE_SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -22,6 +23,12 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    """The rows of a statement, which may use the shared relations of `plain_sql`."""
+    with duckdb_over(folder) as connection:
+        return connection.execute(plain_sql.complete(statement.strip())).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """The result has the statement's column names, types and rows."""
     with duckdb_over(folder) as connection:

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "coldhaul-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
@@ -30,28 +31,37 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def small_dir(data_root) -> str:
-    return f"{data_root}/sf0.001"
-
-
-@pytest.fixture(scope="session")
-def medium_dir(data_root) -> str:
-    return f"{data_root}/sf0.01"
-
-
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def datasets(tmp_path_factory) -> dict[str, str]:
+    """Folders of source tables by name: three supplied ones, and three that the tests build."""
+    built = {
+        "awkward": awkward_tables(seed=1),
+        "passing": awkward_tables(seed=2, pass_gate=True),
+        "empty": {},
+    }
+    return {
+        "small": f"{os.environ['TEST_DATA_DIR']}/sf0.001",
+        "medium": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
+        "large": f"{os.environ['TEST_DATA_DIR']}/sf0.1",
+        **{name: write_tables(tmp_path_factory.mktemp(name), rows) for name, rows in built.items()},
+    }
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request) -> Iterator[Callable[[str, Callable], dict[object, Future]]]:
+    """Starts the work of a module's selected cases together, as tiny inputs leave cores idle.
+
+    It is given the name of a test parameter and a function of that parameter, and returns the
+    pending outcome for each value. A test then waits for its own.
+    """
+
+    def start(parameter: str, work: Callable) -> dict[object, Future]:
+        tests = [item for item in request.session.items if item.module is request.module]
+        cases = [t.callspec.params[parameter] for t in tests if parameter in t.fixturenames]
+        return {case: pool.submit(work, case) for case in dict.fromkeys(cases)}
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield start
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
@@ -69,16 +79,16 @@ def table(spark, tmp_path) -> Callable[[str], VersionedTable]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for one test."""
-    changed = set()
+    earlier = {}
 
     def apply(settings: dict[str, str]) -> None:
-        changed.update(settings)
         for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
             spark.conf.set(name, value)
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -57,6 +57,30 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
     return str(folder)
 
 
+def read_rows(folder: str, table: str) -> list[tuple]:
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()]
+
+
+def write_lines(path: Path, *lines: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def write_extracts(folder: Path, *more_orders: str) -> dict[str, str]:
+    """The three CSV extracts: a repeated order, and one without time, amount or known customer."""
+    first_order = "O1,007,P1,2026-01-04T18:30:00-05:00,12.50,CREADO"
+    lines = {
+        CUSTOMERS: ['007,"Café ""Sol"", S.A.", Norte,Hotel'],
+        PRODUCTS: ["P1,Frío,5,Hoy"],
+        ORDERS: [first_order, first_order, "O2,C9,P1,someday,,", *more_orders],
+    }
+    return {
+        spec.name: write_lines(folder / f"{spec.name}.csv", ",".join(spec.columns), *rows)
+        for spec, rows in lines.items()
+    }
+
+
 def encode(content: dict | str | bytes) -> str:
     """The base64 data of a payload."""
     text = json.dumps(content) if isinstance(content, dict) else content
