@@ -1,7 +1,7 @@
 """From broker messages to readings. Everything here works on batches and streams alike.
 
 Each source is first turned into *records*: rows with a `message_id` that says where the record
-stands in the source, and `text`, its decoded content or null.
+stands in the source, its base64 `data`, and `text`, its decoded content or null.
 """
 
 from collections.abc import Sequence
@@ -24,6 +24,8 @@ from coldhaul.schemas import TELEMETRY
 
 MEASURES = ("temperatura", "latitud", "longitud")
 
+_EVENT_DDL = "Records array<struct<kinesis: struct<data: string>>>, damaged string"
+
 
 def envelope_explode(envelopes: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One record per entry of `records`, with its `position` from 0 and its base64 `data`.
@@ -38,18 +40,33 @@ def envelope_explode(envelopes: DataFrame, keep_empty: bool = False) -> DataFram
     return decode_data(entries.select("id_sobre", "position", "recibido", message_id, "_entry.*"))
 
 
+def event_records(events: DataFrame) -> DataFrame:
+    """Records from JSON events, one per `file`, as the broker hands them to a function.
+
+    An event without `Records` has none. One that isn't valid JSON gives a single record with the
+    whole document as its data, which therefore ends up among the dead letters.
+    """
+    event = F.from_json("document", _EVENT_DDL, {"columnNameOfCorruptRecord": "damaged"})
+    data = F.when(F.col("event.damaged").isNotNull(), F.array("event.damaged"))
+    entries = computed_once(events, "event", event).select(
+        "file", F.posexplode(data.otherwise(F.col("event.Records.kinesis.data")))
+    )
+    message_id = F.concat_ws(":", "file", "pos").alias("message_id")
+    return decode_data(entries.select(message_id, F.col("col").alias("data")))
+
+
 def published_records(messages: DataFrame, base64: bool) -> DataFrame:
     """Records from the output of `stream_publish`, whose values are base64 or plain JSON."""
-    data = F.col("value") if base64 else to_base64(F.col("value"))
-    message_id = F.concat_ws(":", "publication", "seq", "key")
-    return decode_data(messages.select(message_id.alias("message_id"), data.alias("data")))
+    message_id = F.concat_ws(":", "publication", "seq", "key").alias("message_id")
+    if base64:
+        return decode_data(messages.select(message_id, F.col("value").alias("data")))
+    return _plain_records(messages, message_id)
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:
     """Records from Spark's Kafka source, whose binary values are plain JSON."""
-    message_id = F.concat_ws(":", "topic", "partition", "offset")
-    data = to_base64(F.col("value"))
-    return decode_data(messages.select(message_id.alias("message_id"), data.alias("data")))
+    message_id = F.concat_ws(":", "topic", "partition", "offset").alias("message_id")
+    return _plain_records(messages, message_id)
 
 
 def decode_data(records: DataFrame) -> DataFrame:
@@ -88,3 +105,10 @@ def decode_readings(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The typed reading of each readable record, after the record's `keep` columns."""
     readable = parse_records(records).where("readable")
     return with_typed_payload(readable).select(*keep, *TELEMETRY.columns)
+
+
+def _plain_records(messages: DataFrame, message_id: Column) -> DataFrame:
+    """`data` is kept as base64 all the same, so that a dead letter can hold any bytes."""
+    value = F.col("value")
+    text = F.try_validate_utf8(value.cast("string"))
+    return messages.select(message_id, to_base64(value).alias("data"), text.alias("text"))

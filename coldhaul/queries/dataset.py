@@ -11,6 +11,7 @@ from coldhaul.operators.star import order_star
 from coldhaul.schemas import CUSTOMERS, DELIVERIES, ORDERS, PRODUCTS, TELEMETRY, TableSpec
 from coldhaul.session import map_concurrently
 from coldhaul.sources.csv_files import csv_write
+from coldhaul.sources.narrow import widened
 from coldhaul.sources.scratch import scratch_folder
 from coldhaul.sources.streams import stream_source
 from coldhaul.sources.versioned import VersionedTable
@@ -40,6 +41,10 @@ class Dataset:
     def raw(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._path(table))
 
+    def wide(self, table: str) -> DataFrame:
+        """The raw table spread over the cores, for work that is heavy on every row."""
+        return widened(self.raw(table), self._path(table))
+
     def raw_tables(self, specs: Sequence[TableSpec]) -> dict[TableSpec, DataFrame]:
         return {spec: self.raw(spec.name) for spec in specs}
 
@@ -66,7 +71,7 @@ class Dataset:
 
     def export_csv(self, paths: Mapping[str, str]) -> None:
         """Write tables as the CSV folders that the source systems deliver."""
-        map_concurrently(self.spark, lambda table: csv_write(self.raw(table), paths[table]), paths)
+        map_concurrently(self.spark, lambda table: csv_write(self.wide(table), paths[table]), paths)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

@@ -16,18 +16,18 @@ from coldhaul.sources.versioned import VersionedTable
 
 def bronze_schema_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover and catalog the columns and types of the uploaded files, by table and load."""
-    files = Dataset(spark, data_dir).raw(UPLOADS)
+    files = Dataset(spark, data_dir).wide(UPLOADS)
     return uploads.discover_uploads(files, scratch_table(spark, "catalog"))
 
 
 def bronze_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded order files of every layout as one typed table, malformed lines set aside."""
-    return uploads.scan_uploads(Dataset(spark, data_dir).raw(UPLOADS), ORDERS)
+    return uploads.scan_uploads(Dataset(spark, data_dir).wide(UPLOADS), ORDERS)
 
 
 def silver_schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite Silver with each uploaded load; the stored columns after each one."""
-    files = Dataset(spark, data_dir).raw(UPLOADS)
+    files = Dataset(spark, data_dir).wide(UPLOADS)
     tables = uploads.evolve_uploads(files, scratch_folder(spark, "silver"))
     return uploads.evolution_report(spark, tables)
 

@@ -12,8 +12,8 @@ from coldhaul.operators.cleaning import drop_nulls, union_all
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 
-# A quantile's rank is off by at most the group's size over this accuracy.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misplaces a quantile by about 0.015% of the group's rows.
+KLL_SIZE = 8192
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # With this many counters, a frequent-items summary is off by under 0.05% of its total. Reporting
@@ -52,14 +52,22 @@ def active_buyers(sketches: DataFrame, days: int = 28) -> DataFrame:
 
 def temperature_quantiles(telemetry: DataFrame) -> DataFrame:
     """Quantiles of the valid temperatures of each vehicle, and of the fleet under a null one."""
-    quantiles = F.percentile_approx("temperatura", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
+    partial = (
         telemetry.where(F.isnotnull("vehiculo") & has_valid_temperature())
-        .rollup("vehiculo")
-        .agg(
-            F.count("*").alias("readings"),
-            *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
+        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+        .withColumn("vehiculo", F.explode(F.array("vehiculo", F.lit(None))))
+        .groupBy("vehiculo", "group")
+        .agg(F.kll_sketch_agg_double("temperatura", KLL_SIZE).alias("sketch"))
+    )
+    merged = partial.groupBy("vehiculo").agg(
+        F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch")
+    )
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name)
+        for name, q in QUANTILES.items()
+    ]
+    return merged.select(
+        "vehiculo", F.kll_sketch_get_n_double("sketch").alias("readings"), *quantiles
     )
 
 

@@ -46,10 +46,14 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _open(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
     """Whether a file at or in the path has more than `size` bytes. No content is read."""
-    file_system, location = _open(spark, path)
-    if file_system.getContentSummary(location).getLength() <= size:
+    if total_bytes(spark, path) <= size:
         return False
     lengths = spark.read.format("binaryFile").load(path).select("length")
     return not lengths.where(lengths["length"] > size).isEmpty()

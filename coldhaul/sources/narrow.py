@@ -1,0 +1,21 @@
+"""Giving every core a share of a small input whose rows are costly to decode."""
+
+from pyspark.sql import DataFrame
+
+from coldhaul.sources import folders
+
+# Less than the first size isn't worth a task. With the second, Spark's own splits fill all cores.
+MIN_BYTES_PER_TASK = 256 << 10
+FULL_SPLIT_BYTES = 128 << 20
+
+
+def widened(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from `path`, unless it is tiny or already large enough to split.
+
+    Spark can't cut a file finer than its row groups, so a few megabytes of packed messages would
+    be decoded by one task. The shuffle moves at most one split per core.
+    """
+    spark = rows.sparkSession
+    size, cores = folders.total_bytes(spark, path), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * FULL_SPLIT_BYTES else rows

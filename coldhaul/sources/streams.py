@@ -1,19 +1,33 @@
 """Streaming sources."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from coldhaul.sources import folders
+from coldhaul.sources.narrow import widened
 
 
 def stream_source(
     spark: SparkSession, path: str, ddl: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a Parquet folder as a stream of its files, oldest first. A single file works too."""
-    reader = spark.readStream.schema(ddl)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    pattern = path
     if folders.is_file(spark, path):
         # Spark wants a plain path to be a folder, but lets a pattern match a file.
         parent, separator, name = path.rpartition("/")
-        path = f"{parent}{separator}{{{name}}}"
-    return reader.parquet(path)
+        pattern = f"{parent}{separator}{{{name}}}"
+    return widened(_reader(spark, max_files_per_batch).schema(ddl).parquet(pattern), path)
+
+
+def document_source(
+    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """Read a folder of small text files as a stream of each `file` and its whole `document`."""
+    files = _reader(spark, max_files_per_batch).text(folder, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("file"), files.value.alias("document"))
+
+
+def _reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    return spark.readStream.options(**limit)

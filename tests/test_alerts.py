@@ -238,4 +238,4 @@ def test_merging_the_same_readings_again_inserts_nothing(frame, table):
     for counts in ((1, 1, 1, 1), (2, 2, 0, 1)):
         report = archive.merge_into_archive(streamed, table("archive"))
         assert_same_rows(report, [("V1", EVENING.date(), *counts)])
-    assert_same_rows(table("archive").read(), [stored, new])
+    assert_same_rows(table("archive").read().drop("day"), [stored, new])

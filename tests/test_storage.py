@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from coldhaul.sources import csv_files, scratch, versioned
+from coldhaul.sources import csv_files, narrow, scratch, versioned
 from coldhaul.sources.csv_files import csv_scan, csv_scan_text, csv_write
 from coldhaul.sources.lake import table_path
 from tests.comparison import assert_same_rows
@@ -44,6 +44,14 @@ def test_a_csv_file_too_large_for_one_task_is_split(spark, tmp_path, monkeypatch
     assert rows.count() == 2000
 
 
+def test_only_inputs_too_small_to_split_are_dealt_out(spark, tmp_path, monkeypatch):
+    file = write_lines(tmp_path / "packed.txt", *["x" * 1023] * 600)
+    rows = spark.read.text(file)
+    assert narrow.widened(rows, file).rdd.getNumPartitions() == 2
+    monkeypatch.setattr(narrow, "FULL_SPLIT_BYTES", 100)
+    assert narrow.widened(rows, file) is rows
+
+
 def test_earlier_versions_stay_readable(frame, table):
     table("t").replace({"one": frame(PAIRS, [("a", 1)]), "two": frame(PAIRS, [("b", 2)])})
     table("t").append({"three": frame(PAIRS, [("c", 3)])})
