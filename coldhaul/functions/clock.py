@@ -1,7 +1,7 @@
 """Arithmetic on timestamps without a zone.
 
-`date_trunc`, `unix_timestamp` and `timestamp_diff` pass through the session time zone, where
-daylight saving moves some times. These expressions don't.
+`date_trunc`, `unix_micros` and `timestamp_diff` pass through the session time zone, where daylight
+saving moves some times. These expressions don't.
 """
 
 from datetime import date
@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS = 1_000_000
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -17,6 +16,7 @@ DAY = 24 * HOUR
 # Slots count from a midnight before all data, so that their numbers are never negative.
 _FIRST_MIDNIGHT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_UNIX_EPOCH_SECOND = (date(1970, 1, 1) - date.min).days * DAY
 
 
 def seconds(count: float) -> Column:
@@ -42,9 +42,15 @@ def seconds_between(start: Column, end: Column) -> Column:
     return exact_seconds_between(start, end).cast("double")
 
 
-def slot_of(time: Column, width: int) -> Column:
-    """The number of the `width`-second slot that holds `time`. Slots line up with midnight."""
-    return F.floor((time - F.expr(_FIRST_MIDNIGHT)).cast("bigint") / width)
+def slot_of(time: Column, width: int, shift: int = 0) -> Column:
+    """The number of the `width`-second slot that holds `time` plus `shift` seconds.
+
+    Slots line up with midnight.
+    """
+    # The cheap `unix_timestamp` rounds towards 1970, so it serves only for the times since then.
+    second = F.when(time >= F.expr(_UNIX_EPOCH), F.unix_timestamp(time) + _UNIX_EPOCH_SECOND)
+    second = second.otherwise((time - F.expr(_FIRST_MIDNIGHT)).cast("bigint"))
+    return F.floor((second + shift) / width)
 
 
 def first_slot_from(time: Column, width: int) -> Column:
@@ -70,14 +76,10 @@ def week_of(time: Column) -> Column:
     return F.trunc(day_of(time), "week")
 
 
-def epoch_micros(time: Column) -> Column:
-    """Microseconds since 1970, as the whole number that a window's range frame requires."""
-    return (exact_seconds_between(F.expr(_UNIX_EPOCH), time) * MICROS).cast("bigint")
-
-
 def to_instant(time: Column) -> Column:
     """A UTC wall-clock time as the zoned timestamp that watermarks require."""
-    return F.timestamp_micros(epoch_micros(time))
+    micros = exact_seconds_between(F.expr(_UNIX_EPOCH), time) * 1_000_000
+    return F.timestamp_micros(micros.cast("bigint"))
 
 
 def from_instant(instant: Column) -> Column:

@@ -69,5 +69,10 @@ def to_cents(amount: Column) -> Column:
     return amount.cast("decimal(16,2)")
 
 
+def repeatable_draw(*values: Column | str) -> Column:
+    """A number from 0 to 1 that looks random, but is the same whenever the values are."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
+
+
 def or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))

@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldhaul.functions.clock import MICROS, MINUTE, epoch_micros, midnight, seconds
+from coldhaul.functions.clock import MINUTE, midnight, seconds
 from coldhaul.functions.readings import has_valid_temperature, is_critical, valid_temperature
 from coldhaul.functions.values import or_zero
 from coldhaul.models.logistic import fit_probability
@@ -18,14 +18,10 @@ from coldhaul.schemas import CRITICAL, NORMAL
 from coldhaul.sources.scratch import materialize
 
 WARNING_HORIZON = 15 * MINUTE
-# Warming is measured from the last reading at least this old, but none older than the memory.
-TREND_LAGS = {"recent_warming": 3 * MINUTE, "lasting_warming": 12 * MINUTE}
-MEMORY = 20 * MINUTE
 
-# Degrees of headroom, of warming and of cooling at which the model may bend.
+# Degrees of headroom, and of warming or cooling, at which the model may bend.
 HEADROOM_KNOTS = (1, 2, 3, 4, 6)
-WARMING_KNOTS = (0.5, 1.5, 4)
-COOLING_KNOTS = (2,)
+WARMING_KNOTS = (0.5, 1, 2, 4)
 
 
 def fit_thresholds(telemetry: DataFrame) -> DataFrame:
@@ -74,24 +70,20 @@ def unreported_excursions(telemetry: DataFrame) -> DataFrame:
 def excursion_risk(telemetry: DataFrame, cutoff: date) -> DataFrame:
     """For each normal instant from `cutoff` on, the chance of turning critical within 15 minutes.
 
-    The model sees the headroom to the vehicle's learned limit and the warming, cooling and alerts
-    of the preceding minutes. Limits and weights come only from readings before the cutoff.
+    The model sees the headroom to the vehicle's learned limit, the warming since the last reading
+    and any recent alert. Limits and weights come only from readings before the cutoff.
     """
-    time, temperature = F.col("timestamp"), F.col("temperatura")
+    time, warming = F.col("timestamp"), F.col("warming")
     is_past = time < midnight(cutoff)
-    timeline = instants(telemetry).withColumn("micros", epoch_micros(time))
-    cases = (
-        with_surroundings(timeline, VEHICLE, "timestamp", _course, MEMORY, WARNING_HORIZON)
-        .where("NOT critical AND temperatura IS NOT NULL")
-        .select(*INSTANT, "temperatura", "turns_critical", "was_critical", *TREND_LAGS)
-    )
     limits = materialize(fit_thresholds(telemetry.where(is_past)).select("vehiculo", "threshold"))
-    cases = materialize(lookup_join(cases, limits, VEHICLE, "left"))
-
-    features = [F.isnull("threshold"), F.col("was_critical")]
-    features += _hinges(F.col("threshold") - temperature, HEADROOM_KNOTS)
-    for warming in map(F.col, TREND_LAGS):
-        features += [*_hinges(warming, WARMING_KNOTS), *_hinges(-warming, COOLING_KNOTS)]
+    cases = materialize(lookup_join(_normal_instants(telemetry), limits, VEHICLE, "left"))
+    features = [
+        F.isnull("threshold"),
+        F.col("was_critical"),
+        *_hinges(F.col("threshold") - F.col("temperatura"), HEADROOM_KNOTS),
+        *_hinges(warming, WARMING_KNOTS),
+        *_hinges(-warming, WARMING_KNOTS),
+    ]
     settled = cases.where(time + seconds(WARNING_HORIZON) < midnight(cutoff))
     probability = fit_probability(settled, "turns_critical", features)
     return cases.where(~is_past).select(
@@ -99,26 +91,25 @@ def excursion_risk(telemetry: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _course(timeline: WindowSpec) -> dict[str, Column]:
-    """How each instant came about, and what followed.
-
-    Every frame starts at the window's edge. Spark extends such a frame row by row, whereas it
-    would recompute a sliding one for each reading of a chatty tracker.
-    """
-    now, temperature = F.col("micros"), F.col("temperatura")
-    forwards, backwards = timeline.orderBy(now), timeline.orderBy(now.desc())
-    alarm = F.when(F.col("critical"), now)
-    since_alarm, until_alarm = now - F.max(alarm).over(forwards), F.min(alarm).over(backwards) - now
-    course = {
-        "was_critical": (since_alarm <= MEMORY * MICROS).eqNullSafe(True),
-        "turns_critical": (until_alarm <= WARNING_HORIZON * MICROS).eqNullSafe(True),
-    }
-    for name, lag in TREND_LAGS.items():
-        by_then = forwards.rangeBetween(Window.unboundedPreceding, -lag * MICROS)
-        age = now - F.max(F.when(temperature.isNotNull(), now)).over(by_then)
-        warming = temperature - F.last(temperature, ignorenulls=True).over(by_then)
-        course[name] = F.when(age <= MEMORY * MICROS, warming)
-    return course
+def _normal_instants(telemetry: DataFrame) -> DataFrame:
+    """The measured instants that aren't critical, with what came a horizon before and after."""
+    time, temperature = F.col("timestamp"), F.col("temperatura")
+    alarm = F.when(F.col("critical"), time)
+    sample = F.when(temperature.isNotNull(), F.struct(time, temperature))
+    earlier = {"last_alarm": (F.max, alarm), "last_sample": (F.max, sample)}
+    later = {"next_alarm": (F.min, alarm)}
+    timeline = with_surroundings(
+        instants(telemetry), VEHICLE, "timestamp", WARNING_HORIZON, earlier, later
+    )
+    since, until = time - seconds(WARNING_HORIZON), time + seconds(WARNING_HORIZON)
+    last = F.col("last_sample")
+    return timeline.where("NOT critical AND temperatura IS NOT NULL").select(
+        *INSTANT,
+        temperature,
+        F.when(last.timestamp >= since, temperature - last.temperatura).alias("warming"),
+        (F.col("last_alarm") >= since).eqNullSafe(True).alias("was_critical"),
+        (F.col("next_alarm") <= until).eqNullSafe(True).alias("turns_critical"),
+    )
 
 
 def _hinges(degrees: Column, knots: tuple[float, ...]) -> list[Column]:

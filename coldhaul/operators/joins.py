@@ -1,11 +1,11 @@
-"""Joining a large table, in which one key may hold much of the rows, to a lookup table."""
+"""Joins in which one key may hold much of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldhaul.operators.cleaning import drop_nulls
+from coldhaul.operators.cleaning import distinct_values, drop_nulls, union_all
 
 
 def lookup_join(
@@ -27,3 +27,12 @@ def lookup_join(
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def left_join_many(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a key may be hot on either side.
+
+    Spark never splits the right side of an outer join, but it splits both sides of an inner one.
+    """
+    unmatched = lookup_join(rows, distinct_values(details, keys), keys, "left_anti")
+    return union_all([lookup_join(rows, details, keys), unmatched])

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from coldhaul.functions.clock import HOUR, MINUTE, seconds_between
 from coldhaul.functions.readings import is_critical, valid_temperature
 from coldhaul.functions.values import or_zero
+from coldhaul.operators.blocks import Measures
 from coldhaul.operators.cleaning import dedup_rows
 from coldhaul.operators.fleet import HANDOVER, VEHICLE, handovers, positions
 from coldhaul.operators.joins import lookup_join
 from coldhaul.operators.star import with_product_attribute
-from coldhaul.operators.timeline import Measures, asof_join, trailing_aggregate
+from coldhaul.operators.timeline import asof_join, trailing_aggregate
 
 TIME_ON_BOARD = 2 * HOUR
 FRESH_FIX = 10 * MINUTE

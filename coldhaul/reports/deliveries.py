@@ -10,7 +10,7 @@ from coldhaul.functions.clock import HOUR, day_of, month_of, seconds_between
 from coldhaul.functions.readings import is_critical
 from coldhaul.operators.cleaning import dedup_rows, drop_nulls
 from coldhaul.operators.fleet import delay_minutes, is_late
-from coldhaul.operators.joins import lookup_join
+from coldhaul.operators.joins import left_join_many, lookup_join
 from coldhaul.operators.ranking import exact_quantiles, first_row
 from coldhaul.operators.star import with_product_attribute
 from coldhaul.schemas import CANCELLED, DELIVERED
@@ -22,7 +22,7 @@ RECENT_HOURS = 24
 def link_orders(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each order with each of its delivery attempts, or once if it has none."""
     placed = orders.select("id_pedido", "fecha", "monto", "estado")
-    linked = lookup_join(placed, dedup_rows(deliveries), ["id_pedido"], "left")
+    linked = left_join_many(placed, dedup_rows(deliveries), ["id_pedido"])
     return linked.withColumn("delay_minutes", delay_minutes())
 
 

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldhaul.functions.values import to_cents
+from coldhaul.functions.values import repeatable_draw, to_cents
 from coldhaul.operators.cleaning import drop_nulls
 from coldhaul.operators.joins import lookup_join
 from coldhaul.operators.ranking import exact_quantiles, with_previous_row
@@ -73,8 +73,7 @@ def audit_sample(
     strata = orders.groupBy("estado").agg(F.count("*").alias("stratum_size"))
     chance = F.least(F.lit(1.0), F.greatest(F.lit(fraction), at_least / F.col("stratum_size")))
     # The hash skips nulls, so it is also told where they are.
-    digest = F.xxhash64(F.lit(seed), *orders.columns, *map(F.isnull, orders.columns))
-    draw = F.shiftrightunsigned(digest, 11) / float(2**53)
+    draw = repeatable_draw(F.lit(seed), *orders.columns, *map(F.isnull, orders.columns))
     return (
         lookup_join(orders, strata, ["estado"], nulls_match=True)
         .where(draw < chance)

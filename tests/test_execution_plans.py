@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldhaul.operators import alerts, fleet, ranking, star, timeline
-from coldhaul.operators.joins import lookup_join
+from coldhaul.operators.joins import left_join_many, lookup_join
 from coldhaul.operators.messages import envelope_explode
 from coldhaul.queries import logistics, sales
 from coldhaul.queries.dataset import ENVELOPES, Dataset
@@ -69,20 +69,37 @@ def test_reports_need_no_broadcast_single_task_or_python(data, like_a_cluster, r
         assert unwanted not in plan
 
 
-def test_a_hot_key_is_split_even_against_a_grouped_lookup(spark, like_a_cluster, configure):
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda hot, grouped: lookup_join(hot, grouped, ["k"]),
+        lambda hot, grouped: lookup_join(hot, grouped, ["k"], "left"),
+        lambda hot, grouped: left_join_many(grouped, hot, ["k"]),
+    ],
+    ids=["inner", "hot on the left", "hot on the right"],
+)
+def test_a_hot_key_is_split_even_against_a_grouped_table(spark, like_a_cluster, configure, join):
     configure(
         {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 80_000, 1, 8).selectExpr("if(id % 4 = 0, id % 1000, 0) AS k", "id")
-    lookup = spark.range(1000).groupBy(F.col("id").alias("k")).count()
-    joined = lookup_join(rows, lookup, ["k"])
+    hot = spark.range(0, 80_000, 1, 8).selectExpr("if(id % 4 = 0, id % 1000, 0) AS k", "id")
+    joined = join(hot, spark.range(0, 1000, 4).groupBy(F.col("id").alias("k")).count())
     assert len(joined.collect()) == 80_000
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_burst_within_minutes_is_spread_over_all_tasks(spark, like_a_cluster):
+    time = "TIMESTAMP_NTZ '2026-01-05 10:00:00' + id * INTERVAL '0.002' SECOND AS time"
+    burst = spark.range(200_000).selectExpr("'V1' AS key", time)
+    linked = timeline.with_previous(burst, ["key"], "time", 60).where("previous IS NOT NULL")
+    assert linked.count() == 199_999
+    assert largest_task_share(linked) < 0.25
+
+
 def test_a_single_vehicle_is_spread_over_all_tasks(data, like_a_cluster):
     flood = fleet.instants(data.telemetry().withColumn("vehiculo", F.lit("V1")))
     linked = timeline.with_previous(flood, fleet.VEHICLE, "timestamp", fleet.MAX_GAP)

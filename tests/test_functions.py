@@ -120,6 +120,15 @@ def test_clock_arithmetic_ignores_daylight_saving(evaluate):
     assert one(clock.week_of) == date(2025, 3, 3)
 
 
+def test_slots_round_down_on_both_sides_of_1970(evaluate):
+    def start_of_second(time):
+        return clock.slot_start(clock.slot_of(time, 1), 1)
+
+    starts = [datetime(1969, 12, 31, 23, 59, 59), datetime(1970, 1, 1), datetime(2026, 1, 1)]
+    times = [start.replace(microsecond=999_999) for start in starts]
+    assert evaluate(start_of_second, times + starts, "timestamp_ntz") == starts * 2
+
+
 def test_distances_are_great_circles(evaluate):
     def east_of_the_date_line(longitude):
         return readings.metres_between(F.lit(0.0), F.lit(179.5), F.lit(0.0), longitude)
