@@ -8,14 +8,19 @@ from coldhaul.functions.values import blank_to_null
 from coldhaul.operators.cleaning import computed_once
 
 
+def with_header(uploads: DataFrame) -> DataFrame:
+    """Replace each file's content by its `header`, which is null if absent or badly quoted."""
+    return _split(uploads).drop("_lines")
+
+
 def header_columns(uploads: DataFrame) -> DataFrame:
     """One row per file and distinct `column_name` of its header, with its first `position`."""
     names = F.array_remove(F.array_distinct("header"), "")
     return (
-        _split(uploads)
+        with_header(uploads)
         .withColumn("column_name", F.explode(names))
         .withColumn("position", F.array_position("header", F.col("column_name")).cast("int"))
-        .drop("header", "_lines")
+        .drop("header")
     )
 
 

@@ -13,7 +13,7 @@ from coldhaul.session import map_concurrently
 from coldhaul.sources.csv_files import csv_write
 from coldhaul.sources.narrow import widened
 from coldhaul.sources.scratch import scratch_folder
-from coldhaul.sources.streams import stream_source
+from coldhaul.sources.streams import envelope_source, stream_source
 from coldhaul.sources.versioned import VersionedTable
 from coldhaul.streaming.runner import StreamRun
 
@@ -52,6 +52,9 @@ class Dataset:
         """The table's files as a stream, read where they are."""
         return stream_source(self.spark, self._path(table), TABLE_SCHEMAS[table])
 
+    def envelope_stream(self) -> DataFrame:
+        return envelope_source(self.spark, self._path(ENVELOPES))
+
     def typed(self, spec: TableSpec) -> DataFrame:
         """A sales table with its types and its repeats, for work that repeats can't affect."""
         return apply_types(self.raw(spec.name), spec)

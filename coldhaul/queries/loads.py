@@ -8,7 +8,8 @@ from coldhaul.operators.history import accepted_snapshots, snapshot_changes
 from coldhaul.plans import order_loads, silver, uploads
 from coldhaul.plans.product_history import update_product_history
 from coldhaul.queries.dataset import ORDER_LOADS, PRODUCT_LOADS, UPLOADS, Dataset, scratch_table
-from coldhaul.schemas import ORDERS, PRODUCTS
+from coldhaul.reports.uploads import file_audit, schema_changes
+from coldhaul.schemas import ORDERS, PRODUCTS, SALES_TABLES
 from coldhaul.session import literal_rows
 from coldhaul.sources.scratch import scratch_folder
 from coldhaul.sources.versioned import VersionedTable
@@ -20,6 +21,16 @@ def bronze_schema_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.discover_uploads(files, scratch_table(spark, "catalog"))
 
 
+def bronze_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each uploaded load added, dropped or gave another type."""
+    return schema_changes(bronze_schema_discover(spark, data_dir))
+
+
+def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded file's missing and extra columns, malformed lines and unreadable values."""
+    return file_audit(Dataset(spark, data_dir).raw(UPLOADS), SALES_TABLES)
+
+
 def bronze_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded order files of every layout as one typed table, malformed lines set aside."""
     return uploads.scan_uploads(Dataset(spark, data_dir).wide(UPLOADS), ORDERS)

@@ -12,6 +12,7 @@ from coldhaul.operators.cleaning import drop_nulls
 from coldhaul.operators.ranking import top_rows
 from coldhaul.operators.star import calendar_parts
 from coldhaul.schemas import CALENDAR_COLUMNS
+from coldhaul.session import shuffle_tasks
 
 SEGMENT_ATTRIBUTES = ("zona", "tipo_cliente", "categoria", "tipo_entrega", "estado")
 GRAINS = {
@@ -43,7 +44,7 @@ def segment_cube(star: DataFrame, attributes: Sequence[str] = SEGMENT_ATTRIBUTES
     ]
     return (
         revenue_by(star, ["id_cliente", *attributes])
-        .repartition("id_cliente")
+        .repartition(shuffle_tasks(star.sparkSession), "id_cliente")
         .withColumn("rollup_mask", F.expr(f"explode(sequence(0, {2 ** len(attributes) - 1}))"))
         .groupBy("id_cliente", mask, *kept)
         .agg(*sums)

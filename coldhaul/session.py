@@ -46,6 +46,11 @@ def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Itera
     return [future.result() for future in futures]
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The configured width of a shuffle. Naming it stops Spark from merging small partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows of metadata as a local relation, whose size the planner knows exactly."""
     schema = StructType.fromDDL(ddl)

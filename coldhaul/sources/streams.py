@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from coldhaul.schemas import ENVELOPES_DDL
 from coldhaul.sources import folders
 from coldhaul.sources.narrow import widened
 
@@ -12,12 +13,18 @@ def stream_source(
     spark: SparkSession, path: str, ddl: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a Parquet folder as a stream of its files, oldest first. A single file works too."""
-    pattern = path
     if folders.is_file(spark, path):
         # Spark wants a plain path to be a folder, but lets a pattern match a file.
         parent, separator, name = path.rpartition("/")
-        pattern = f"{parent}{separator}{{{name}}}"
-    return widened(_reader(spark, max_files_per_batch).schema(ddl).parquet(pattern), path)
+        path = f"{parent}{separator}{{{name}}}"
+    return _reader(spark, max_files_per_batch).schema(ddl).parquet(path)
+
+
+def envelope_source(
+    spark: SparkSession, path: str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """The stream of the broker's envelopes, spread over the cores that will decode them."""
+    return widened(stream_source(spark, path, ENVELOPES_DDL, max_files_per_batch), path)
 
 
 def document_source(
