@@ -37,10 +37,11 @@ def instants(telemetry: DataFrame) -> DataFrame:
 
 def positions(telemetry: DataFrame) -> DataFrame:
     """Each vehicle and time with a valid position; of several, the southern and then western."""
+    # This aggregate sorts, which is quicker with the nearly unique time as its first key.
     return (
         drop_nulls(telemetry, INSTANT)
         .where(has_valid_position())
-        .groupBy(*INSTANT)
+        .groupBy("timestamp", "vehiculo")
         .agg(F.min(F.struct("latitud", "longitud")).alias("position"))
         .select(*INSTANT, "position.*")
     )

@@ -1,7 +1,8 @@
-"""Loading the Gold star into typed catalog tables that analysts query by name."""
+"""Loading the Gold star into typed tables that analysts query by name."""
 
 import logging
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -25,13 +26,7 @@ def reload_warehouse(
     stand. The check also catches surplus trailing spaces, which an insert would silently cut.
     `location` is where a database that doesn't exist yet keeps its files.
     """
-
-    def check(spec: TableSpec) -> None:
-        rule = dq_max_length(spec)
-        if overlong := gold_scan(spark, gold, spec).where(rule.broken).count():
-            raise GateError(spec.name, rule.name, overlong)
-
-    map_concurrently(spark, check, GOLD_TABLES)
+    _check_lengths(spark, gold)
     warehouse_define(spark, warehouse, location)
     warehouse_load(spark, gold, warehouse)
     log.info("%s: all tables reloaded from %s", warehouse, gold)
@@ -69,5 +64,28 @@ def warehouse_load(spark: SparkSession, gold: str, warehouse: str) -> None:
     load(FACT_ORDERS)
 
 
+def export_warehouse(spark: SparkSession, gold: str, url: str, options: Mapping[str, str]) -> None:
+    """Recreate and load the four tables in an outside database, dimensions first.
+
+    `url` and `options` are those of Spark's JDBC writer, whose `numPartitions` limits the
+    connections. As in `reload_warehouse`, Gold is checked before anything is dropped.
+    """
+    _check_lengths(spark, gold)
+    for spec in GOLD_TABLES:
+        limited = ", ".join(f"{f.name} {f.sql_type}" for f in spec.fields if f.max_length)
+        types = {"createTableColumnTypes": limited} if limited else {}
+        gold_scan(spark, gold, spec).write.jdbc(url, spec.name, "overwrite", {**options, **types})
+        log.info("%s: exported", spec.name)
+
+
+def _check_lengths(spark: SparkSession, gold: str) -> None:
+    def check(spec: TableSpec) -> None:
+        rule = dq_max_length(spec)
+        if overlong := gold_scan(spark, gold, spec).where(rule.broken).count():
+            raise GateError(spec.name, rule.name, overlong)
+
+    map_concurrently(spark, check, GOLD_TABLES)
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -35,6 +35,12 @@ def document_source(
     return files.select(F.col("_metadata.file_path").alias("file"), files.value.alias("document"))
 
 
+def kafka_source(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """A Kafka topic from its oldest message on. Spark's Kafka connector must be installed."""
+    options = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest"}
+    return spark.readStream.format("kafka").options(subscribe=topic, **options).load()
+
+
 def _reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
     return spark.readStream.options(**limit)

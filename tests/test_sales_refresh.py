@@ -5,10 +5,11 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from coldhaul.operators.quality import GateError
 from coldhaul.plans import bronze, gold, refresh, silver, warehouse
-from coldhaul.schemas import CUSTOMERS, DIM_TIME, FACT_ORDERS, ORDERS, PRODUCTS
+from coldhaul.schemas import CUSTOMERS, DIM_TIME, FACT_ORDERS, ORDERS, PRODUCTS, SALES_TABLES
 from coldhaul.sources.lake import Lake
 from coldhaul.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
@@ -125,6 +126,20 @@ def test_the_warehouse_reloads_and_survives_an_overlong_value(spark, frame, lake
     assert keys["foreign_key.fecha"] == "dim_tiempo"
 
 
+def test_an_export_hands_the_jdbc_writer_each_typed_table_in_order(spark, frame, lake, monkeypatch):
+    written = {}
+
+    def record(writer, url, table, mode, options):
+        written[table] = options
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", record)
+    gold.write_star({spec: frame(spec.ddl, []) for spec in SALES_TABLES}, lake.gold)
+    warehouse.export_warehouse(spark, lake.gold, "jdbc:example:sales", {"numPartitions": "4"})
+    assert list(written) == ["dim_cliente", "dim_producto", "dim_tiempo", "fact_pedidos"]
+    assert written["dim_tiempo"] == {"numPartitions": "4"}
+    assert "nombre varchar(100)" in written["dim_cliente"]["createTableColumnTypes"]
+
+
 def test_a_warehouse_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="no valid database name"):
         warehouse.warehouse_define(spark, "sales LOCATION '/'")
