@@ -70,15 +70,18 @@ def unreported_excursions(telemetry: DataFrame) -> DataFrame:
 def excursion_risk(telemetry: DataFrame, cutoff: date) -> DataFrame:
     """For each normal instant from `cutoff` on, the chance of turning critical within 15 minutes.
 
-    The model sees the headroom to the vehicle's learned limit, the warming since the last reading
-    and any recent alert. Limits and weights come only from readings before the cutoff.
+    The model sees the headroom to the vehicle's learned limit, the warming since the last reading,
+    any recent alert, and how often the tracker reports and alerts. Limits, rates and weights come
+    only from readings before the cutoff.
     """
     time, warming = F.col("timestamp"), F.col("warming")
     is_past = time < midnight(cutoff)
-    limits = materialize(fit_thresholds(telemetry.where(is_past)).select("vehiculo", "threshold"))
-    cases = materialize(lookup_join(_normal_instants(telemetry), limits, VEHICLE, "left"))
+    trackers = materialize(fit_thresholds(telemetry.where(is_past)))
+    cases = materialize(lookup_join(_normal_instants(telemetry), trackers, VEHICLE, "left"))
     features = [
         F.isnull("threshold"),
+        or_zero(F.floor(F.log2("readings"))),
+        or_zero(F.col("critical") / F.col("readings")),
         F.col("was_critical"),
         *_hinges(F.col("threshold") - F.col("temperatura"), HEADROOM_KNOTS),
         *_hinges(warming, WARMING_KNOTS),

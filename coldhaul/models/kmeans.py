@@ -37,9 +37,8 @@ def fit_clusters(points: DataFrame, k: int, tolerance: float) -> list[Cluster]:
         centres = sorted(set(centres))
         groups = _assign(points, centres)
         means = [tuple(group.mean) for group in groups]
-        farthest = max(group.farthest for group in groups)
-        if len(groups) < k and farthest.distance > 0:
-            centres = [centres[group.cluster] for group in groups] + [tuple(farthest.point)]
+        if len(groups) < k and any(group.cost for group in groups):
+            centres = [centres[group.cluster] for group in groups] + [_farthest(points, centres)]
         elif len(groups) < len(centres) or max(map(math.dist, centres, means)) > tolerance:
             centres = means
         else:
@@ -82,7 +81,6 @@ def _centres_from_grid(points: DataFrame, k: int, cell_width: float) -> list[Cen
 def _assign(points: DataFrame, centres: Sequence[Centre]) -> list:
     """One pass of Lloyd's algorithm: a summary row for each centre that has points."""
     nearest = nearest_centre([F.col(axis) for axis in points.columns], centres)
-    point = F.array(*points.columns).alias("point")
     groups = (
         points.select("*", F.inline(F.array(nearest)))
         .groupBy("cluster")
@@ -90,7 +88,12 @@ def _assign(points: DataFrame, centres: Sequence[Centre]) -> list:
             F.count("*").alias("points"),
             F.sum("distance").alias("cost"),
             F.array(*map(F.avg, points.columns)).alias("mean"),
-            F.max(F.struct("distance", point)).alias("farthest"),
         )
     )
     return sorted(groups.collect())
+
+
+def _farthest(points: DataFrame, centres: Sequence[Centre]) -> Centre:
+    """The point that is worst served, and so the best place for a missing centre."""
+    nearest = nearest_centre([F.col(axis) for axis in points.columns], centres)
+    return tuple(points.orderBy(nearest["distance"].desc(), *points.columns).first())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coldhaul.functions.clock import day_of, month_of
 from coldhaul.functions.names import plain_name
 from coldhaul.functions.values import or_zero, to_cents
-from coldhaul.operators.cleaning import drop_nulls
+from coldhaul.operators.cleaning import computed_once, drop_nulls
 from coldhaul.operators.graph import connected_components
 from coldhaul.operators.joins import lookup_join
 from coldhaul.operators.ranking import exact_quantiles
@@ -87,9 +87,8 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     Ids link to the smallest id with the same name, which then stands for the name, so any number
     of copies costs one link each.
     """
-    named = drop_nulls(customers, ["id_cliente"]).select(
-        "id_cliente", F.col("zona").alias("block"), plain_name(F.col("nombre")).alias("text")
-    )
+    named = drop_nulls(customers, ["id_cliente"]).withColumnRenamed("zona", "block")
+    named = computed_once(named, "text", plain_name(F.col("nombre")))
     names = materialize(
         named.where("block IS NOT NULL AND text != ''")
         .groupBy("block", "text")

@@ -15,7 +15,8 @@ from coldhaul.plans.redrive import redrive_dead_letters
 from coldhaul.queries import messages as message_queries
 from coldhaul.queries.streams import telemetry_alert_stream
 from coldhaul.schemas import CRITICAL, ENVELOPES_DDL, MESSAGES_DDL, TELEMETRY
-from coldhaul.sources.streams import stream_source
+from coldhaul.sources import narrow
+from coldhaul.sources.streams import envelope_source, stream_source
 from coldhaul.streaming.alerts import store_alerts
 from coldhaul.streaming.runner import StreamRun
 from coldhaul.streaming.telemetry import store_readings
@@ -136,6 +137,26 @@ def test_the_alert_job_reports_each_batch_and_resumes(envelope_stream, table, ru
     assert_same_rows(table("alerts").read().groupBy("vehiculo").count(), [("V1", 6), ("V2", 1)])
 
 
+@pytest.mark.parametrize("dead_letters", [None, "dead"])
+def test_a_spread_stream_reports_empty_and_full_batches(
+    spark, table, run, tmp_path, monkeypatch, dead_letters
+):
+    monkeypatch.setattr(narrow, "MIN_BYTES_PER_TASK", 1)
+    inbox, received = tmp_path / "inbox", []
+    calm = [(9, EVENING, [record(encode({}))])]
+    for name, rows in {"none": [], "hollow": ENVELOPES[1:], "calm": calm, "all": ENVELOPES}.items():
+        write_rows(inbox / f"{name}.parquet", "sobres", rows)
+    store_alerts(
+        messages.envelope_explode(envelope_source(spark, str(inbox), max_files_per_batch=1)),
+        table("alerts"),
+        run,
+        dead_letters and table(dead_letters),
+        report=lambda _, counts: received.append(counts["received"]),
+    ).awaitTermination()
+    assert sorted(received) == [0, 0, 1, len(ROUTES)]
+    assert table("alerts").read().count() == 6
+
+
 def test_the_readings_job_counts_unreadable_records(envelope_stream, table, run):
     job = store_readings(envelope_stream, table("readings"), run)
     job.awaitTermination()
