@@ -15,6 +15,7 @@ from coldhaul.functions.clock import midnight
 from coldhaul.operators.cleaning import distinct_values, union_all
 from coldhaul.operators.joins import lookup_join
 from coldhaul.operators.ranking import first_row, number_rows, top_rows
+from coldhaul.session import shuffle_tasks
 from coldhaul.sources.scratch import materialize
 
 REFINEMENTS = 3
@@ -59,7 +60,7 @@ def _ranks_up_to(buyers: DataFrame, last: Column) -> DataFrame:
     first = F.col("first_rank")
     return (
         buyers.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANK_STRIDE))))
-        .repartition(_BUYER, "first_rank")
+        .repartition(shuffle_tasks(buyers.sparkSession), _BUYER, "first_rank")
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANK_STRIDE - 1, last))))
     )
 

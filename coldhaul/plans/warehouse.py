@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,7 @@ from coldhaul.operators.quality import GateError, dq_max_length
 from coldhaul.plans.gold import gold_scan
 from coldhaul.schemas import DIMENSIONS, FACT_ORDERS, GOLD_TABLES, TableSpec
 from coldhaul.session import map_concurrently
+from coldhaul.sources import folders
 
 log = logging.getLogger(__name__)
 
@@ -33,24 +35,28 @@ def reload_warehouse(
 
 
 def warehouse_define(spark: SparkSession, warehouse: str, location: str | None = None) -> None:
-    """Drop the fact and then the dimensions, and create them empty.
+    """Drop the fact and then the dimensions, and create them anew.
 
-    Spark's Parquet tables have no constraints, so keys are recorded as table properties.
+    Spark's Parquet tables have no constraints, so keys are recorded as table properties. A catalog
+    without a metastore forgets its tables when the application ends. Their folders are then
+    adopted, for the load to overwrite.
     """
     if not re.fullmatch(r"\w+(\.\w+)?", warehouse, re.ASCII):
         raise ValueError(f"{warehouse!r} is no valid database name")
-    stored_at = f" LOCATION {_sql_string(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse}{stored_at}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse} {_location_clause(location)}")
     for spec in (FACT_ORDERS, *DIMENSIONS):
         spark.sql(f"DROP TABLE IF EXISTS {warehouse}.{spec.name}")
+    home = unquote(spark.catalog.getDatabase(warehouse).locationUri or "")
     for spec in GOLD_TABLES:
         columns = ", ".join(f"{field.name} {field.sql_type}" for field in spec.fields)
         keys = {PRIMARY_KEY: spec.key}
         keys |= {f"{FOREIGN_KEY}.{key.column}": key.parent for key in spec.foreign_keys}
         properties = ", ".join(f"'{name}' = '{value}'" for name, value in keys.items())
+        folder = f"{home}/{spec.name}"
+        left_over = folder if home and folders.exists(spark, folder) else None
         spark.sql(
             f"CREATE TABLE {warehouse}.{spec.name} ({columns}) "
-            f"USING parquet TBLPROPERTIES ({properties})"
+            f"USING parquet {_location_clause(left_over)} TBLPROPERTIES ({properties})"
         )
 
 
@@ -87,5 +93,7 @@ def _check_lengths(spark: SparkSession, gold: str) -> None:
     map_concurrently(spark, check, GOLD_TABLES)
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location_clause(path: str | None) -> str:
+    if not path:
+        return ""
+    return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"

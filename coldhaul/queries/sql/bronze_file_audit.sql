@@ -14,8 +14,8 @@ WITH files AS (
 SELECT id_archivo, tabla, carga,
        array_to_string([n FOR n IN declared IF list_position(named, n) IS NULL], ',')
            AS missing_columns,
-       array_to_string([n FOR n, i IN named IF list_position(named, n) = i AND n NOT IN declared], ',')
-           AS extra_columns,
+       array_to_string([n FOR n, i IN named IF list_position(named, n) = i AND n NOT IN declared],
+                       ',') AS extra_columns,
        count(sound) AS data_lines, count(*) FILTER (NOT sound) AS malformed_lines,
        count(a_time) FILTER (sound AND as_time(a_time) IS NULL)
            + count(a_number) FILTER (sound AND as_number(a_number) IS NULL) AS unreadable_values

@@ -2,7 +2,8 @@ WITH spells AS (
     SELECT id_pedido, carga, id_fila, estado
     FROM pedidos_lotes
     WHERE id_pedido <> '' AND estado <> ''
-    QUALIFY estado IS DISTINCT FROM lag(estado) OVER (PARTITION BY id_pedido ORDER BY carga, id_fila)
+    QUALIFY estado IS DISTINCT FROM lag(estado)
+        OVER (PARTITION BY id_pedido ORDER BY carga, id_fila)
 ), moves AS (
     SELECT id_pedido, estado AS from_estado, lead(estado) OVER in_order AS to_estado,
            lead(carga) OVER in_order - carga AS days

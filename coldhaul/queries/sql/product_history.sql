@@ -2,7 +2,8 @@ WITH chosen AS (
     SELECT * FROM catalogue_rows
     QUALIFY row_number() OVER (
         PARTITION BY carga, id_producto
-        ORDER BY precio DESC NULLS LAST, categoria DESC NULLS LAST, tipo_entrega DESC NULLS LAST) = 1
+        ORDER BY precio DESC NULLS LAST, categoria DESC NULLS LAST,
+                 tipo_entrega DESC NULLS LAST) = 1
 ), runs AS (
     SELECT *, version - row_number() OVER (
                PARTITION BY id_producto, categoria, precio, tipo_entrega ORDER BY version) AS run

@@ -13,7 +13,8 @@ WITH judged AS (
     UNION ALL
     SELECT 3, 'pedidos',
            to_json([nullif(id_pedido, ''), nullif(id_cliente, ''), nullif(id_producto, ''),
-                    as_time(fecha)::VARCHAR, as_number(monto)::VARCHAR, nullif(estado, '')])::VARCHAR,
+                    as_time(fecha)::VARCHAR, as_number(monto)::VARCHAR,
+                    nullif(estado, '')])::VARCHAR,
            concat_ws(',', if(coalesce(id_pedido, '') = '', 'null_key', NULL),
                      if(as_number(monto) <= 0, 'nonpositive_amount', NULL),
                      if(monto <> '' AND as_number(monto) IS NULL, 'text_amount', NULL),

@@ -6,6 +6,7 @@ FROM (SELECT *, payload_string(vehiculo) AS vehiculo, payload_string(timestamp)
              payload_number(longitud)::DOUBLE AS longitud,
              payload_number(temperatura)::DOUBLE AS temperatura,
              list_has_all(json_keys(payload),
-                          ['vehiculo', 'timestamp', 'temperatura', 'latitud', 'longitud']) AS complete
+                          ['vehiculo', 'timestamp', 'temperatura', 'latitud', 'longitud'])
+                 AS complete
       FROM messages
       WHERE payload IS NOT NULL)

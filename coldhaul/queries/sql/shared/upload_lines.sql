@@ -7,5 +7,6 @@ SELECT id_archivo, carga, tabla, line, line_number,
 FROM (SELECT id_archivo, carga, tabla, unnest(lines) AS line,
              generate_subscripts(lines, 1) AS line_number
       FROM (SELECT *, [text FOR text IN regexp_split_to_array(
-                           regexp_replace(contenido, '^\x{FEFF}', ''), '\r?\n') IF text <> ''] AS lines
+                           regexp_replace(contenido, '^\x{FEFF}', ''), '\r?\n') IF text <> '']
+                      AS lines
             FROM archivos))

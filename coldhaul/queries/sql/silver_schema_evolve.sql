@@ -5,7 +5,8 @@ WITH stored_columns AS (
     JOIN upload_columns AS c ON c.tabla = l.tabla AND c.carga <= l.carga
     GROUP BY l.tabla, l.carga, column_name
 ), stored_rows AS (
-    SELECT DISTINCT tabla, carga, names, [cells[list_position(header, name)] FOR name IN names] AS row
+    SELECT DISTINCT tabla, carga, names,
+           [cells[list_position(header, name)] FOR name IN names] AS row
     FROM upload_rows
     JOIN (SELECT tabla, carga, list(column_name) AS names FROM stored_columns GROUP BY ALL)
         USING (tabla, carga)

@@ -10,13 +10,15 @@ WITH declared(tabla, column_name, parent) AS (
     GROUP BY ALL
 ), judged AS (
     SELECT d.*, c.uses,
-           if(parent IS NULL, c.uses > 1 OR c.cell IS NULL, c.cell IS NOT NULL AND p.cell IS NULL) AS bad
+           if(parent IS NULL, c.uses > 1 OR c.cell IS NULL,
+              c.cell IS NOT NULL AND p.cell IS NULL) AS bad
     FROM declared AS d
     LEFT JOIN used AS c ON c.tabla = d.tabla AND c.column_name = d.column_name
     LEFT JOIN used AS p ON p.tabla = d.parent AND p.column_name = d.column_name AND p.cell = c.cell
 )
 SELECT tabla, column_name, if(parent IS NULL, 'primary_key', 'foreign_key') AS key_kind,
-       count(uses) FILTER (bad) AS bad_values, coalesce(sum(uses) FILTER (bad), 0)::BIGINT AS bad_rows
+       count(uses) FILTER (bad) AS bad_values,
+       coalesce(sum(uses) FILTER (bad), 0)::BIGINT AS bad_rows
 FROM judged
 WHERE NOT EXISTS (SELECT 1 FROM overlong_gold)
 GROUP BY ALL

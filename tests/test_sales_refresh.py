@@ -126,6 +126,15 @@ def test_the_warehouse_reloads_and_survives_an_overlong_value(spark, frame, lake
     assert keys["foreign_key.fecha"] == "dim_tiempo"
 
 
+def test_a_reload_replaces_tables_that_the_catalog_has_forgotten(spark, frame, lake, tmp_path):
+    gold.write_star({spec: frame(spec.ddl, []) for spec in SALES_TABLES}, lake.gold)
+    for customer in ("C1", "C2"):
+        gold.write_star({CUSTOMERS: frame(CUSTOMERS.ddl, [(customer, *[None] * 3)])}, lake.gold)
+        database = f"sales_{uuid.uuid4().hex}"
+        warehouse.reload_warehouse(spark, lake.gold, database, str(tmp_path / "team's tables"))
+    assert_same_rows(spark.sql(f"SELECT id_cliente FROM {database}.dim_cliente"), [("C2",)])
+
+
 def test_an_export_hands_the_jdbc_writer_each_typed_table_in_order(spark, frame, lake, monkeypatch):
     written = {}
 
