@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldhaul.llm import quality
-from coldhaul.llm.frames import text_of, word_count
+from coldhaul.llm.deobfuscation import fit_characters
+from coldhaul.llm.frames import per_document, sieved, text_of, word_count
 from coldhaul.llm.language import fit_languages, identify_languages
 from coldhaul.llm.line_templates import drop_template_lines
 from coldhaul.llm.minhash import Similarity, near_duplicate_groups
@@ -14,12 +15,16 @@ from coldhaul.llm.mixing import cycling_weights, mix_sources
 from coldhaul.llm.packing import cut_pieces, pack_pieces
 from coldhaul.llm.search import quantised, top_inner_products
 from coldhaul.llm.substrings import remove_repeats
+from coldhaul.llm.toxicity import fit_toxicity, score_toxicity
+from coldhaul.operators.ranking import top_rows
 from coldhaul.sources.scratch import materialize
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_COPIES = 2
 
+TOXICITY_TEXTS_PER_LABEL = 5000
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 2048
@@ -47,6 +52,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, Similarity(shingle_words=2, threshold=0.8))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of four fifths; the rest are `held_out`."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out, draw = _in_fold(0, of=5), F.xxhash64(F.col("doc_id").cast("bigint"))
+    labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))
+    # The sample is drawn among the labels, so that the join moves only its texts.
+    known = labels.select("doc_id", "toxic", draw.alias("draw")).join(docs, "doc_id", "left_semi")
+    drawn = materialize(top_rows(known, ["toxic"], ["draw"], TOXICITY_TEXTS_PER_LABEL, "place"))
+    labelled = sieved(docs.withColumn("draw", draw), drawn, "draw").join(per_document(drawn), "doc_id")
+
+    model = fit_toxicity(
+        materialize(labelled.select("text", "toxic")), fit_characters(docs), TOXICITY_TEXTS_PER_LABEL
+    )
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, and whether the quality rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
