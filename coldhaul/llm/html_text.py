@@ -31,6 +31,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+# No character has a number this long, and Python refuses to convert very long ones.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 class Page(NamedTuple):
@@ -66,9 +68,13 @@ def _attributes(text: str) -> dict[str, str]:
     """Of an attribute given twice, the first counts."""
     found: dict[str, str] = {}
     for name, *spellings in _ATTRIBUTE.findall(text):
-        found.setdefault(name.lower(), html.unescape("".join(spellings)))
+        found.setdefault(name.lower(), _unescaped("".join(spellings)))
     return found
 
 
 def _plain(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    return " ".join(_unescaped(text).split())
+
+
+def _unescaped(text: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
