@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldhaul.functions.values import column_named
 from coldhaul.llm.frames import (
     document_key,
     per_document,
@@ -110,7 +111,7 @@ def drop_near_duplicates(
     """The rows that `near_duplicate_groups` keeps, with all their columns, and each only once."""
     key = unused_name()
     kept = _groups(docs, similarity, id_column, text_column).where("document = keeper")
-    others = [docs[place] for place, name in enumerate(docs.columns) if name != text_column]
+    others = [column_named(name) for name in docs.columns if name != text_column]
     keyed = docs.withColumn(key, document_key(id_column, text_column))
     once = first_row(keyed, [key], [F.struct(*others).cast("string")])
     keys = per_document(kept.select(F.col("document").alias(key)))
