@@ -4,11 +4,14 @@ Overwriting a Parquet folder destroys the old rows before the new ones exist. He
 an ordinary Spark write to a new folder, which counts only once an empty marker of the same name
 exists in `_commits`. Nothing is ever deleted, so earlier versions stay readable. A table has one
 writer at a time.
+
+The markers are listed once per opened table. A writer announces each number in `_numbers` before it
+commits, so one look for the next number tells whether that list is still current.
 """
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,20 +52,26 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._schemas: dict[str, StructType] = {}
+        self._history: list[Version] | None = None
+        self._labels: set[str] = set()
+        self._kinds: set[str] = set()
 
-    def versions(self) -> list[Version]:
+    def versions(self) -> Sequence[Version]:
         """The committed versions, oldest first, numbered from 0."""
-        versions = []
-        for name in folders.entry_names(self.spark, f"{self.path}/_commits"):
-            number, kind, label, _ = name.split(".")
-            versions.append(Version(int(number), kind, label, f"{self.path}/{name}"))
-        return sorted(versions)
+        if self._history is None or folders.exists(self.spark, self._number(len(self._history))):
+            names = folders.entry_names(self.spark, f"{self.path}/_commits")
+            self._history = []
+            for name in names:
+                number, kind, label, _ = name.split(".")
+                self._remember(Version(int(number), kind, label, f"{self.path}/{name}"))
+        return self._history
 
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def labels(self) -> set[str]:
-        return {version.label for version in self.versions()}
+    def labels(self) -> Set[str]:
+        self.versions()
+        return self._labels
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows now, or as they stood after the given version."""
@@ -114,22 +123,40 @@ class VersionedTable:
         """Rewrite the current rows as one version, so that readers open a single folder."""
         self.replace({"compaction": self.read()})
 
-    def _commit(
+    def stage(
         self, kind: str, frames: Mapping[str, DataFrame], key: Sequence[str] = ()
     ) -> list[Version]:
-        """Write all the folders at once, then mark them in order."""
-        history = self.versions()
-        if kind == APPEND and any(version.kind == UPSERT for version in history):
+        """Write the folders of the next versions, all at once. They count only after `mark`."""
+        first = len(self.versions())
+        if kind == APPEND and UPSERT in self._kinds:
             raise ValueError(f"{self.path} is kept by upserts, so an append could repeat a key")
-        done = set() if kind == REPLACE else {version.label for version in history}
-        pending = [label for label in frames if label not in done]
-        first = history[-1].number + 1 if history else 0
+        pending = [label for label in frames if kind == REPLACE or label not in self._labels]
         new = [self._name(number, kind, label) for number, label in enumerate(pending, first)]
         map_concurrently(self.spark, lambda v: self._write(v, frames[v.label], key), new)
-        for version in new:
+        return new
+
+    def mark(self, staged: list[Version]) -> list[Version]:
+        """Commit staged versions, in order."""
+        for version in staged:
+            if not folders.exists(self.spark, self._number(version.number)):
+                folders.create_marker(self.spark, self._number(version.number))
             name = version.folder.rpartition("/")[2]
             folders.create_marker(self.spark, f"{self.path}/_commits/{name}")
-        return new
+            self._remember(version)
+        return staged
+
+    def _commit(
+        self, kind: str, frames: Mapping[str, DataFrame], key: Sequence[str] = ()
+    ) -> list[Version]:
+        return self.mark(self.stage(kind, frames, key))
+
+    def _remember(self, version: Version) -> None:
+        self._history.append(version)
+        self._labels.add(version.label)
+        self._kinds.add(version.kind)
+
+    def _number(self, number: int) -> str:
+        return f"{self.path}/_numbers/{number}"
 
     def _name(self, number: int, kind: str, label: str) -> Version:
         if not re.fullmatch(r"[\w-]+", label):
