@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coldhaul.functions.values import column_named, parse_as, parse_time
+from coldhaul.functions.values import column_named, finite, parse_as, parse_time
 from coldhaul.schemas import TEXT, TIME, TableSpec
 
 
@@ -21,9 +21,10 @@ def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_declared_columns(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the declared columns that `raw` lacks, as null text."""
-    absent = [name for name in spec.columns if name not in raw.columns]
-    return raw.withColumns({name: F.lit(None).cast(TEXT) for name in absent}) if absent else raw
+    """Give the declared columns their declared case, and add those that `raw` lacks as null."""
+    found = {name.lower(): name for name in raw.columns}
+    raw = raw.withColumnsRenamed({found[name]: name for name in spec.columns if name in found})
+    return raw.withColumns({n: F.lit(None).cast(TEXT) for n in spec.columns if n not in found})
 
 
 def timestamp_normalize(raw: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -39,6 +40,7 @@ def apply_types(raw: DataFrame, spec: TableSpec) -> DataFrame:
     raw = with_declared_columns(raw, spec)
     times = [field.name for field in spec.fields if field.kind == TIME]
     others = {f.name: parse_as(F.col(f.name), f.kind) for f in spec.fields if f.kind != TIME}
+    others |= {f.name: finite(F.col(f.name).try_cast(f.kind)) for f in spec.fields if f.measured}
     return timestamp_normalize(raw.withColumns(others), times)
 
 
@@ -71,8 +73,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def schema_evolve(df: DataFrame, previous: StructType) -> DataFrame:
     """Lay `df` out as the previous columns followed by its new ones, null where it has none.
 
-    A column may not change its type: that would break everything that reads the table.
+    A name matches in any case. A column may not change its type: that would break everything that
+    reads the table.
     """
+    stored = {name.lower(): name for name in previous.names}
+    df = df.withColumnsRenamed({name: stored.get(name.lower(), name) for name in df.columns})
     types = {field.name: field.dataType for field in df.schema}
     kept = []
     for field in previous:

@@ -16,8 +16,12 @@ from coldhaul.functions.values import (
     or_zero,
     parse_time,
 )
+from coldhaul.schemas import NUMBER, TEXT, TIME
 from coldhaul.session import literal_rows
 
+# The Spark type in which a column of each discovered type is stored.
+DISCOVERED_KINDS = {"bigint": "bigint", "double": NUMBER, "timestamp": TIME, "string": TEXT}
+
 # The readings that a cell allows, as bits; a whole number is a decimal too. A column has the
 # readings that all its cells allow.
 _WHOLE, _DECIMAL, _TIME = 0b011, 0b010, 0b100
@@ -44,7 +48,7 @@ def column_summary(df: DataFrame) -> DataFrame:
         F.count("value").alias("distinct_values"),
         F.sum(F.length("value") * F.col("count")).alias("characters"),
     )
-    numbered = enumerate(df.columns, 1)
+    numbered = enumerate((field.metadata.get("header", field.name) for field in df.schema), 1)
     listed = literal_rows(df.sparkSession, numbered, "position int, column_name string")
     return listed.join(totals, "position", "left").fillna(0).select("column_name", *totals.columns)
 
@@ -62,15 +66,20 @@ def infer_types(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def schema_discover(raw: DataFrame) -> DataFrame:
     """The `position`, `column_name` and `data_type` of each column of an all-text table."""
+    return raw.agg(discovered_columns(raw.columns).alias("columns")).select(F.inline("columns"))
+
+
+def discovered_columns(names: Sequence[str]) -> Column:
+    """The rows of `schema_discover` as one aggregate, which another job's scan can observe."""
     columns = [
         F.struct(
             F.lit(position).alias("position"),
             F.lit(name).alias("column_name"),
             _narrowest_type(column_named(name)).alias("data_type"),
         )
-        for position, name in enumerate(raw.columns, 1)
+        for position, name in enumerate(names, 1)
     ]
-    return raw.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return F.array(*columns)
 
 
 def load_profile(raw: DataFrame, load: str, columns: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from coldhaul.operators.cleaning import (
 from coldhaul.operators.joins import lookup_join
 from coldhaul.schemas import Field, TableSpec
 
-EMPTY = "empty"
+EMPTY, MISSING_COLUMN = "empty", "missing_column"
 
 
 class Rule(NamedTuple):
@@ -64,6 +64,12 @@ def gate_rules(spec: TableSpec) -> list[Rule]:
     return rules
 
 
+def missing_columns(names: Sequence[str], spec: TableSpec) -> list[str]:
+    """The columns that the gate judges and that no name spells, in whatever case."""
+    gated = [field.name for field in spec.fields if field.positive or field.name == spec.key]
+    return [name for name in gated if name not in map(str.lower, names)]
+
+
 def quarantine_rules(spec: TableSpec) -> list[Rule]:
     """The gate's rules, and the lengths that would later fail the warehouse load."""
     return [*gate_rules(spec), dq_max_length(spec)]

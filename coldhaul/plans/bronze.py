@@ -1,6 +1,7 @@
 """Landing raw extracts in Bronze, and discovering what they hold."""
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from coldhaul.operators.cleaning import union_all
 from coldhaul.operators.profiling import column_summary, schema_discover
 from coldhaul.session import map_concurrently
 from coldhaul.sources import folders
-from coldhaul.sources.csv_files import csv_scan_text, csv_write
+from coldhaul.sources.csv_files import MALFORMED, csv_columns, csv_records, csv_write_text
 from coldhaul.sources.lake import record_schemas, table_path
 from coldhaul.sources.versioned import VersionedTable
 
@@ -18,10 +19,11 @@ log = logging.getLogger(__name__)
 
 
 def bronze_land(spark: SparkSession, sources: Mapping[str, str], bronze: str) -> dict[str, bool]:
-    """Replace each table's Bronze folder by its source CSV, with all columns and values unchanged.
+    """Replace each table's Bronze folder by its source CSV, with header and records unchanged.
 
-    A missing source is reported and skipped, which leaves its last copy in place. Returns whether
-    each table was landed.
+    Ragged lines and odd headers land too. A copy is completed beside the table's folder and only
+    then takes its place, so a failed landing leaves the last one; that is kept under `_replaced`.
+    A missing source is reported and skipped. Returns whether each table was landed.
     """
     if not bronze:
         raise ValueError("a Bronze location is required")
@@ -31,24 +33,39 @@ def bronze_land(spark: SparkSession, sources: Mapping[str, str], bronze: str) ->
 
     def land(table: str) -> bool:
         source = sources[table]
-        rows = csv_scan_text(spark, source) if folders.has_data(spark, source) else None
-        if rows is None or not rows.columns:
+        text = csv_records(spark, source)
+        if text is None:
             log.warning("%s: no source at %s, skipped", table, source)
             return False
-        csv_write(rows, table_path(bronze, table))
+        folder, replaced = table_path(bronze, table), _replaced_copies(bronze, table)
+        staged = f"{table_path(f'{bronze}/_landing', table)}/{uuid.uuid4().hex}"
+        csv_write_text(text, staged)
+        if folders.exists(spark, folder):
+            number = max(map(int, folders.entry_names(spark, replaced)), default=0) + 1
+            folders.move(spark, folder, f"{replaced}/{number:08d}")
+        folders.move(spark, staged, folder)
         log.info("%s: landed from %s", table, source)
         return True
 
     return dict(zip(sources, map_concurrently(spark, land, sources)))
 
 
-def is_landed(spark: SparkSession, bronze: str, table: str) -> bool:
-    return folders.has_data(spark, table_path(bronze, table))
+def bronze_scan(
+    spark: SparkSession, bronze: str, table: str, mark_malformed: bool = False
+) -> DataFrame | None:
+    """All files of a Bronze table as text, or None if it was never landed.
 
-
-def bronze_scan(spark: SparkSession, bronze: str, table: str) -> DataFrame:
-    """All files of a Bronze table, as text. Types are applied later, by declaration."""
-    return csv_scan_text(spark, table_path(bronze, table))
+    Types are applied later, by declaration. A malformed record fills the columns that it can, and
+    with `mark_malformed` its text is in the column `MALFORMED`.
+    """
+    folder, replaced = table_path(bronze, table), _replaced_copies(bronze, table)
+    if not folders.exists(spark, folder) and (copies := folders.entry_names(spark, replaced)):
+        # A landing was stopped between its two moves.
+        folder = f"{replaced}/{copies[-1]}"
+    text = csv_records(spark, folder)
+    if text is None:
+        return None
+    return csv_columns(text) if mark_malformed else csv_columns(text).drop(MALFORMED)
 
 
 def bronze_manifest(spark: SparkSession, bronze: str, tables: Sequence[str]) -> DataFrame:
@@ -63,11 +80,15 @@ def bronze_manifest(spark: SparkSession, bronze: str, tables: Sequence[str]) ->
 
 def catalog_bronze(spark: SparkSession, bronze: str, catalog: str, tables: Sequence[str]) -> None:
     """Record the columns and discovered types of those tables that have been landed."""
-
-    def discover(table: str) -> DataFrame:
-        return schema_discover(bronze_scan(spark, bronze, table)).withColumn("tabla", F.lit(table))
-
-    landed = [table for table in tables if is_landed(spark, bronze, table)]
-    if landed:
-        columns = union_all(map_concurrently(spark, discover, landed))
-        record_schemas(VersionedTable(spark, catalog), columns)
+    scans = map_concurrently(spark, lambda table: bronze_scan(spark, bronze, table), tables)
+    found = [
+        schema_discover(rows).withColumn("tabla", F.lit(table))
+        for table, rows in zip(tables, scans)
+        if rows is not None
+    ]
+    if found:
+        record_schemas(VersionedTable(spark, catalog), union_all(found))
+
+
+def _replaced_copies(bronze: str, table: str) -> str:
+    return table_path(f"{bronze}/_replaced", table)

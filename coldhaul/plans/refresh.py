@@ -8,11 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from coldhaul.operators.quality import GateError
-from coldhaul.plans.bronze import bronze_land, catalog_bronze
+from coldhaul.plans.bronze import bronze_land
 from coldhaul.plans.gold import build_gold, gold_scan
 from coldhaul.plans.silver import promote_to_silver
 from coldhaul.schemas import DIM_TIME, FACT_ORDERS, ORDERS, SALES_TABLES, TableSpec
-from coldhaul.session import map_concurrently
 from coldhaul.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -77,17 +76,10 @@ def backfill_orders(
 def _refresh_from_bronze(
     spark: SparkSession, lake: Lake, specs: Sequence[TableSpec], load_date: date | None
 ) -> None:
-    """Discovery only informs people, so it runs beside the other stages and not before them."""
-
-    def discover() -> None:
-        if lake.catalog:
-            catalog_bronze(spark, lake.bronze, lake.catalog, [spec.name for spec in specs])
-
-    def promote() -> None:
-        promote_to_silver(spark, lake.bronze, lake.silver, specs, load_date, lake.quarantine)
-        build_gold(spark, lake.silver, lake.gold, specs)
-
-    map_concurrently(spark, lambda stage: stage(), [promote, discover])
+    promote_to_silver(
+        spark, lake.bronze, lake.silver, specs, load_date, lake.quarantine, lake.catalog
+    )
+    build_gold(spark, lake.silver, lake.gold, specs)
 
 
 def _measure_gold(spark: SparkSession, gold: str) -> tuple[int, int, float]:

@@ -1,32 +1,48 @@
 """Silver: gated, typed and deduplicated tables, with every committed version kept."""
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timezone
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coldhaul.operators.cleaning import clean_rows, schema_evolve, union_all, with_declared_columns
+from coldhaul.operators.profiling import discovered_columns
 from coldhaul.operators.quality import (
     EMPTY,
+    MISSING_COLUMN,
     GateError,
+    Rule,
     dq_gate,
     dq_quarantine,
     gate_rules,
     judge_loads,
+    missing_columns,
     quarantine_rules,
 )
-from coldhaul.plans.bronze import bronze_scan, is_landed
+from coldhaul.plans.bronze import bronze_scan
 from coldhaul.schemas import SALES_TABLES, TableSpec
-from coldhaul.session import literal_rows, map_concurrently
-from coldhaul.sources.lake import table_path
+from coldhaul.session import literal_rows, map_concurrently, observed
+from coldhaul.sources.csv_files import MALFORMED
+from coldhaul.sources.lake import CATALOG_DDL, record_schemas, table_path
 from coldhaul.sources.scratch import materialize
-from coldhaul.sources.versioned import Version, VersionedTable
+from coldhaul.sources.versioned import REPLACE, Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
 
+class _Candidate(NamedTuple):
+    """A Silver version that is written but not committed, and the columns that Bronze had."""
+
+    table: VersionedTable
+    staged: list[Version]
+    error: GateError | None
+    columns: list[tuple]
+
+
 def silver_table(spark: SparkSession, silver: str, table: str) -> VersionedTable:
     return VersionedTable(spark, table_path(silver, table))
 
@@ -38,13 +54,7 @@ def silver_scan(spark: SparkSession, silver: str, table: str) -> DataFrame:
 
 def silver_write(table: VersionedTable, loads: Mapping[date, DataFrame]) -> list[Version]:
     """Commit each load in turn as the table's whole content; columns only ever accumulate."""
-    schema = table.read().schema if table.exists() else None
-    contents = {}
-    for day, rows in loads.items():
-        evolved = rows if schema is None else schema_evolve(rows, schema)
-        contents[day.isoformat()] = evolved
-        schema = evolved.schema
-    return table.replace(contents)
+    return table.replace(_evolved(table, loads))
 
 
 def version_as_of(table: VersionedTable, day: date) -> Version | None:
@@ -68,9 +78,13 @@ def promote_to_silver(
     specs: Sequence[TableSpec] = SALES_TABLES,
     load_date: date | None = None,
     quarantine: str | None = None,
+    catalog: str | None = None,
 ) -> None:
     """Gate, type and deduplicate each Bronze table, and replace its Silver table.
 
+    Bronze is parsed once: the gate's counts, and the types for the `catalog` if there is one, are
+    gathered while Silver is written, and the version is committed only if the gate passes.
+
     The first table to fail its gate raises `GateError`. Tables listed before it are written;
     it and those after it are not. Versions are dated `load_date`, by default today in UTC.
 
@@ -78,30 +92,20 @@ def promote_to_silver(
     a version of the same date, and only a table left without rows fails.
     """
     day = load_date or datetime.now(timezone.utc).date()
-
-    def gate(spec: TableSpec) -> DataFrame | GateError:
-        if not is_landed(spark, bronze, spec.name):
-            return GateError(spec.name, EMPTY, 0)
-        raw = with_declared_columns(bronze_scan(spark, bronze, spec.name), spec)
-        if quarantine:
-            raw, bad = dq_quarantine(raw, quarantine_rules(spec))
-            silver_write(silver_table(spark, quarantine, spec.name), {day: bad})
-        try:
-            dq_gate(raw, spec.name, gate_rules(spec))
-        except GateError as error:
-            return error
-        return raw
-
-    def write(spec: TableSpec) -> None:
-        silver_write(silver_table(spark, silver, spec.name), {day: clean_rows(gated[spec], spec)})
+    candidates = map_concurrently(
+        spark,
+        lambda spec: _prepare(spark, spec, day, bronze, silver, quarantine, bool(catalog)),
+        specs,
+    )
+    if columns := [column for candidate in candidates for column in candidate.columns]:
+        discovered = literal_rows(spark, columns, CATALOG_DDL).coalesce(1)
+        record_schemas(VersionedTable(spark, catalog), discovered)
+    for spec, candidate in zip(specs, candidates):
+        if candidate.error:
+            raise candidate.error
+        candidate.table.mark(candidate.staged)
         log.info("%s: Silver replaced with the load of %s", spec.name, day)
 
-    gated = dict(zip(specs, map_concurrently(spark, gate, specs)))
-    failed = [spec for spec in specs if isinstance(gated[spec], GateError)]
-    map_concurrently(spark, write, specs[: specs.index(failed[0])] if failed else specs)
-    if failed:
-        raise gated[failed[0]]
-
 
 def promotion_report(
     spark: SparkSession, silver: str, quarantine: str, specs: Sequence[TableSpec] = SALES_TABLES
@@ -130,3 +134,56 @@ def commit_loads(loads: DataFrame, table: VersionedTable, spec: TableSpec) -> di
     cleaned = materialize(clean_rows(loads.where(F.col("carga").isin(pending)), spec), "carga")
     silver_write(table, {day: cleaned.where(cleaned.carga == day).drop("carga") for day in pending})
     return {day: rule is None for day, rule in verdicts.items()}
+
+
+def _prepare(
+    spark: SparkSession,
+    spec: TableSpec,
+    day: date,
+    bronze: str,
+    silver: str,
+    quarantine: str | None,
+    discover: bool,
+) -> _Candidate:
+    table = silver_table(spark, silver, spec.name)
+    raw = bronze_scan(spark, bronze, spec.name, mark_malformed=True)
+    if raw is None:
+        return _Candidate(table, [], GateError(spec.name, EMPTY, 0), [])
+    if absent := missing_columns(raw.columns, spec):
+        log.error("%s: the header lacks %s", spec.name, ", ".join(absent))
+        return _Candidate(table, [], GateError(spec.name, MISSING_COLUMN, raw.count()), [])
+
+    well_formed = Rule(MALFORMED, F.isnotnull(MALFORMED))
+    rules = [well_formed, *(quarantine_rules(spec) if quarantine else gate_rules(spec))]
+    is_sound = F.coalesce(*(F.when(rule.broken, False) for rule in rules), F.lit(True))
+    metrics = [F.count("*").alias("rows"), F.count_if(is_sound).alias("sound")]
+    names = raw.drop(MALFORMED).columns
+    if discover:
+        metrics.append(F.to_json(discovered_columns(names)).alias("columns"))
+
+    raw, observation = with_declared_columns(raw, spec), Observation()
+    passing = raw.observe(observation, *metrics)
+    if quarantine:
+        (raw, bad), passing = dq_quarantine(raw, rules), passing.where(is_sound)
+        silver_write(silver_table(spark, quarantine, spec.name), {day: bad})
+    staged = table.stage(REPLACE, _evolved(table, {day: clean_rows(passing.drop(MALFORMED), spec)}))
+
+    seen = observed(observation)
+    columns = [(spec.name, *column.values()) for column in json.loads(seen.get("columns", "[]"))]
+    if not seen.get("sound") or (seen["sound"] < seen["rows"] and not quarantine):
+        # Only a doubtful table is read again, to name the rule and count its rows exactly.
+        try:
+            dq_gate(raw, spec.name, rules)
+        except GateError as error:
+            return _Candidate(table, staged, error, columns)
+    return _Candidate(table, staged, None, columns)
+
+
+def _evolved(table: VersionedTable, loads: Mapping[date, DataFrame]) -> dict[str, DataFrame]:
+    schema = table.read().schema if table.exists() else None
+    contents = {}
+    for day, rows in loads.items():
+        evolved = rows if schema is None else schema_evolve(rows, schema)
+        contents[day.isoformat()] = evolved
+        schema = evolved.schema
+    return contents

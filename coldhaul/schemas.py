@@ -21,12 +21,16 @@ CANCELLED = "CANCELADO"
 
 @dataclass(frozen=True)
 class Field:
-    """A column. `positive` marks an amount that the quality gate requires to be above zero."""
+    """A column. `positive` marks an amount that the quality gate requires to be above zero.
+
+    A `measured` number is written by a machine, so it may have an exponent.
+    """
 
     name: str
     kind: str = TEXT
     max_length: int | None = None
     positive: bool = False
+    measured: bool = False
 
     @property
     def sql_type(self) -> str:
@@ -115,13 +119,14 @@ TELEMETRY = TableSpec(
     (
         Field("vehiculo"),
         Field("timestamp", TIME),
-        Field("latitud", NUMBER),
-        Field("longitud", NUMBER),
-        Field("temperatura", NUMBER),
+        Field("latitud", NUMBER, measured=True),
+        Field("longitud", NUMBER, measured=True),
+        Field("temperatura", NUMBER, measured=True),
         Field("evento"),
     ),
     foreign_keys=(ForeignKey("vehiculo", "entregas"),),
 )
+LOGISTICS_TABLES = (DELIVERIES, TELEMETRY)
 
 CALENDAR_COLUMNS = ("anio", "mes", "dia", "hora", "dia_semana")
 
@@ -148,3 +153,5 @@ ENVELOPES_DDL = (
     "kinesis: struct<partition_key: string, sequence_number: string, data: string>>>"
 )
 MESSAGES_DDL = "key string, seq bigint, value string, publication string"
+ADDRESSES_DDL = "id_direccion bigint, id_pedido string, latitud double, longitud double"
+DEPOTS_DDL = "id_base bigint, vehiculo string, latitud double, longitud double"

@@ -1,50 +1,220 @@
-"""CSV folders with headers, read and written so that every cell survives unchanged."""
+"""CSV folders with headers, read and written so that every cell survives unchanged.
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+Files of any size have one grammar, and are read by as many tasks as Spark cuts them into. A record
+ends at the first line end outside quotes, and blank records don't count.
+"""
+
+import csv
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coldhaul.functions.csv_text import csv_cells, ends_in_quotes
+from coldhaul.functions.values import blank_to_null, column_named, parse_as
+from coldhaul.operators.cleaning import computed_once
+from coldhaul.operators.profiling import DISCOVERED_KINDS, schema_discover
+from coldhaul.session import literal_rows, map_concurrently
 from coldhaul.sources import folders
+from coldhaul.sources.scratch import materialize
 
-# Spark's defaults escape quotes with a backslash, trim cells on writing, cut times to
-# milliseconds, drop surplus cells and match columns by position across files.
-_DIALECT = {"header": True, "escape": '"'}
-_READING = {"mode": "FAILFAST", "enforceSchema": False}
+# The column that holds a record with broken quoting, or with more or fewer cells than the header.
+MALFORMED = "malformed_line"
+
+# Spark's defaults escape quotes with a backslash, trim cells and cut times to milliseconds.
 _WRITING = {
+    "header": True,
+    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# With non-characters for comma and quote, Spark's reader returns whole lines. It still skips each
+# file's header, and fails if the headers differ.
+_WHOLE_LINES = {
+    "header": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "sep": "\uffff",
+    "quote": "\ufffe",
+}
+_QUOTE_STATES = ("outside", "inside")
+# Spark numbers the rows of each task from a multiple of this.
+_ROWS_PER_TASK = 1 << 33
 
-# A file whose cells may hold line breaks has to be read by one task. That is done only for files
-# up to this size, and written files are kept well below it.
-MAX_UNSPLIT_BYTES = 512 << 20
-MAX_ROWS_PER_FILE = 500_000
 
+class CsvText(NamedTuple):
+    """The header and the data `record`s of CSV files, as they were written."""
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a CSV file or folder; without a schema, types are inferred in an extra pass.
+    header: str
+    records: DataFrame
+
+
+def csv_records(spark: SparkSession, path: str) -> CsvText | None:
+    """The text of a CSV file, or of a folder of files with one header. None if there is no line."""
+    if not folders.has_data(spark, path):
+        return None
+    lines, line = spark.read.text(path), F.col("value")
+    first, unclosed = map_concurrently(
+        spark,
+        lambda look: look(),
+        [lines.where(_is_filled(line)).first, lines.where(ends_in_quotes(line)).count],
+    )
+    if first is None:
+        return None
+    if unclosed:
+        return _rejoined(spark, path)
+    schema = StructType().add(first.value, "string")
+    return CsvText(first.value, spark.read.options(**_WHOLE_LINES).csv(path, schema).toDF("record"))
 
-    A ragged line, or a file whose header differs from the schema, fails the read. If a file is
-    too large for one task, files are split at line ends, and a cell can't hold a line break.
+
+def csv_columns(text: CsvText) -> DataFrame:
+    """`MALFORMED`, and then one string column for each name in the header. Empty cells are null.
+
+    Spark can't hold a blank name, or two that differ only in case, so those get underscores added.
+    Each column's metadata keeps its exact `header`.
     """
-    return _reader(spark, path).options(**_READING).csv(path, schema, inferSchema=schema is None)
+    headers = next(csv.reader([text.header]))
+    cells = F.col("cells")
+    split = computed_once(text.records, "cells", csv_cells(F.col("record"), stray_quotes=True))
+    return split.select(
+        F.when(~F.array_size(cells).eqNullSafe(len(headers)), F.col("record")).alias(MALFORMED),
+        *(
+            blank_to_null(F.get(cells, place)).alias(name, metadata={"header": headers[place]})
+            for place, name in enumerate(_storable_names(headers))
+        ),
+    )
 
 
 def csv_scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """Like `csv_scan`, with a schema of one string column for each name in the header."""
-    reader = _reader(spark, path)
-    header = reader.csv(path).schema
-    return reader.options(**_READING).csv(path, header)
+    """Read a CSV file or folder as text columns. A malformed record fails the read."""
+    text = csv_records(spark, path)
+    if text is None:
+        raise FileNotFoundError(f"no CSV at {path}")
+    complaint = F.concat(F.lit(f"malformed CSV record in {path}: "), MALFORMED)
+    rows = csv_columns(text)
+    return rows.where(F.isnull(F.assert_true(F.isnull(MALFORMED), complaint))).drop(MALFORMED)
+
+
+def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Like `csv_scan_text`, with types; without a schema they are inferred in an extra pass.
+
+    A cell that doesn't fit its declared type becomes null.
+    """
+    rows = csv_scan_text(spark, path)
+    if schema is None:
+        found = schema_discover(rows).collect()
+        kinds = {column.column_name: DISCOVERED_KINDS[column.data_type] for column in found}
+    else:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        kinds = {field.name: field.dataType.simpleString() for field in declared}
+    return rows.select(*(parse_as(column_named(n), kind).alias(n) for n, kind in kinds.items()))
 
 
 def csv_write(df: DataFrame, path: str, *partition_by: str) -> None:
     """Replace a CSV folder."""
     # The lone null of a one-column row must be quoted, or readers skip it as an empty line.
     lone_column = len(df.columns) - len(partition_by) == 1
-    writer = df.write.options(**_DIALECT, **_WRITING, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    writer.partitionBy(*partition_by).csv(path, mode="overwrite", quoteAll=lone_column)
+    writer = df.write.options(**_WRITING).partitionBy(*partition_by)
+    writer.csv(path, mode="overwrite", quoteAll=lone_column)
+
+
+def csv_write_text(text: CsvText, path: str) -> None:
+    """Write the records unchanged to a new folder, with the header at the top of every file."""
+    spark = text.records.sparkSession
+    header = F.when(F.monotonically_increasing_id() % _ROWS_PER_TASK == 0, F.lit(text.header))
+    lines = text.records.select(F.concat_ws("\n", header, "record"))
+    lines.write.options(maxRecordsPerFile=0).text(path)
+    if not folders.total_bytes(spark, path):
+        literal_rows(spark, [(text.header,)], "header string").write.mode("append").text(path)
+    for name in folders.entry_names(spark, path):
+        if name.endswith(".txt"):
+            folders.move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.csv")
+
+
+def _rejoined(spark: SparkSession, path: str) -> CsvText:
+    """Put together the records whose cells hold line breaks, without reading a file in one task.
+
+    Each split is followed both as if it began inside quotes and as if it began outside. One summary
+    row per split then tells which was the case, and how many records came before.
+    """
+    ended_lines = F.regexp_extract_all(F.concat("value", F.lit("\n")), F.lit(r"[^\r\n]*+\r?\n?"), 0)
+    lines = (
+        spark.read.text(path, lineSep="\n")
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.explode(F.array_remove(ended_lines, "")).alias("line"),
+        )
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+    line, split = F.col("line"), ["file", "split"]
+    in_split = Window.partitionBy(*split).orderBy("place")
+    in_file = Window.partitionBy("file").orderBy("split")
+    continued = F.concat(F.lit('"'), line)
+    lines = materialize(
+        _follow_quotes(lines, in_split, ends_in_quotes(line), ends_in_quotes(continued))
+    )
+
+    summaries = lines.groupBy(*split).agg(
+        *(F.max_by(f"open_{case}", "place").alias(f"exit_{case}") for case in _QUOTE_STATES),
+        *(F.count_if(~F.col(f"open_{case}")).alias(f"ends_{case}") for case in _QUOTE_STATES),
+    )
+    ends = F.expr("if(inside, ends_inside, ends_outside)")
+    entries = (
+        _follow_quotes(summaries, in_file, F.col("exit_outside"), F.col("exit_inside"))
+        .withColumn("inside", F.lag("open_outside", default=False).over(in_file))
+        .select(*split, "inside", (F.sum(ends).over(in_file) - ends).alias("before"))
+    )
+    closes = F.expr("int(NOT if(inside, open_inside, open_outside))")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"]
+    records = materialize(
+        lines.join(entries, split)
+        .withColumn("number", F.col("before") + F.sum(closes).over(in_split) - closes)
+        .groupBy("file", "number")
+        .agg(F.regexp_replace(F.array_join(in_order, ""), r"\r?\n?\z", "").alias("record"))
+        .where(_is_filled(F.col("record")))
+    )
+
+    firsts = records.groupBy("file").agg(F.min("number").alias("number"))
+    headers = records.join(firsts, ["file", "number"])
+    (_, header), *others = headers.groupBy(F.lower("record")).agg(F.min("record")).take(2)
+    if others:
+        raise ValueError(f"the CSV files in {path} have different headers")
+    return CsvText(header, records.join(firsts, ["file", "number"], "left_anti").select("record"))
+
+
+def _follow_quotes(
+    steps: DataFrame, so_far: WindowSpec, from_outside: Column, from_inside: Column
+) -> DataFrame:
+    """Add whether a quote is open after each step, had the window begun outside or inside of one.
+
+    The two columns given say the same for the step alone. So a step keeps the state, flips it or
+    sets it, and only the flips since the last setting count.
+    """
+    flips = F.col("flips")
+    counted = steps.withColumn("flips", F.count_if(from_outside & ~from_inside).over(so_far))
+    setting = F.when(from_outside == from_inside, from_outside.cast("int") + flips)
+    last_setting = F.last(setting, ignorenulls=True).over(so_far)
+    return counted.withColumns(
+        {
+            f"open_{case}": (F.coalesce(last_setting, F.lit(start)) + flips) % 2 == 1
+            for start, case in enumerate(_QUOTE_STATES)
+        }
+    ).drop("flips")
+
+
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"[^\x00-\x20]")
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    must_split = folders.has_file_over(spark, path, MAX_UNSPLIT_BYTES)
-    return spark.read.options(**_DIALECT, multiLine=not must_split)
+def _storable_names(headers: Sequence[str]) -> list[str]:
+    names, taken = [], {"", MALFORMED}
+    for name in headers:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names.append(name)
+    return names

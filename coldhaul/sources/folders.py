@@ -51,14 +51,6 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether a file at or in the path has more than `size` bytes. No content is read."""
-    if total_bytes(spark, path) <= size:
-        return False
-    lengths = spark.read.format("binaryFile").load(path).select("length")
-    return not lengths.where(lengths["length"] > size).isEmpty()
-
-
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same, or one lies inside the other."""
     a, b = (
@@ -83,6 +75,22 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free, so that nothing is replaced."""
+    (file_system, old), (_, new) = _open(spark, source), _open(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def set_modified(spark: SparkSession, path: str, epoch_seconds: int) -> None:
+    """Date a file. An object store that ignores this is refused."""
+    file_system, location = _open(spark, path)
+    file_system.setTimes(location, epoch_seconds * 1000, -1)
+    if file_system.getFileStatus(location).getModificationTime() != epoch_seconds * 1000:
+        raise OSError(f"the file system of {path} can't set modification times")
+
+
 def _open(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,17 +4,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from coldhaul.schemas import LOGISTICS_TABLES
 from coldhaul.sources.versioned import VersionedTable
 
 CATALOG_COLUMNS = ("tabla", "position", "column_name", "data_type")
+CATALOG_DDL = "tabla string, position int, column_name string, data_type string"
 
 
 @dataclass(frozen=True)
 class Lake:
     """Locations of raw CSV (Bronze), cleaned tables (Silver), the star (Gold) and the catalog.
 
-    Without a catalog, refreshes don't spend a scan on discovering schemas. With a quarantine, rows
-    that break a rule are put there, where otherwise they would stop the refresh.
+    Without a catalog, refreshes don't discover schemas. With a quarantine, rows that break a rule
+    are put there, where otherwise they would stop the refresh.
     """
 
     bronze: str
@@ -29,12 +31,13 @@ class Lake:
 
 
 def table_path(layer: str, table: str) -> str:
-    """A sales table's folder. An unset layer is refused, as it would name the file system root."""
+    """A table's folder. An unset layer is refused, as it would name the file system root."""
     if not layer:
         raise ValueError(f"no layer location was given for table {table}")
     if not table.strip(".") or "/" in table:
         raise ValueError(f"table name {table!r} would not name a folder of its own")
-    return f"{layer.rstrip('/')}/sales/{table}"
+    domain = "logistics" if any(spec.name == table for spec in LOGISTICS_TABLES) else "sales"
+    return f"{layer.rstrip('/')}/{domain}/{table}"
 
 
 def record_schemas(catalog: VersionedTable, columns: DataFrame) -> None:

@@ -1,15 +1,19 @@
 """The sales flow from CSV files to the warehouse, and what it leaves behind when it stops."""
 
+import csv
+import itertools
 import uuid
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from coldhaul.operators.quality import GateError
 from coldhaul.plans import bronze, gold, refresh, silver, warehouse
 from coldhaul.schemas import CUSTOMERS, DIM_TIME, FACT_ORDERS, ORDERS, PRODUCTS, SALES_TABLES
+from coldhaul.sources import folders
 from coldhaul.sources.lake import Lake
 from coldhaul.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
@@ -37,6 +41,72 @@ def test_landing_takes_any_columns_and_replaces_the_last_copy(spark, tmp_path, l
     assert_same_rows(bronze.bronze_scan(spark, lake.bronze, "clientes"), [("03", " Eva ")])
 
 
+@pytest.mark.parametrize("header", ["id,n,", "id,n,N", '"id,",a.b,`c`'])
+def test_odd_headers_and_ragged_lines_land_unchanged(spark, tmp_path, lake, header):
+    lines = [header, '1," a",', "2,short", "3,too,many,cells"]
+    bronze.bronze_land(spark, {"t": write_lines(tmp_path / "t.csv", *lines)}, lake.bronze)
+    (landed,) = Path(lake.bronze, "sales", "t").glob("*.csv")
+    assert landed.read_text().splitlines() == lines
+    manifest = bronze.bronze_manifest(spark, lake.bronze, ["t"]).orderBy("position").collect()
+    assert [column.column_name for column in manifest] == next(csv.reader([header]))
+    assert [(column.row_count, column.filled) for column in manifest] == [(3, 3), (3, 3), (3, 1)]
+
+
+@pytest.mark.parametrize("fatal_move", [1, 2, 3])
+def test_a_stopped_landing_leaves_the_last_copy(spark, tmp_path, lake, monkeypatch, fatal_move):
+    def land(row: str) -> None:
+        bronze.bronze_land(spark, {"t": write_lines(tmp_path / "t.csv", "id", row)}, lake.bronze)
+
+    def move_or_stop(*args, move=folders.move, moves=itertools.count(1)):
+        if next(moves) == fatal_move:
+            raise Stopped
+        move(*args)
+
+    land("old")
+    monkeypatch.setattr(folders, "move", move_or_stop)
+    with pytest.raises(Stopped):
+        land("new")
+    assert bronze.bronze_scan(spark, lake.bronze, "t").collect() == [("old",)]
+    land("new")
+    assert bronze.bronze_scan(spark, lake.bronze, "t").collect() == [("new",)]
+
+
+def test_a_header_in_another_case_keeps_its_values(spark, lake):
+    write_lines(Path(lake.bronze, "sales", "pedidos", "1.csv"), "ID_Pedido,Monto", "O1,12.5")
+    silver.promote_to_silver(spark, lake.bronze, lake.silver, [ORDERS])
+    stored = silver.silver_scan(spark, lake.silver, "pedidos")
+    assert sorted(stored.columns) == sorted(ORDERS.columns)
+    assert stored.select("id_pedido", "monto").collect() == [("O1", 12.5)]
+
+
+@pytest.mark.parametrize(
+    ("lines", "rule"),
+    [
+        (["id_pedido,Monto", "O1,12.5", "O2,-3"], "nonpositive_amount"),
+        (["id_pedido,estado", "O1,CREADO"], "missing_column"),
+        (["id_pedido,monto", "O1,12.5", "O2,12,50"], "malformed_line"),
+    ],
+)
+def test_doubtful_amounts_never_reach_gold(spark, tmp_path, lake, lines, rule):
+    sources = write_extracts(tmp_path)
+    write_lines(Path(sources["pedidos"]), *lines)
+    with pytest.raises(GateError, match=f"pedidos fails rule {rule} with 1 rows"):
+        refresh.refresh_sales(spark, sources, lake)
+    assert not Path(lake.gold).exists()
+
+
+def test_gate_catalog_and_silver_share_one_pass_over_bronze(spark, tmp_path, lake, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda _: parsed.add(1) or True, "boolean").asNondeterministic()
+
+    def counted(text, columns=bronze.csv_columns):
+        return columns(text._replace(records=text.records.where(tally("record"))))
+
+    monkeypatch.setattr(bronze, "csv_columns", counted)
+    refresh.refresh_sales(spark, write_extracts(tmp_path), lake)
+    assert parsed.value == 5
+
+
 def test_a_missing_source_is_reported_and_the_others_land(spark, tmp_path, lake, caplog):
     sources = write_extracts(tmp_path) | {"catalogo": str(tmp_path / "absent.csv")}
     landed = bronze.bronze_land(spark, sources, lake.bronze)
