@@ -2,17 +2,20 @@
 
 import logging
 import re
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coldhaul.functions.payload import payload_encode, to_base64
 from coldhaul.functions.values import blank_to_null, finite
+from coldhaul.operators.cleaning import apply_types
 from coldhaul.operators.messages import MEASURES
-from coldhaul.operators.ranking import number_rows
+from coldhaul.operators.timeline import number_in_time
 from coldhaul.schemas import TELEMETRY
+from coldhaul.session import observed
 from coldhaul.sources import folders
-from coldhaul.sources.csv_files import csv_scan
+from coldhaul.sources.csv_files import csv_columns, csv_records
 
 log = logging.getLogger(__name__)
 
@@ -26,35 +29,26 @@ def stream_publish(
     don't care for the order can do without `by_time`, and nothing is shuffled: `seq` then only
     rises, with gaps, in the order of the source.
 
-    Readings without a vehicle are reported and skipped. A publication that is already complete
-    is left alone, so a retry never shows consumers a message twice.
+    Readings without a vehicle are reported and skipped. The messages are first written where
+    consumers don't look, and their files are then moved into view. A retry moves what is left of
+    those same files, so no message ever shows twice.
     """
     if not re.fullmatch(r"[\w-]+", publication):
         raise ValueError(f"publication {publication!r} may hold only letters, digits, '_' and '-'")
-    folder = f"{target}/publication={publication}"
-    if folders.exists(telemetry.sparkSession, f"{folder}/_SUCCESS"):
-        log.info("%s: already published", publication)
-        return
-
-    sendable = {name: finite(F.col(name)) for name in MEASURES}
-    sendable |= {name: blank_to_null(F.col(name)) for name in ("vehiculo", "evento")}
-    readings = telemetry.withColumns(sendable)
-    if by_time:
-        readings = number_rows(readings, ["vehiculo"], TELEMETRY.columns[1:], "seq")
+    spark, staging = telemetry.sparkSession, f"{target}/_staged/{publication}"
+    if complete := folders.entry_names(spark, f"{staging}/complete"):
+        attempt = complete[0]
+        log.info("%s: already written", publication)
     else:
-        readings = readings.withColumn("seq", F.monotonically_increasing_id() + 1)
+        attempt = uuid.uuid4().hex
+        if skipped := _write_messages(telemetry, f"{staging}/{attempt}", base64, by_time):
+            log.warning("%s: skipped %d readings without a vehicle", publication, skipped)
+        folders.create_marker(spark, f"{staging}/complete/{attempt}")
 
-    counts = Observation()
-    value = payload_encode(TELEMETRY.fields)
-    (
-        readings.observe(counts, F.count_if(F.isnull("vehiculo")).alias("skipped"))
-        .where("vehiculo IS NOT NULL")
-        .select("vehiculo", "seq", to_base64(value) if base64 else value)
-        .toDF("key", "seq", "value")
-        .write.parquet(folder, mode="overwrite")
-    )
-    if skipped := counts.get["skipped"]:
-        log.warning("%s: skipped %d readings without a vehicle", publication, skipped)
+    for name in folders.entry_names(spark, f"{staging}/{attempt}"):
+        if name.endswith(".parquet"):
+            shown = f"{target}/publication={publication}/{name}"
+            folders.move(spark, f"{staging}/{attempt}/{name}", shown)
 
 
 def publish_csv(
@@ -65,11 +59,16 @@ def publish_csv(
     base64: bool = False,
     by_time: bool = True,
 ) -> bool:
-    """Publish telemetry CSV files. A missing source is reported and gives False."""
-    if not folders.has_data(spark, source):
+    """Publish telemetry CSV files. A missing source is reported and gives False.
+
+    No cell stops the publication: a time or measure that can't be read is sent as empty.
+    """
+    text = csv_records(spark, source)
+    if text is None:
         log.error("%s: no telemetry at %s, nothing published", publication, source)
         return False
-    stream_publish(csv_scan(spark, source, TELEMETRY.ddl), target, publication, base64, by_time)
+    readings = apply_types(csv_columns(text), TELEMETRY).select(*TELEMETRY.columns)
+    stream_publish(readings, target, publication, base64, by_time)
     return True
 
 
@@ -82,3 +81,25 @@ def restore_types(texts: DataFrame) -> DataFrame:
             if field.name in texts.columns
         }
     )
+
+
+def _write_messages(telemetry: DataFrame, folder: str, base64: bool, by_time: bool) -> int:
+    """Returns the number of readings that were skipped."""
+    sendable = {name: finite(F.col(name)) for name in MEASURES}
+    sendable |= {name: blank_to_null(F.col(name)) for name in ("vehiculo", "evento")}
+    readings = telemetry.withColumns(sendable)
+    if by_time:
+        readings = number_in_time(readings, ["vehiculo"], TELEMETRY.columns[1:], "seq")
+    else:
+        readings = readings.withColumn("seq", F.monotonically_increasing_id() + 1)
+
+    counts = Observation()
+    value = payload_encode(TELEMETRY.fields)
+    (
+        readings.observe(counts, F.count_if(F.isnull("vehiculo")).alias("skipped"))
+        .where("vehiculo IS NOT NULL")
+        .select("vehiculo", "seq", to_base64(value) if base64 else value)
+        .toDF("key", "seq", "value")
+        .write.parquet(folder)
+    )
+    return observed(counts).get("skipped", 0)

@@ -4,12 +4,13 @@ import contextlib
 import io
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from coldhaul.operators import alerts, fleet, ranking, star, timeline
 from coldhaul.operators.joins import left_join_many, lookup_join
 from coldhaul.operators.messages import envelope_explode
+from coldhaul.plans import publish
 from coldhaul.queries import logistics, sales
 from coldhaul.queries.dataset import ENVELOPES, Dataset
 from coldhaul.schemas import ORDERS
@@ -38,6 +39,34 @@ def test_the_alert_path_neither_shuffles_nor_decodes_twice(data):
     assert plan.count("from_json") == plan.count("tryValidateUTF8") == 1
 
 
+def test_exposure_stores_the_handovers_instead_of_scanning_deliveries_again(data):
+    certified = logistics.delivery_cold_chain_exposure(data.spark, data.folder)
+    assert "entregas" not in "".join(certified.inputFiles())
+
+
+def test_publishing_writes_the_readings_only_as_messages(data, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        written.extend(writer._df.columns)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    publish.stream_publish(data.telemetry(), str(tmp_path), "archive")
+    assert "value" in written and "temperatura" not in written
+
+
+def test_a_crowded_block_is_numbered_like_any_other(spark, monkeypatch):
+    time = "TIMESTAMP_NTZ '2026-01-05' + if(id % 2 = 0, 5, nullif(id, 7)) * INTERVAL 1 HOUR AS time"
+    rows = spark.range(300).selectExpr("nullif(id % 3, 0) AS key", time, "id")
+    monkeypatch.setattr(timeline, "MAX_SORTED_ROWS", 20)
+    numbered, plain = (
+        sorted(number(rows, ["key"], ["time", "id"], "n").select("id", "n").collect())
+        for number in (timeline.number_in_time, ranking.number_rows)
+    )
+    assert numbered == plain
+
+
 def test_the_fact_is_a_projection(data):
     assert "Exchange" not in plan_of(star.fact_orders(data.typed(ORDERS)))
 
