@@ -13,7 +13,11 @@ from coldhaul.functions.values import NUMBER_PATTERN, decimal_text, finite
 from coldhaul.schemas import NUMBER, Field
 
 _UNPARSED = "_unparsed"
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _UNPARSED}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _UNPARSED,
+}
 
 
 def payload_encode(fields: Sequence[Field]) -> Column:

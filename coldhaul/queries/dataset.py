@@ -13,7 +13,7 @@ from coldhaul.session import map_concurrently
 from coldhaul.sources.csv_files import csv_write
 from coldhaul.sources.narrow import widened
 from coldhaul.sources.scratch import scratch_folder
-from coldhaul.sources.streams import envelope_source, stream_source
+from coldhaul.sources.streams import replay_source, stream_source
 from coldhaul.sources.versioned import VersionedTable
 from coldhaul.streaming.runner import StreamRun
 
@@ -21,6 +21,8 @@ ORDER_LOADS = "pedidos_lotes"
 PRODUCT_LOADS = "catalogo_cargas"
 UPLOADS = "archivos"
 ENVELOPES = "sobres"
+ADDRESSES = "direcciones"
+DEPOTS = "bases"
 
 # The sales extracts arrive as CSV cells and so are all text; the logistics feeds are typed.
 TABLE_SCHEMAS = {
@@ -30,6 +32,8 @@ TABLE_SCHEMAS = {
     PRODUCT_LOADS: schemas.PRODUCT_LOADS_DDL,
     UPLOADS: schemas.UPLOADS_DDL,
     ENVELOPES: schemas.ENVELOPES_DDL,
+    ADDRESSES: schemas.ADDRESSES_DDL,
+    DEPOTS: schemas.DEPOTS_DDL,
 }
 
 
@@ -53,7 +57,11 @@ class Dataset:
         return stream_source(self.spark, self._path(table), TABLE_SCHEMAS[table])
 
     def envelope_stream(self) -> DataFrame:
-        return envelope_source(self.spark, self._path(ENVELOPES))
+        return widened(self.stream(ENVELOPES), self._path(ENVELOPES))
+
+    def envelope_replay(self) -> DataFrame:
+        """The envelopes as a stream in their order of arrival, which their files need not have."""
+        return replay_source(self.raw(ENVELOPES), "recibido", scratch_folder(self.spark, "replay"))
 
     def typed(self, spec: TableSpec) -> DataFrame:
         """A sales table with its types and its repeats, for work that repeats can't affect."""
@@ -73,8 +81,12 @@ class Dataset:
         return self.raw(TELEMETRY.name)
 
     def export_csv(self, paths: Mapping[str, str]) -> None:
-        """Write tables as the CSV folders that the source systems deliver."""
-        map_concurrently(self.spark, lambda table: csv_write(self.raw(table), paths[table]), paths)
+        """Write tables, with whatever columns they have, as the CSV that source systems deliver."""
+
+        def export(table: str) -> None:
+            csv_write(self.spark.read.parquet(self._path(table)), paths[table])
+
+        map_concurrently(self.spark, export, paths)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

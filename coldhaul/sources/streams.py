@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from coldhaul.schemas import ENVELOPES_DDL
+from coldhaul.session import shuffle_tasks
 from coldhaul.sources import folders
-from coldhaul.sources.narrow import widened
+
+# Unless a number of files is given, a batch takes this much, so that a stop loses little work.
+MAX_BATCH_BYTES = 16 << 30
 
 
 def stream_source(
@@ -21,10 +24,21 @@ def stream_source(
 
 
 def envelope_source(
-    spark: SparkSession, path: str, max_files_per_batch: int | None = None
+    spark: SparkSession, path: str, max_files_per_batch: int | None = None, tasks: int | None = None
 ) -> DataFrame:
-    """The stream of the broker's envelopes, spread over the cores that will decode them."""
-    return widened(stream_source(spark, path, ENVELOPES_DDL, max_files_per_batch), path)
+    """The stream of the broker's envelopes. Few small files can be dealt out to `tasks` tasks."""
+    envelopes = stream_source(spark, path, ENVELOPES_DDL, max_files_per_batch)
+    return envelopes.repartition(tasks) if tasks else envelopes
+
+
+def replay_source(rows: DataFrame, time: str, folder: str) -> DataFrame:
+    """Stream a stored table in order of `time`, from a sorted copy in a new folder."""
+    spark = rows.sparkSession
+    rows.repartitionByRange(shuffle_tasks(spark), time).write.parquet(folder)
+    # A stream takes the oldest files first, so they are dated in the order of their ranges.
+    for place, name in enumerate(sorted(folders.entry_names(spark, folder), key=_task_number)):
+        folders.set_modified(spark, f"{folder}/{name}", place + 1)
+    return stream_source(spark, folder, rows.schema.toDDL())
 
 
 def document_source(
@@ -42,5 +56,10 @@ def kafka_source(spark: SparkSession, servers: str, topic: str) -> DataFrame:
 
 
 def _reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
-    limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    return spark.readStream.options(**limit)
+    if max_files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+
+
+def _task_number(file: str) -> int:
+    return int(file.split("-")[1]) if file.startswith("part-") else -1

@@ -1,5 +1,8 @@
 """Stopping a job at the moments when that is hardest to recover from."""
 
+from datetime import date
+
+from coldhaul.sources.daily import DailyTable
 from coldhaul.sources.versioned import VersionedTable
 
 
@@ -19,3 +22,11 @@ class StoppingTable(VersionedTable):
         if self.after_version in (version.number for version in committed):
             raise Stopped(self.path)
         return committed
+
+
+class StoppingDailyTable(DailyTable):
+    """A daily table in which one day stops the job, whether or not the others were written."""
+
+    def __init__(self, table: DailyTable, stopping_day: date):
+        super().__init__(table.spark, table.path)
+        self._opened[stopping_day] = StoppingTable(table.day(stopping_day), after_version=1)

@@ -14,6 +14,7 @@ from coldhaul.schemas import CUSTOMERS, DELIVERIES, ORDERS, PRODUCTS, TELEMETRY,
 
 _TIME = pa.timestamp("us")
 _ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "timestamp_ntz": _TIME}
+_POSITION = [("latitud", pa.float64()), ("longitud", pa.float64())]
 _MESSAGE = pa.struct([(name, pa.string()) for name in ("partition_key", "sequence_number", "data")])
 
 
@@ -37,6 +38,8 @@ SCHEMAS = {
         ("recibido", _TIME),
         ("records", pa.list_(pa.struct([("kinesis", _MESSAGE)]))),
     ],
+    "direcciones": [("id_direccion", pa.int64()), ("id_pedido", pa.string()), *_POSITION],
+    "bases": [("id_base", pa.int64()), ("vehiculo", pa.string()), *_POSITION],
 }
 
 # The hours after this cross a midnight and New York's switch to daylight saving time.
@@ -124,6 +127,8 @@ def awkward_tables(seed: int, pass_gate: bool = False) -> dict[str, list[tuple]]
         "entregas": draw.rows(300, draw.delivery),
         "sensores": draw.rows(900, draw.reading),
         "sobres": [(number, *draw.envelope()) for number in range(150)],
+        "direcciones": [(number, draw.key("O", 200), *draw.site()) for number in range(250)],
+        "bases": [(number, draw.vehicle(), *draw.site()) for number in range(5)],
     }
 
 
@@ -194,6 +199,10 @@ class _Draw(random.Random):
     def vehicle(self) -> str | None:
         return self.mostly(self.choice(["V0", "V0", "V1", "V2", "V3"]), None, "v0", "", "D1")
 
+    def site(self) -> tuple:
+        usual = 5 + self.randrange(9) / 50, -71 - self.randrange(9) / 50
+        return self.mostly(usual, (0.0, 0.0), (None, -71.0), (95.0, -71.0))
+
     def delivery(self) -> tuple:
         planned, actual = (self.mostly(self.time(2400, 30), None) for _ in range(2))
         vehicle = self.vehicle()

@@ -1,10 +1,12 @@
 """From telemetry messages to stored alerts. All damaged messages here are made up."""
 
 import base64
+import itertools
 import json
 import math
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -15,11 +17,12 @@ from coldhaul.plans.redrive import redrive_dead_letters
 from coldhaul.queries import messages as message_queries
 from coldhaul.queries.streams import telemetry_alert_stream
 from coldhaul.schemas import CRITICAL, ENVELOPES_DDL, MESSAGES_DDL, TELEMETRY
-from coldhaul.sources import narrow
+from coldhaul.sources import folders, narrow
+from coldhaul.sources.daily import DailyTable
 from coldhaul.sources.streams import envelope_source, stream_source
 from coldhaul.streaming.alerts import store_alerts
 from coldhaul.streaming.runner import StreamRun
-from coldhaul.streaming.telemetry import store_readings
+from coldhaul.streaming.telemetry import keep_temperature_windows, store_readings
 from tests.comparison import assert_same_rows
 from tests.stops import Stopped, StoppingTable
 from tests.tables import EVENING, encode, payload, read_rows, record, write_lines, write_rows
@@ -157,11 +160,41 @@ def test_a_spread_stream_reports_empty_and_full_batches(
     assert table("alerts").read().count() == 6
 
 
-def test_the_readings_job_counts_unreadable_records(envelope_stream, table, run):
-    job = store_readings(envelope_stream, table("readings"), run)
+def test_the_readings_job_counts_unreadable_records(spark, envelope_stream, tmp_path, run):
+    readings = DailyTable(spark, str(tmp_path / "readings"))
+    job = store_readings(envelope_stream, readings, run)
     job.awaitTermination()
     assert job.recentProgress[0].observedMetrics["records"]["unreadable"] == 9
-    assert table("readings").read().count() == 11
+    assert readings.read().count() == 11
+
+
+@pytest.mark.parametrize(("start", "rows"), [(store_readings, 2), (keep_temperature_windows, 3)])
+def test_a_late_reading_touches_only_its_day_and_needs_no_state(spark, tmp_path, run, start, rows):
+    table, inbox = DailyTable(spark, str(tmp_path / "daily")), tmp_path / "arrivals"
+
+    def send(number: int, time: datetime) -> None:
+        sent = record(encode(payload(timestamp=str(time))), number=str(number))
+        write_rows(inbox / f"{number}.parquet", "sobres", [(number, time, [sent])])
+        job = start(envelope_source(spark, str(inbox)), table, run)
+        job.awaitTermination()
+        assert not job.lastProgress.stateOperators
+
+    next_year = EVENING + timedelta(days=365)
+    send(1, EVENING)
+    send(2, next_year)
+    # The other day's files are spoilt on purpose, so that reading them would fail.
+    for file in Path(table.day(next_year.date()).path).rglob("*.parquet"):
+        file.write_text("spoilt")
+    send(3, EVENING)
+    assert table.day(EVENING.date()).read().count() == rows
+    assert [len(table.day(time.date()).versions()) for time in (EVENING, next_year)] == [2, 1]
+
+
+@pytest.mark.parametrize("measure", [math.nan, math.inf, -math.inf])
+def test_a_bare_nan_or_infinity_is_no_json(frame, measure):
+    envelopes = frame(ENVELOPES_DDL, [(1, EVENING, [record(encode(payload(temperatura=measure)))])])
+    routed = alerts.route_records(messages.envelope_explode(envelopes))
+    assert routed.select("outcome", "reason").collect() == [("dead", "bad_json")]
 
 
 def test_a_redrive_adds_its_alerts_once_even_if_it_stops(envelope_stream, table, run):
@@ -251,6 +284,50 @@ def test_publishing_reports_what_it_skips_and_never_sends_twice(spark, tmp_path,
     assert (message.key, message.seq, json.loads(message.value)["evento"]) == ("V1", 1, CRITICAL)
 
 
+@pytest.mark.parametrize(("step", "fatal_call"), [("create_marker", 1), ("move", 2)])
+def test_a_stopped_publication_gives_each_alert_once(
+    spark, frame, tmp_path, table, run, monkeypatch, step, fatal_call
+):
+    def stop_once(*args, act=getattr(folders, step), calls=itertools.count(1)):
+        if next(calls) == fatal_call:
+            raise Stopped
+        act(*args)
+
+    def consume() -> int:
+        sent = stream_source(spark, topic, MESSAGES_DDL)
+        records = messages.published_records(sent, base64=False)
+        store_alerts(records, table("alerts"), run).awaitTermination()
+        return table("alerts").read().count()
+
+    topic = str(tmp_path / "topic")
+    rows = [("V1", EVENING, 1.0, 1.0, float(n), CRITICAL) for n in range(6)]
+    readings = frame(TELEMETRY.ddl, rows).repartitionByRange(3, "temperatura")
+    publish.stream_publish(readings.limit(1), topic, "earlier")
+    monkeypatch.setattr(folders, step, stop_once)
+    with pytest.raises(Stopped):
+        publish.stream_publish(readings, topic, "p", by_time=False)
+    assert consume() == 1 + 2 * (fatal_call - 1)
+    for _ in range(2):
+        publish.stream_publish(readings.coalesce(1), topic, "p", by_time=False)
+    assert consume() == 7 == table("alerts").read().select("id").distinct().count()
+
+
+def test_odd_cells_do_not_stop_a_publication(spark, tmp_path):
+    lines = [
+        "V1,2026-01-01T10:00:00Z,1.5E-4,2,ERR,OK",
+        "V2,2026-01-01 05:00:00-05:00,1,2,3,OK",
+        "V3,soon,1",
+    ]
+    source = write_lines(tmp_path / "s.csv", ",".join(TELEMETRY.columns).upper(), *lines)
+    publish.publish_csv(spark, source, str(tmp_path / "topic"), "p")
+    sent = spark.read.parquet(str(tmp_path / "topic")).orderBy("key").collect()
+    assert [list(json.loads(message.value).values()) for message in sent] == [
+        ["V1", "2026-01-01 10:00:00", "0.00015", "2.0", "", "OK"],
+        ["V2", "2026-01-01 10:00:00", "1.0", "2.0", "3.0", "OK"],
+        ["V3", "", "1.0", "", "", ""],
+    ]
+
+
 def test_merging_the_same_readings_again_inserts_nothing(frame, table):
     stored = ("V1", EVENING, 1.0, 1.0, 4.0, "OK")
     new = ("V1", datetime(2025, 3, 8, 22), 1.0, 1.0, 9.0, CRITICAL)

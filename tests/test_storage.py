@@ -1,47 +1,42 @@
-"""CSV folders, versioned tables and the shared scratch folder."""
+"""Versioned tables, stream sources and the shared scratch folder."""
 
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from coldhaul.sources import csv_files, narrow, scratch, versioned
-from coldhaul.sources.csv_files import csv_scan, csv_scan_text, csv_write
+from coldhaul.sources import folders, narrow, scratch, streams, versioned
 from coldhaul.sources.lake import table_path
+from coldhaul.streaming.runner import StreamRun, for_each_batch
 from tests.comparison import assert_same_rows
 from tests.tables import write_lines
 
 PAIRS = "k string, v int"
 
 
-def test_csv_cells_survive_a_round_trip(spark, frame, tmp_path):
-    cells = [" padded ", "007", 'a,"b"', "Ñandú", "x\r\ny", "z\n", "\\", "#1", '""', "null", None]
-    for ddl, rows in (("a string", zip(cells)), ("a string, b string", zip(cells, cells[::-1]))):
-        rows = list(rows)
-        csv_write(frame(ddl, rows), str(tmp_path))
-        assert_same_rows(csv_scan_text(spark, str(tmp_path)), rows)
-
-
-def test_csv_types_are_inferred_over_all_files_without_a_schema(spark, tmp_path):
-    write_lines(tmp_path / "1.csv", "id,monto", "a,1")
-    write_lines(tmp_path / "2.csv", "id,monto", "b,2.5")
-    assert_same_rows(csv_scan(spark, str(tmp_path)), [("a", 1.0), ("b", 2.5)])
-
-
-@pytest.mark.parametrize("lines", [("monto,id", "2,b"), ("id,monto", "b,2,surplus")])
-def test_reordered_or_ragged_csv_is_refused_rather_than_mixed(spark, tmp_path, lines):
-    write_lines(tmp_path / "1.csv", "id,monto", "a,1")
-    write_lines(tmp_path / "2.csv", *lines)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        csv_scan_text(spark, str(tmp_path)).collect()
-
-
-def test_a_csv_file_too_large_for_one_task_is_split(spark, tmp_path, monkeypatch, configure):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 1000)
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    rows = csv_scan_text(spark, write_lines(tmp_path / "big.csv", "n", *map(str, range(2000))))
-    assert rows.select(F.spark_partition_id()).distinct().count() > 4
-    assert rows.count() == 2000
+def test_a_replay_comes_in_bounded_batches_and_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "MAX_BATCH_BYTES", 3000)
+    rows, batches = spark.range(1000).selectExpr("id * 377 % 1000 AS time"), []
+    for_each_batch(
+        streams.replay_source(rows, "time", str(tmp_path / "replay")),
+        StreamRun(str(tmp_path / "checkpoint")),
+        lambda batch, _: batches.append(sorted(row.time for row in batch.collect())),
+    ).awaitTermination()
+    assert len(batches) > 2
+    assert sum(batches, []) == list(range(1000))
+
+
+def test_a_writer_lists_its_history_once_yet_sees_another(frame, table, tmp_path, monkeypatch):
+    (tmp_path / "t" / "_commits").mkdir(parents=True)
+    for number in range(10_000):
+        (tmp_path / "t" / "_commits" / f"{number:08d}.append.old-{number}.0").touch()
+    writer, listings, list_folder = table("t"), [], folders.entry_names
+    monkeypatch.setattr(folders, "entry_names", lambda *at: listings.append(at) or list_folder(*at))
+    for label in ("old-7", "a", "b", "a"):
+        writer.append({label: frame(PAIRS, [])})
+    assert (len(writer.versions()), len(listings)) == (10_002, 1)
+
+    table("t").append({"other": frame(PAIRS, [])})
+    assert [version.number for version in writer.append({"c": frame(PAIRS, [])})] == [10_003]
 
 
 def test_only_inputs_too_small_to_split_are_dealt_out(spark, tmp_path, monkeypatch):
