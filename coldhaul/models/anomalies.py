@@ -20,6 +20,7 @@ from coldhaul.sources.scratch import materialize
 TRAITS = {
     "temperature_level": 0.5,
     "temperature_swing": 0.2,
+    "flat_share": 0.05,
     "critical_share": 0.1,
     "fault_share": 0.05,
     "jump_share": 0.05,
@@ -60,9 +61,18 @@ def rank_vehicle_days(telemetry: DataFrame) -> DataFrame:
 def _daily_traits(telemetry: DataFrame) -> DataFrame:
     day = day_of(F.col("timestamp")).alias("day")
     is_sound = has_valid_temperature() & has_valid_position()
+    readings = dedup_rows(drop_nulls(telemetry, INSTANT))
+    # How much of a day repeats its commonest temperature. Noisy and quiet vehicles differ too much
+    # in their swing for a stuck probe to stand out by that alone.
+    flatness = (
+        readings.where(has_valid_temperature())
+        .groupBy("vehiculo", day, "temperatura")
+        .count()
+        .groupBy("vehiculo", "day")
+        .agg(((F.max("count") - 1) / F.sum("count")).alias("flat_share"))
+    )
     cooling = (
-        dedup_rows(drop_nulls(telemetry, INSTANT))
-        .groupBy("vehiculo", day)
+        readings.groupBy("vehiculo", day)
         .agg(
             F.count("*").alias("readings"),
             F.avg(valid_temperature()).alias("mean_temp"),
@@ -70,6 +80,7 @@ def _daily_traits(telemetry: DataFrame) -> DataFrame:
             _share(is_critical()).alias("critical_share"),
             (1 - F.count_if(is_sound) / F.count("*")).alias("fault_share"),
         )
+        .join(flatness, ["vehiculo", "day"], "left")
     )
     speed = F.col("kmh")
     driving = (

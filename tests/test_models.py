@@ -15,6 +15,7 @@ from coldhaul.queries import predictions
 from coldhaul.queries.dataset import Dataset
 from coldhaul.schemas import ORDERS, PRODUCTS, TELEMETRY
 from tests.comparison import assert_same_rows, sql_rows
+from tests.routes import driven_km
 
 MODELS = [
     "late_delivery_model",
@@ -167,7 +168,9 @@ def test_replanning_serves_every_delivery_once_and_costs_less(result, query):
 
 @case_of("delivery_route_planning", "medium")
 def test_replanning_cuts_distance_as_well_as_lateness(result):
+    assert driven_km(result) == pytest.approx(result.leg_km.sum())
     assert result.leg_km.sum() < 0.9 * result.planned_leg_km.sum()
+    assert result.replanned.mean() > 0.9
     assert result.late_minutes.sum() < result.planned_late_minutes.sum()
 
 
@@ -179,6 +182,17 @@ def test_every_vehicle_day_is_ranked_by_its_score(result, query):
     assert result.sort_values("place").score.is_monotonic_decreasing
 
 
+@case_of("telemetry_anomaly_model", "medium", "large")
+def test_stuck_probes_rank_in_the_top_tenth(result, query):
+    stuck = query(
+        "SELECT vehiculo, timestamp::DATE AS day FROM readings "
+        "WHERE vehiculo IS NOT NULL AND timestamp IS NOT NULL "
+        "GROUP BY ALL HAVING count(valid_temp) >= 12 AND count(DISTINCT valid_temp) = 1"
+    )
+    top = result[result.place <= len(result) / 10]
+    assert len(set(stuck) & set(zip(top.vehiculo, top.day))) >= 0.8 * len(stuck) > 0
+
+
 def test_planted_faults_are_ranked_first_with_their_cause(frame):
     draw = np.random.default_rng(9)
 
@@ -193,7 +207,7 @@ def test_planted_faults_are_ranked_first_with_their_cause(frame):
     ranked = anomalies.rank_vehicle_days(frame(TELEMETRY.ddl, rows)).where("place <= 3")
     assert_same_rows(
         ranked.select("vehiculo", F.day("day"), "main_cause"),
-        [("V1", 2, "temperature_level"), ("V3", 3, "temperature_swing"), ("V4", 5, "jump_share")],
+        [("V1", 2, "temperature_level"), ("V3", 3, "flat_share"), ("V4", 5, "jump_share")],
     )
 
 
