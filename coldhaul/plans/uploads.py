@@ -19,10 +19,6 @@ from coldhaul.sources.lake import record_schemas
 from coldhaul.sources.scratch import materialize
 from coldhaul.sources.versioned import Version, VersionedTable
 
-# Layouts become table schemas, so they are collected. Far more columns than this over all tables
-# and loads means that files came without headers, and the job stops instead.
-MAX_LAYOUT_ENTRIES = 100_000
-
 EVOLUTION_DDL = (
     "tabla string, carga date, column_name string, first_carga date, in_load boolean, "
     "row_count bigint, filled bigint"
@@ -69,28 +65,35 @@ def evolve_uploads(uploads: DataFrame, silver: str) -> dict[str, VersionedTable]
     left alone. Returns the Silver table of each uploaded table.
     """
     spark = uploads.sparkSession
-    layouts = _collect_layouts(uploads)
-    lines = data_lines(uploads).where("cells IS NOT NULL")
+    tables, pending = {}, defaultdict(list)
+    for name, day in sorted(uploads.select("tabla", "carga").distinct().collect()):
+        folder = quote(name, safe="").replace(".", "%2E") or "%"
+        tables.setdefault(name, silver_table(spark, silver, folder))
+        if day.isoformat() not in tables[name].labels():
+            pending[name].append(day)
+
+    loads = [(name, day) for name, days in pending.items() for day in days]
+    new = uploads.join(literal_rows(spark, loads, "tabla string, carga date"), ["tabla", "carga"])
     # The digest of a table's name is a safe folder name, whatever the uploader called it.
-    staged = materialize(
-        lines.select("header", "cells", F.md5("tabla").alias("table"), "carga"), "table", "carga"
+    layouts, lines = map_concurrently(
+        spark,
+        lambda rows: materialize(rows.withColumn("tabla", F.md5("tabla")), "tabla", "carga"),
+        [_layouts(new), data_lines(new).where("cells IS NOT NULL").drop("id_archivo", "line")],
     )
 
-    def evolve(name: str) -> VersionedTable:
-        table = silver_table(spark, silver, quote(name, safe="").replace(".", "%2E") or "%")
-        known = {}
+    def evolve(name: str) -> None:
+        table, known = tables[name], {}
         if table.exists():
             known = {f.metadata.get("header", f.name): f.name for f in table.read().schema}
-        done, loads = table.labels(), {}
-        for day, headers in layouts[name].items():
-            columns = _load_columns(headers, known)
-            if columns and day.isoformat() not in done:
-                load = staged.where((staged.table == F.md5(F.lit(name))) & (staged.carga == day))
-                loads[day] = dedup_rows(load.select(*columns))
-        silver_write(table, loads)
-        return table
+        for day in pending[name]:
+            in_load = (F.col("tabla") == F.md5(F.lit(name))) & (F.col("carga") == day)
+            # One load's names are about to become a table's schema, so they fit in memory.
+            placed = sorted(layouts.where(in_load).select("usual_place", "column_name").collect())
+            if columns := _load_columns([header for _, header in placed], known):
+                silver_write(table, {day: dedup_rows(lines.where(in_load).select(*columns))})
 
-    return dict(zip(layouts, map_concurrently(spark, evolve, layouts)))
+    map_concurrently(spark, evolve, pending)
+    return tables
 
 
 def evolution_report(spark: SparkSession, tables: Mapping[str, VersionedTable]) -> DataFrame:
@@ -130,24 +133,6 @@ def _layouts(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _collect_layouts(uploads: DataFrame) -> dict[str, dict[date, list[str]]]:
-    """Each table's loads, oldest first, with their header names in their usual order."""
-    loads = uploads.select("tabla", "carga").distinct()
-    entries = (
-        loads.join(_layouts(uploads), ["tabla", "carga"], "left")
-        .orderBy("tabla", "carga", "usual_place", "column_name")
-        .take(MAX_LAYOUT_ENTRIES + 1)
-    )
-    if len(entries) > MAX_LAYOUT_ENTRIES:
-        raise ValueError(f"the uploads name over {MAX_LAYOUT_ENTRIES} columns; check their headers")
-    layouts = defaultdict(dict)
-    for entry in entries:
-        headers = layouts[entry.tabla].setdefault(entry.carga, [])
-        if entry.column_name is not None:
-            headers.append(entry.column_name)
-    return layouts
-
-
 def _load_columns(headers: Sequence[str], known: dict[str, str]) -> list[Column]:
     """The cells of a load under all columns known so far, which its new headers are added to.
 

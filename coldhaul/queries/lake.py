@@ -1,8 +1,8 @@
-"""The sales flow from CSV extracts through Bronze, Silver and Gold to the warehouse."""
+"""The flows from CSV extracts through Bronze, Silver and Gold to the warehouse."""
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from coldhaul.operators.cleaning import union_all
 from coldhaul.operators.quality import GateError
-from coldhaul.plans import bronze, gold, refresh, silver, warehouse
+from coldhaul.plans import bronze, gold, logistics, refresh, silver, warehouse
 from coldhaul.queries.dataset import ORDER_LOADS, Dataset
 from coldhaul.reports import warehouse as warehouse_reports
 from coldhaul.schemas import (
     CUSTOMERS,
     DIM_TIME,
     GOLD_TABLES,
+    LOGISTICS_TABLES,
     ORDERS,
     PRODUCTS,
     SALES_TABLES,
@@ -74,6 +75,17 @@ def sales_refresh_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def logistics_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh deliveries and telemetry from CSV; each order's closing attempt and its vehicle."""
+    lake = replace(_empty_lake(spark), catalog=None)
+    try:
+        logistics.refresh_logistics(spark, _export_sources(spark, data_dir, LOGISTICS_TABLES), lake)
+    except GateError as error:
+        log.error("refresh stopped: %s", error)
+        return literal_rows(spark, [], logistics.FULFILMENT_DDL)
+    return logistics.fulfilment_star(spark, lake.gold)
+
+
 def bronze_land_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three CSV extracts unchanged; a manifest of the columns as read back."""
     lake, sources = _empty_lake(spark), _export_sources(spark, data_dir)
@@ -139,9 +151,11 @@ def _empty_lake(spark: SparkSession) -> Lake:
     return Lake.under(scratch_folder(spark, "lake"))
 
 
-def _export_sources(spark: SparkSession, data_dir: str) -> dict[str, str]:
+def _export_sources(
+    spark: SparkSession, data_dir: str, specs: Sequence[TableSpec] = SALES_TABLES
+) -> dict[str, str]:
     inbox = scratch_folder(spark, "extracts")
-    sources = {spec.name: f"{inbox}/{spec.name}" for spec in SALES_TABLES}
+    sources = {spec.name: f"{inbox}/{spec.name}" for spec in specs}
     Dataset(spark, data_dir).export_csv(sources)
     return sources
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coldhaul.operators.cleaning import union_all
 from coldhaul.operators.history import accepted_snapshots, snapshot_changes
-from coldhaul.plans import order_loads, silver, uploads
+from coldhaul.plans import branch_refresh, order_loads, silver, uploads
 from coldhaul.plans.product_history import update_product_history
 from coldhaul.queries.dataset import ORDER_LOADS, PRODUCT_LOADS, UPLOADS, Dataset, scratch_table
 from coldhaul.reports.uploads import file_audit, schema_changes
@@ -43,6 +43,13 @@ def silver_schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.evolution_report(spark, tables)
 
 
+def branch_uploads_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, gate and type the uploaded loads; each one's outcome and the columns then stored."""
+    bronze, cleaned = scratch_folder(spark, "bronze"), scratch_folder(spark, "silver")
+    branch_refresh.refresh_uploads(Dataset(spark, data_dir).wide(UPLOADS), bronze, cleaned)
+    return branch_refresh.refresh_report(spark, cleaned)
+
+
 def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit each good catalogue extract; the stored table as of the date of every extract."""
     table = scratch_table(spark, PRODUCTS.name)
