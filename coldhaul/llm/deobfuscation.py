@@ -75,7 +75,7 @@ _CLOSING_MARKS = np.array([ord(mark) for mark in "\n!\"'),.:;?"])
 
 
 class CharacterModel(NamedTuple):
-    """`costs[rows[context], symbol]`, where a context that was never seen uses a shorter one's row."""
+    """`costs[rows[context], symbol]`. A context that was never seen has a shorter one's row."""
 
     rows: np.ndarray
     costs: np.ndarray
@@ -198,7 +198,8 @@ def _join_spaced_letters(spans: Spans) -> Spans:
     closed = single | ((surplus == 1) & np.isin(data[ends - 1], _CLOSING_MARKS))
     # Entry i is about the gap before word i.
     joins = np.zeros(len(starts) + 2, bool)
-    joins[1:-2] = single[:-1] & closed[1:] & (starts[1:] - ends[:-1] == 1) & (data[ends[:-1]] == 0x20)
+    one_space = (starts[1:] - ends[:-1] == 1) & (data[ends[:-1]] == 0x20)
+    joins[1:-2] = single[:-1] & one_space & closed[1:]
     joins[offsets] = False
     joins &= np.roll(joins, 1) | np.roll(joins, -1)
     words_before = offsets_of(~joins[:-2])
@@ -256,7 +257,8 @@ def _viterbi(
         symbols = _READINGS[lattice.kinds[places], arc]
         symbols[(symbols == END) & (contexts == 0)] = NOTHING
         spoken = symbols != NOTHING
-        costs = costs[sources] + arcs[sources, arc] + model.costs[model.rows[contexts], symbols] * spoken
+        surprise = model.costs[model.rows[contexts], symbols] * spoken
+        costs = costs[sources] + arcs[sources, arc] + surprise
         advanced = (contexts * SYMBOLS + symbols) % SYMBOLS**CONTEXT * (symbols != END)
         contexts = np.where(spoken, advanced, contexts)
 

@@ -104,13 +104,17 @@ def template_lines(
     crowded = leaves.where(F.col("lines") >= tree.min_documents)
     wanted = materialize(lookup_join(weighed, per_document(crowded), ["leaf"], "left_semi"))
     texts = sieved(lines.select("line", "text"), wanted, "line").distinct()
-    templates = materialize(_generalise(materialize(texts.join(per_document(wanted), "line")), tree))
+    candidates = materialize(texts.join(per_document(wanted), "line"))
+    templates = materialize(_generalise(candidates, tree))
 
     likely = sieved(parsed, templates, "line")
     found = materialize(lookup_join(likely, per_document(templates), ["leaf", "line"]))
     recurring = (
         found.groupBy("template")
-        .agg(F.count_distinct("document").alias("documents"), F.min("document").alias("first_document"))
+        .agg(
+            F.count_distinct("document").alias("documents"),
+            F.min("document").alias("first_document"),
+        )
         .where(F.col("documents") >= tree.min_documents)
     )
     return lookup_join(found.drop("leaf", "line"), per_document(recurring), ["template"])
@@ -141,8 +145,8 @@ def _generalise(lines: DataFrame, tree: Tree) -> DataFrame:
         fixed = F.filter("agreed", lambda field: field["support"] >= least_support)["position"]
         variable = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), fixed)
         placed = F.concat(
-            F.transform(fixed, lambda at: F.struct(at.alias("at"), _masked(tokens[at]).alias("token"))),
-            F.transform(variable, lambda at: F.struct(at.alias("at"), F.lit(VARIABLE).alias("token"))),
+            F.transform(fixed, lambda at: _placed(at, _masked(tokens[at]))),
+            F.transform(variable, lambda at: _placed(at, F.lit(VARIABLE))),
         )
         return F.sort_array(placed)["token"]
 
@@ -161,3 +165,7 @@ def _tokens(line: Column) -> Column:
 
 def _masked(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), VARIABLE).otherwise(token)
+
+
+def _placed(position: Column, token: Column) -> Column:
+    return F.struct(position.alias("position"), token.alias("token"))

@@ -210,9 +210,7 @@ def _unsettled_cells(spokes: DataFrame, stars: DataFrame, candidates: DataFrame)
         F.ceil(F.sum(F.when(F.col("stray"), load))).alias("stray_tiles"),
         F.ceil(F.sum(F.when(~F.col("stray"), load))).alias("hub_tiles"),
     )
-    tile = (
-        "IF(stray, pmod(xxhash64(node), stray_tiles), stray_tiles + pmod(xxhash64(node), hub_tiles))"
-    )
+    tile = "IF(stray, 0, stray_tiles) + pmod(xxhash64(node), IF(stray, stray_tiles, hub_tiles))"
     partners = "array_remove(sequence(0, stray_tiles + IF(stray, hub_tiles, 0) - 1), tile)"
     return (
         lookup_join(texts, tiles, ["hub"])

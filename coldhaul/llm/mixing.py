@@ -54,7 +54,9 @@ def mix_sources(
     size = F.greatest(F.col(size_column).cast("bigint"), F.lit(0))
     draw = F.xxhash64(F.lit(seed), F.col(id_column), size)
     units = materialize(
-        docs.groupBy(source, size.alias("size"), draw.alias("draw")).agg(F.sum(size).alias("tokens"))
+        docs.select(source, size.alias("size"), draw.alias("draw"))
+        .groupBy("source", "size", "draw")
+        .agg(F.sum("size").alias("tokens"))
     )
     histogram = materialize(units.groupBy("source", "size").agg(F.sum("tokens").alias("tokens")))
     targets = source_targets(histogram, weights, budget, max_copies)

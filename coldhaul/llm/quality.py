@@ -95,7 +95,8 @@ def _repeated_words(signals: Signals) -> np.ndarray:
     owners, starts = windows(words.offsets, REPEAT_WINDOW)
     firsts = first_equal(words, starts, REPEAT_WINDOW, within=owners)
     repeated = starts[np.bincount(firsts)[firsts] > 1]
-    return sums_between(covered(repeated, repeated + REPEAT_WINDOW, len(words.codes)), words.offsets)
+    in_repeat = covered(repeated, repeated + REPEAT_WINDOW, len(words.codes))
+    return sums_between(in_repeat, words.offsets)
 
 
 def _stuttered_words(signals: Signals) -> np.ndarray:
@@ -125,7 +126,7 @@ SIGNALS: dict[str, Callable[[Signals], np.ndarray]] = {
     # Words that equal the word before them.
     "n_stutter_words": _stuttered_words,
     "n_upper_words": lambda s: s.count_words(lambda words: pc.utf8_is_upper(words)),
-    "n_letter_words": lambda s: s.count_words(lambda words: pc.match_substring_regex(words, r"\pL")),
+    "n_letter_words": lambda s: s.count_words(lambda w: pc.match_substring_regex(w, r"\pL")),
 }
 
 MIN_WORDS = 20

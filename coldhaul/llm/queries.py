@@ -42,7 +42,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count(text_of("text")).alias("size")))
     return production_mix(sized).selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies"
     )
 
 
@@ -60,13 +60,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     # The sample is drawn among the labels, so that the join moves only its texts.
     known = labels.select("doc_id", "toxic", draw.alias("draw")).join(docs, "doc_id", "left_semi")
     drawn = materialize(top_rows(known, ["toxic"], ["draw"], TOXICITY_TEXTS_PER_LABEL, "place"))
-    labelled = sieved(docs.withColumn("draw", draw), drawn, "draw").join(per_document(drawn), "doc_id")
+    likely = sieved(docs.withColumn("draw", draw), drawn, "draw")
+    labelled = materialize(likely.join(per_document(drawn), "doc_id").select("text", "toxic"))
 
-    model = fit_toxicity(
-        materialize(labelled.select("text", "toxic")), fit_characters(docs), TOXICITY_TEXTS_PER_LABEL
-    )
+    model = fit_toxicity(labelled, fit_characters(docs), TOXICITY_TEXTS_PER_LABEL)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to passages of 20 words seen before, and a digest of what is left."""
+    """What each document loses to passages of 20 words seen before, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), 20)
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)

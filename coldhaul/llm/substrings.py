@@ -21,7 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldhaul.llm.frames import per_document, per_text, text_of, unused_name, with_details, with_fields
+from coldhaul.llm.frames import (
+    per_document,
+    per_text,
+    text_of,
+    unused_name,
+    with_details,
+    with_fields,
+)
 from coldhaul.llm.words import (
     Spans,
     Words,
@@ -120,7 +127,7 @@ def repeated_ranges(
         F.col(id_column).cast("bigint").alias("id"), text_of(text_column).alias("text")
     ).where("id IS NOT NULL")
     layout = _survey(texts, window, min(minimiser_words, window))
-    parcels = texts.mapInArrow(partial(_scatter, layout), "bucket bigint, index binary, words binary")
+    parcels = texts.mapInArrow(partial(_scatter, layout), "bucket long, index binary, words binary")
     return parcels.groupBy("bucket").applyInArrow(
         lambda bucket: _count_bucket(window, bucket), "id bigint, start bigint, end bigint"
     )

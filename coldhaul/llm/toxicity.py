@@ -36,7 +36,7 @@ NEWTON_STEPS = 25
 
 
 class Lexicon(NamedTuple):
-    """`uses[i]` counts the distinct words with stem i, text by text, in clean and in toxic texts."""
+    """`uses[i]` counts each text's distinct words with stem i, in clean and in toxic texts."""
 
     stems: pa.Array
     uses: np.ndarray
@@ -66,7 +66,8 @@ def fit_toxicity(
     rows = labelled.select(
         F.col(label_column).try_cast("int").alias("label"), text_of(text_column).alias("text")
     ).where("label IN (0, 1) AND text IS NOT NULL")
-    drawn = sample_texts(rows, texts_per_label).repartition(shuffle_tasks(rows.sparkSession), "text")
+    tasks = shuffle_tasks(rows.sparkSession)
+    drawn = sample_texts(rows, texts_per_label).repartition(tasks, "text")
     sample = materialize(
         restore_texts(drawn, characters).selectExpr(
             "label", f"pmod(xxhash64(restored), {FOLDS}) AS fold", "restored AS text"
@@ -133,7 +134,8 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stems = _stems(words).dictionary_encode()
         uses = np.zeros((len(stems.dictionary), 2 * FOLDS), np.int32)
         shorter = -1
-        for numbers in stems.indices.to_numpy().reshape(len(STEM_LENGTHS), -1)[:, pairs & 0xFFFFFFFF]:
+        by_length = stems.indices.to_numpy().reshape(len(STEM_LENGTHS), -1)
+        for numbers in by_length[:, pairs & 0xFFFFFFFF]:
             # A short word is its own stem at several lengths, and counts once.
             new, shorter = numbers != shorter, numbers
             np.add.at(uses, (numbers[new], cells[new]), np.int32(1))
@@ -142,7 +144,7 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _weights(lexicon: Lexicon, stem_numbers: np.ndarray) -> np.ndarray:
-    """Each word's weight. Ever closer relatives, and at last the word itself, refine the estimate."""
+    """Each word's weight, refined by ever closer relatives and at last by the word itself."""
     uses = np.vstack([lexicon.uses, [0, 0]])[stem_numbers]
     uses[:-1] = np.maximum(uses[:-1] - uses[1:], 0)
     share = lexicon.toxic_share

@@ -142,7 +142,7 @@ def derivatives(record: bytes | None) -> list[dict]:
     else:
         http = Message("", [("Content-Type", source.get("content-type") or "")], block)
 
-    block_digest, payload_digest = source.get("warc-block-digest"), source.get("warc-payload-digest")
+    block_digest, payload_digest = map(source.get, ("warc-block-digest", "warc-payload-digest"))
     page, problem = None, None
     try:
         page = _page(http)
@@ -152,7 +152,8 @@ def derivatives(record: bytes | None) -> list[dict]:
         problem = "truncated"
     elif _contradicts(block_digest, block) or _contradicts(payload_digest, http.body):
         problem = "digest_mismatch"
-    block_digest, payload_digest = block_digest or digest(block), payload_digest or digest(http.body)
+    block_digest = block_digest or digest(block)
+    payload_digest = payload_digest or digest(http.body)
 
     response = {
         "Status-Line": http.first_line,
@@ -181,7 +182,7 @@ def _linked_records(
     """One record per type, each pointing to the source and to the other."""
     refers_to, uri, date = map(source.get, ("warc-record-id", "warc-target-uri", "warc-date"))
     identity = f"{refers_to} {uri} {date} {source_digest}"
-    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {identity}').urn}>" for kind in contents}
+    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, kind + identity).urn}>" for kind in contents}
     for kind, (content_type, text) in contents.items():
         block = text.encode("utf-8", "replace")
         block_digest = digest(block)

@@ -147,7 +147,7 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, widths: np.ndarray | i
     """A polynomial hash of each window of word hashes, at a cost that ignores its width."""
     base = 0x9E3779B97F4A7C15
     powers, inverses = (
-        np.cumprod(np.full(len(hashes), factor, np.uint64)) for factor in (base, pow(base, -1, 2**64))
+        np.cumprod(np.full(len(hashes), pow(base, sign, 2**64), np.uint64)) for sign in (1, -1)
     )
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * powers, out=sums[1:])

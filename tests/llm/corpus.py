@@ -49,3 +49,7 @@ def assert_query_matches_sql(spark, folder: str, query: str) -> None:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_no_python(*plans: str) -> None:
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD", "".join(plans))

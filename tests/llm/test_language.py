@@ -27,7 +27,8 @@ def test_the_automaton_parses_like_a_plain_substring_search(reference, text):
 
 
 def test_odd_rows(frame):
-    training = [("latin", prose(n, 50, LATIN)) for n in range(20)] + [("greek", prose(1, 300, GREEK))] * 9
+    training = [("latin", prose(n, 50, LATIN)) for n in range(20)]
+    training += [("greek", prose(1, 300, GREEK))] * 9
     training += [(None, "unlabelled"), ("mute", None), ("numbers", "1 2 3"), ("tiny", "ab")]
     model = fit_languages(corpus.with_clashing_columns(frame(LABELLED, training)))
     assert list(model) == ["greek", "latin", "tiny"]
@@ -39,7 +40,8 @@ def test_odd_rows(frame):
         "": "und",
         "12 € …": "und",
     }
-    docs = corpus.with_clashing_columns(frame(TEXTS, [(None, text) for text in expected] * 2), "score")
+    docs = frame(TEXTS, [(None, text) for text in expected] * 2)
+    docs = corpus.with_clashing_columns(docs, "score")
     identified = identify_languages(docs, model)
     rows = identified.collect()
     assert [row.lang_pred for row in rows] == [*expected.values()] * 2

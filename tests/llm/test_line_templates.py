@@ -48,7 +48,10 @@ def test_variable_fields_are_generalised_and_prose_stays(frame, like_a_cluster):
     for row in drop_template_lines(docs).collect():
         assert row.text.split("\n") == [page(row.doc_id)[at] for at in (1, 2, 4)]
         assert (row.n_lines, row.n_dropped) == (5, 2)
-        assert row.templates == ["<*> worker <*> is done", "Posted by <*> in the news section on <*>"]
+        assert row.templates == [
+            "<*> worker <*> is done",
+            "Posted by <*> in the news section on <*>",
+        ]
 
 
 def test_odd_rows_and_keeping_the_first(frame):
@@ -73,7 +76,7 @@ def test_odd_rows_and_keeping_the_first(frame):
 
 def test_the_sample_is_cleaned_as_plain_python_would_but_without_it(spark, datasets, stored_plans):
     result = queries.boilerplate_lines(spark, datasets["medium"])
-    assert not re.search("Python|Arrow|Pandas|ExistingRDD", "".join([*stored_plans, corpus.plan_of(result)]))
+    corpus.assert_no_python(*stored_plans, corpus.plan_of(result))
     docs = queries.read_table(spark, datasets["medium"], "documents")
     texts = dict(docs.select("doc_id", "text").collect())
     cleaned = dict(result.select("doc_id", "text").collect())

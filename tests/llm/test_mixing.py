@@ -2,7 +2,6 @@
 
 import math
 import random
-import re
 
 import pytest
 
@@ -26,7 +25,8 @@ def plain_targets(sizes: dict, weights: dict, budget: float) -> dict:
 
 def test_the_sample_meets_its_targets_without_python(spark, datasets, stored_plans):
     result = queries.source_mix(spark, datasets["medium"])
-    assert not re.search("Python|Arrow|Pandas|ExistingRDD", "".join([*stored_plans, corpus.plan_of(result)]))
+    corpus.assert_no_python(*stored_plans, corpus.plan_of(result))
+    result = result.join(queries.read_table(spark, datasets["medium"], "documents"), "doc_id")
     mix = result.toPandas()
     sources = mix.groupby("source").agg({"size": "sum", "taken": "sum", "target": "max"})
     weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sources.index)}
@@ -37,7 +37,8 @@ def test_the_sample_meets_its_targets_without_python(spark, datasets, stored_pla
 
 def test_rates_are_exponential_in_size_and_a_rerun_agrees(frame, like_a_cluster):
     draw = random.Random(1)
-    rows = [(n, "hot" if n % 3 else f"s{n % 2}", int(draw.lognormvariate(5, 1)) + 1) for n in range(3000)]
+    sizes = [int(draw.lognormvariate(5, 1)) + 1 for _ in range(3000)]
+    rows = [(n, "hot" if n % 3 else f"s{n % 2}", size) for n, size in enumerate(sizes)]
     weights = frame(WEIGHTS, [("hot", 2.0), ("s0", 2.0), ("s1", 0.01)])
     mixed, again = (
         mixing.mix_sources(frame(SIZED, ordered), weights, budget=0.9, max_copies=3)
@@ -64,7 +65,7 @@ def test_odd_rows(frame):
         (5, "huge", 10**12, 1),
     ]
     docs = corpus.with_clashing_columns(frame(SIZED, [row[:3] for row in expected]), "target")
-    weights = frame(WEIGHTS, [(None, 1.0), ("a", 1.0), ("empty", 1.0), ("huge", 1.0), ("gone", 9.0)])
+    weights = frame(WEIGHTS, [(source, 1.0) for source in (None, "a", "empty", "huge", "gone")])
     mixed = mixing.mix_sources(docs, weights, budget=1.2)
     assert_same_rows(mixed.select("doc_id", "source", "size", "copies"), expected)
     assert mixing.repeat_rows(mixed).count() == 7
@@ -73,8 +74,8 @@ def test_odd_rows(frame):
 
 
 def test_weights_cycle_by_code_point_with_null_last(frame):
-    docs = frame("source string", zip(["é", None, "a", "Z", "a", "\U0001f600", "Ａ"]))
+    docs = frame("source string", zip(["é", None, "a", "Z", "a", "\U0001f600", "\uff21"]))
     assert_same_rows(
         mixing.cycling_weights(docs, (3, 1, 2)),
-        zip(["Z", "a", "é", "Ａ", "\U0001f600", None], [3.0, 1.0, 2.0] * 2),
+        zip(["Z", "a", "é", "\uff21", "\U0001f600", None], [3.0, 1.0, 2.0] * 2),
     )

@@ -18,8 +18,8 @@ from tests.llm import corpus
 from tests.llm.corpus import TEXTS, prose
 
 fragments = st.sampled_from(
-    ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'", "It", "soup", " ", "\n", ".", "é", "É", "é"]
-    + ["̸", "=", "İ", "ΟΣ", "\xa0", "\x1c", "12", "ß", "語"]
+    ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'", "It", "soup", " ", "\n", ".", "é", "É", "e\u0301"]
+    + ["\u0338", "=", "İ", "ΟΣ", "\xa0", "\x1c", "12", "ß", "語"]
 )
 
 
@@ -36,7 +36,9 @@ def plain_ids(text: str | None, name: str = queries.TOKENIZER_FILE) -> list[int]
     return tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("name, by_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_words"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 @settings(deadline=None, max_examples=200)
 @given(texts=st.lists(st.none() | st.lists(fragments | st.text(max_size=3)).map("".join)))
 def test_encoding_by_words_gives_the_ids_of_the_whole_text(name, by_words, texts):
@@ -56,7 +58,7 @@ def test_the_histogram_packs_like_its_pieces_one_by_one(histogram):
         else:
             packs.append(length)
     patterns = packing.shortest_pack_first(histogram, 32)
-    assert sorted(sum(pattern) for pattern, count in patterns for _ in range(count)) == sorted(packs)
+    assert Counter(sum(lengths) for lengths, n in patterns for _ in range(n)) == Counter(packs)
     assert Counter(n for pattern, count in patterns for n in pattern * count) == histogram
 
 
@@ -72,7 +74,8 @@ def test_odd_rows_come_back_from_their_sequences(frame, like_a_cluster):
     pieces = packing.cut_pieces(docs, tokenizer_file(), end_id=1, capacity=64)
     packed = packing.pack_pieces(corpus.with_clashing_columns(pieces, "offset"), 64)
     corpus.assert_clashing_columns_kept(packed)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed, 7, 64).collect()}
+    assembled = packing.assemble_sequences(packed, pad_id=7, capacity=64)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
     assert sorted(sequences) == list(range(len(sequences)))
     for row in sequences.values():
         assert row.ids[4 * sum(row.lengths) :] == id_bytes([7] * (64 - sum(row.lengths)))
@@ -82,12 +85,13 @@ def test_odd_rows_come_back_from_their_sequences(frame, like_a_cluster):
         for p in packed.collect()
     ]
     whole = [(doc_id, [*plain_ids(text), 1]) for doc_id, text in rows]
-    cut = [(n, at, id_bytes(ids[at : at + 64])) for n, ids in whole for at in range(0, len(ids), 64)]
+    cut = [(n, at, id_bytes(ids[at:][:64])) for n, ids in whole for at in range(0, len(ids), 64)]
     assert_same_rows(found, cut)
 
 
 def test_an_empty_table_and_pieces_that_cannot_fit(frame):
-    assert packing.pack_pieces(packing.cut_pieces(frame(TEXTS, []), tokenizer_file(), 1)).collect() == []
+    nothing = packing.cut_pieces(frame(TEXTS, []), tokenizer_file(), end_id=1)
+    assert packing.pack_pieces(nothing).collect() == []
     pieces = frame("doc_id int, start int, length int", [(1, 0, None), (2, 0, 9), (3, 0, 8)])
     placed = packing.pack_pieces(pieces, 8).select("doc_id", "sequence_id")
     assert_same_rows(placed, [(1, None), (2, None), (3, 0)])
@@ -103,7 +107,8 @@ def test_the_sample_is_packed_without_gaps_and_with_little_padding(spark, datase
         filled[piece.sequence_id] += piece.length
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(ids[piece.doc_id]))
-        assert piece.ids_crc32 == zlib.crc32(id_bytes(ids[piece.doc_id][piece.start :][: piece.length]))
+        own = ids[piece.doc_id][piece.start :][: piece.length]
+        assert piece.ids_crc32 == zlib.crc32(id_bytes(own))
         covered[piece.doc_id] += piece.length
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     assert max(filled.values()) <= 2048

@@ -91,7 +91,8 @@ def test_junk_and_odd_rows(frame):
 
 
 def test_verdicts_on_the_sample_follow_its_labels(spark, datasets):
-    docs, labels = (queries.read_table(spark, datasets["medium"], n) for n in ("documents", "labels"))
+    docs = queries.read_table(spark, datasets["medium"], "documents")
+    labels = queries.read_table(spark, datasets["medium"], "labels")
     judged = queries.quality_verdicts(spark, datasets["medium"])
     rows = judged.join(docs, "doc_id").join(labels, "doc_id").collect()
     assert all([row[name] for name in COUNTS] == plain_counts(row.text) for row in rows)

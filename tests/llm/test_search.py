@@ -35,7 +35,8 @@ def test_many_shards_and_blocks_give_the_plain_result(frame, monkeypatch, like_a
 
 def test_bounds_and_a_shared_kth_score_spare_work():
     draw = np.random.default_rng(2)
-    vectors = draw.integers(-500, 500, (40, 8)).repeat(500, axis=0) + draw.integers(-9, 9, (20_000, 8))
+    centres = draw.integers(-500, 500, (40, 8))
+    vectors = centres.repeat(500, axis=0) + draw.integers(-9, 9, (20_000, 8))
     queries, ids = vectors[::200], np.arange(len(vectors))
     alone = search.Leaders(5, np.full(100, -(2**63)), np.zeros(100, int))
     unaided = search.branch_and_bound(queries, None, vectors, ids, alone)
@@ -51,7 +52,8 @@ def test_odd_rows(frame):
     unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0], [1e12, 1.0]]
     rows = [(1, [1.0, -0.26]), (1, [1.0, -0.26]), (2, [2.0]), (3, []), (None, [9.0, 9.0])]
     rows += enumerate(unusable, 10)
-    floats = corpus.with_clashing_columns(frame("vec_id int, embedding array<float>", rows), "score")
+    floats = frame("vec_id int, embedding array<float>", rows)
+    floats = corpus.with_clashing_columns(floats, "score")
     vectors = floats.withColumn("embedding", search.quantised(F.col("embedding"), 4))
     usable = [(1, [4, -2]), (2, [8]), (3, [])]
     assert_same_rows(search.top_inner_products(vectors, vectors), plain_top(usable, usable, 10))

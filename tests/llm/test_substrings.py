@@ -62,7 +62,8 @@ def test_a_line_in_every_document_fills_no_bucket(frame):
     texts = frame("id bigint, text string", rows)
     layout = substrings._survey(texts, 20, 4)._replace(buckets=100)
     load = Counter()
-    for parcel in pa.Table.from_batches(substrings._scatter(layout, texts.toArrow().to_batches())).to_pylist():
+    parcels = pa.Table.from_batches(substrings._scatter(layout, texts.toArrow().to_batches()))
+    for parcel in parcels.to_pylist():
         load[parcel["bucket"]] += len(parcel["words"])
     assert max(load.values()) < 2 * load.total() / 100
 

@@ -41,7 +41,7 @@ def characters(labelled):
         ("a $ t u p 1 d cook", "a stupid cook"),
         ("stuuuupiiid worthlesssss", "stupid worthless"),
         ("st*pid worthle$$", "stupid worthless"),
-        ("id​iot", "idiot"),
+        ("id\u200biot", "idiot"),
         ("A good,good (Café) 2026.", "a good good café"),
         ("12 !?", ""),
     ],
@@ -70,7 +70,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(characters, word):
                 spoken.append(symbol)
         cheapest[tuple(spoken)] = min(total, cheapest.get(tuple(spoken), np.inf))
 
-    places, symbols = deobfuscation._viterbi(characters, lattice, np.array([0]), np.array([len(arcs)]))
+    places, symbols = deobfuscation._viterbi(characters, lattice, *np.array([[0], [len(arcs)]]))
     decoded = tuple(symbol for symbol in symbols[np.argsort(places)] if symbol != NOTHING)
     assert cheapest[decoded] == pytest.approx(min(cheapest.values()), abs=0.01)
 
@@ -92,7 +92,8 @@ def test_odd_rows_and_disguised_insults(frame, labelled, characters):
         None: False,
     }
     model = fit_toxicity(corpus.with_clashing_columns(labelled), characters)
-    docs = corpus.with_clashing_columns(frame(TEXTS, [(None, text) for text in expected] * 2), "score")
+    docs = frame(TEXTS, [(None, text) for text in expected] * 2)
+    docs = corpus.with_clashing_columns(docs, "score")
     scored = score_toxicity(docs, model)
     rows = scored.collect()
     assert [row.score >= 0.5 for row in rows] == [*expected.values()] * 2

@@ -54,7 +54,8 @@ def test_both_derivatives_keep_the_identity_of_their_source():
         assert record.get("warc-target-uri") == "https://example.org/"
         assert record.get("warc-date") == "2026-01-01T00:00:00Z"
         assert (row["source_payload_digest"], row["problem"]) == (warc.digest(PAGE.encode()), None)
-    assert warc.parse_message(metadata["record"]).get("warc-concurrent-to") == conversion["record_id"]
+    sibling = warc.parse_message(metadata["record"]).get("warc-concurrent-to")
+    assert sibling == conversion["record_id"]
     assert block_of(conversion).decode() == TEXT
 
     envelope = json.loads(block_of(metadata))["Envelope"]
@@ -67,13 +68,16 @@ def test_both_derivatives_keep_the_identity_of_their_source():
 
 def test_chunked_gzipped_latin_1_is_converted():
     packed = gzip.compress(PAGE.encode("latin-1"))
-    chunked = b"".join(b"%x\r\n%b\r\n" % (len(part), part) for part in (packed[:9], packed[9:], b""))
+    parts = packed[:9], packed[9:], b""
+    chunked = b"".join(b"%x\r\n%b\r\n" % (len(part), part) for part in parts)
     headers = "Content-Type: text/html; charset=ISO-8859-1", "Content-Encoding: gzip"
     _, conversion = warc.derivatives(response(chunked, *headers, "Transfer-Encoding: chunked"))
     assert block_of(conversion).decode() == TEXT
 
 
-@pytest.mark.parametrize("opening", ["<", "<a ", '<a b="', "<!--", "<script>", "<a b= ", "</", "&#"])
+@pytest.mark.parametrize(
+    "opening", ["<", "<a ", '<a b="', "<!--", "<script>", "<a b= ", "</", "&#"]
+)
 def test_unclosed_markup_takes_linear_time(opening):
     started = time.process_time()
     read_page(opening * 200_000)
@@ -102,14 +106,15 @@ def test_odd_rows(frame):
         (b"", [None], "not_a_record"),
         (None, [None], "not_a_record"),
     ]
-    records = corpus.with_clashing_columns(frame("record binary", [c[:1] for c in cases]), "problem")
+    records = frame("record binary", [case[:1] for case in cases])
+    records = corpus.with_clashing_columns(records, "problem")
     expected = [(kind, problem) for _, kinds, problem in cases for kind in kinds]
     assert_same_rows(warc.derive_records(records).select("warc_type", "problem"), expected)
     assert warc.derive_records(frame("record binary", [])).collect() == []
 
 
 def test_files_give_back_the_bytes_that_were_written(spark, frame, tmp_path):
-    records = [response(bytes(range(256))), response(response(b"an archive in a page")), response(b"")]
+    records = [response(body) for body in (bytes(range(256)), response(b"a nested archive"), b"")]
     warc.write_warc(frame("record binary", zip([*records, None])), str(tmp_path / "out"))
     (tmp_path / "out" / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     (tmp_path / "out" / "damaged.warc").write_bytes(b"".join([*records, b"junk\r\n", records[0]]))
