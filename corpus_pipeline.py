@@ -63,7 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, copies too, and return its pieces with their ids and their places.
 
-    A null text is one end-of-document id. `assemble_sequences` makes padded sequences of the result.
+    A null text is one end-of-document id. `assemble_sequences` pads the result into sequences.
     """
     return pack_pieces(production_pieces(docs), SEQUENCE_TOKENS)
 
@@ -86,5 +86,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator reads, beside the whole `row`, where no result can replace one."""
+    """The columns that an operator reads, beside the whole `row`, which no result can change."""
     return docs.select(*needed, F.struct("*").alias("row"))
