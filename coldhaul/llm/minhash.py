@@ -8,8 +8,9 @@
 3. Candidates are confirmed on their full sets of shingles, and the links are joined into groups.
 4. Two members may be alike although neither is like the centre. Where a bucket still holds several
    groups, its other members therefore become centres in turn, inside tasks of bounded size that
-   return only the links that merge groups. This step alone can cost more than linear time: the
-   strays of such buckets times their members.
+   return only the links that merge groups. Texts with too many shingles of their own provably
+   match nothing and are left out, which empties the buckets that mere boilerplate filled. Only
+   here can the cost be more than linear: the remaining strays times the members of their buckets.
 """
 
 import math
@@ -41,6 +42,7 @@ from coldhaul.llm.words import (
     first_equal,
     scramble,
     split_words,
+    text_chunks,
     window_hashes,
     windows,
 )
@@ -160,7 +162,8 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         pairs = lookup_join(pairs, candidates.toDF(end, f"text_{end}"), [end])
     stars = _components(pairs.mapInArrow(partial(_confirm, similarity), "a bigint, b bigint"))
 
-    cells = _unsettled_cells(_with_components(spokes.drop("centre"), stars), stars, candidates)
+    unsettled = materialize(_unsettled(_with_components(spokes.drop("centre"), stars), stars))
+    cells = _cells(_within_reach(unsettled, candidates, similarity), candidates)
     merges = cells.groupBy("hub", "cell").applyInArrow(
         lambda cell: _merge_cell(similarity, cell), "a bigint, b bigint"
     )
@@ -184,12 +187,11 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _unsettled_cells(spokes: DataFrame, stars: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Deal the texts of buckets with several components into cells, where each stray meets all.
+def _unsettled(spokes: DataFrame, stars: DataFrame) -> DataFrame:
+    """The `node`s of buckets with several components, each with its `component` and a `hub`.
 
-    A bucket belongs to its largest component, the hub, so the many buckets of one family of copies
-    are settled together. The hub's own texts and the strays fill separate tiles. A cell is two
-    tiles, at least one of strays: texts of the hub are linked already and need not meet.
+    A bucket's hub is its largest component, so the many buckets of one family of copies are
+    settled together.
     """
     sized = lookup_join(spokes, stars.groupBy("component").count(), ["component"], "left")
     hubs = (
@@ -200,15 +202,44 @@ def _unsettled_cells(spokes: DataFrame, stars: DataFrame, candidates: DataFrame)
         )
         .where("mixed")
     )
-    involved = lookup_join(spokes, hubs, ["bucket"]).select("hub", "component", "node").distinct()
-    texts = lookup_join(materialize(involved), candidates, ["node"]).withColumn(
+    return lookup_join(spokes, hubs, ["bucket"]).select("hub", "component", "node").distinct()
+
+
+def _within_reach(unsettled: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The unsettled nodes that could still be similar to another one of their hub.
+
+    A shingle that only one of them has is in the union of any pair and never in the intersection.
+    """
+    private = (
+        candidates.join(unsettled, "node", "left_semi")
+        .mapInArrow(partial(_tally, similarity), "shingle long, uses long, node long, size long")
+        .groupBy("shingle")
+        .agg(F.sum("uses").alias("uses"), F.max("node").alias("node"), F.max("size").alias("size"))
+        .where("uses = 1")
+        .groupBy("node", "size")
+        .agg(F.count("*").alias("private"))
+    )
+    counted = materialize(lookup_join(unsettled, private, ["node"], "left").fillna(0))
+    fewest = counted.groupBy("hub").agg(F.min("private").alias("fewest"))
+    most_common, least_union = F.col("size") - F.col("private"), F.col("size") + F.col("fewest")
+    could_match = most_common >= F.floor(similarity.threshold * least_union)
+    return lookup_join(counted, fewest, ["hub"]).where(could_match).select(*unsettled.columns)
+
+
+def _cells(unsettled: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Deal each hub's texts into cells, such that every stray meets all the others.
+
+    The hub's own texts and the strays fill separate tiles. A cell is two tiles, at least one of
+    strays: texts of the hub are linked already and need not meet.
+    """
+    texts = lookup_join(unsettled, candidates, ["node"]).withColumn(
         "stray", F.col("component") != F.col("hub")
     )
 
     load = F.greatest(F.octet_length("text") / CHUNK_BYTES, F.lit(1 / TEXTS_PER_TILE))
     tiles = texts.groupBy("hub").agg(
         F.ceil(F.sum(F.when(F.col("stray"), load))).alias("stray_tiles"),
-        F.ceil(F.sum(F.when(~F.col("stray"), load))).alias("hub_tiles"),
+        F.coalesce(F.ceil(F.sum(F.when(~F.col("stray"), load))), F.lit(1)).alias("hub_tiles"),
     )
     tile = "IF(stray, 0, stray_tiles) + pmod(xxhash64(node), IF(stray, stray_tiles, hub_tiles))"
     partners = "array_remove(sequence(0, stray_tiles + IF(stray, hub_tiles, 0) - 1), tile)"
@@ -245,17 +276,22 @@ def densified_sketches(
     return sketches
 
 
-def _sketch(similarity: Similarity, probes: np.ndarray, texts: pa.Array) -> list:
-    """Each text's number of shingles, a digest of its words, and its bucket in each band."""
-    width, words = similarity.shingle_words, _lower_case_words(texts)
-    hashes, counts = words.hashes(), np.diff(words.offsets)
+def _shingle_hashes(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text, as pairs of the text and the shingle's hash."""
+    counts = np.diff(words.offsets)
     owners, starts = windows(words.offsets, width)
     distinct = first_equal(words, starts, width, within=owners) == np.arange(len(starts))
     short = np.flatnonzero((counts > 0) & (counts < width))
     owners = np.concatenate([owners[distinct], short])
     starts = np.concatenate([starts[distinct], words.offsets[short]])
-    shingles = window_hashes(hashes, starts, np.minimum(counts, width)[owners])
+    return owners, window_hashes(hashes, starts, np.minimum(counts, width)[owners])
+
 
+def _sketch(similarity: Similarity, probes: np.ndarray, texts: pa.Array) -> list:
+    """Each text's number of shingles, a digest of its words, and its bucket in each band."""
+    words = _lower_case_words(texts)
+    hashes = words.hashes()
+    owners, shingles = _shingle_hashes(words, hashes, similarity.shingle_words)
     sketches = densified_sketches(owners, shingles, len(texts), probes)
     buckets = np.arange(similarity.bands, dtype=np.uint64)
     for row in np.split(sketches, similarity.band_rows, axis=1):
@@ -268,6 +304,18 @@ def _sketch(similarity: Similarity, probes: np.ndarray, texts: pa.Array) -> list
     ]
 
 
+def _tally(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a chunk with the number of texts that use it, and one such node and size."""
+    for chunk in text_chunks(batches):
+        words = _lower_case_words(chunk["text"])
+        owners, shingles = _shingle_hashes(words, words.hashes(), similarity.shingle_words)
+        kinds, firsts, uses = np.unique(shingles, return_index=True, return_counts=True)
+        nodes, sizes = chunk["node"].take(owners[firsts]), np.bincount(owners)[owners[firsts]]
+        yield pa.record_batch(
+            {"shingle": kinds.view(np.int64), "uses": uses, "node": nodes, "size": sizes}
+        )
+
+
 def _lower_case_words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 

@@ -55,6 +55,15 @@ def test_members_that_resemble_only_each_other_are_linked(frame, monkeypatch):
     assert_same_rows(found, [(n, n - n % 2) for n in range(20)])
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared_in_cells(frame, monkeypatch):
+    def refuse(similarity, cell):
+        raise AssertionError("a cell was compared")
+
+    monkeypatch.setattr(minhash, "_merge_cell", refuse)
+    rows = [(n, f"{prose(0, 100)} {prose(n, 18)}") for n in range(1, 500)]
+    assert near_duplicate_groups(frame(TEXTS, rows)).where("kept").count() == len(rows)
+
+
 @pytest.mark.parametrize("size", [3, 30, 3000])
 def test_densified_bins_agree_as_often_as_the_sets_do(size):
     pairs, shift = 200, size // 3
