@@ -1,13 +1,13 @@
 """Data-quality rules over raw text, and the ways to apply them: report, gate or quarantine."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldhaul.functions.values import or_zero, parse_as, parse_number
+from coldhaul.functions.values import column_named, or_zero, parse_as, parse_number
 from coldhaul.operators.cleaning import (
     dedup_rows,
     distinct_values,
@@ -17,7 +17,7 @@ from coldhaul.operators.cleaning import (
 from coldhaul.operators.joins import lookup_join
 from coldhaul.schemas import Field, TableSpec
 
-EMPTY, MISSING_COLUMN = "empty", "missing_column"
+EMPTY, MISSING_COLUMN, TYPE_CONFLICT = "empty", "missing_column", "type_conflict"
 
 
 class Rule(NamedTuple):
@@ -55,6 +55,14 @@ def dq_max_length(spec: TableSpec) -> Rule:
     return _any_of([Rule("too_long", _too_long(field)) for field in spec.fields])
 
 
+def dq_stored_types(kinds: Mapping[str, str]) -> Rule:
+    """A filled cell that can't be read as the type in which its column is stored is a violation."""
+    broken = F.lit(False)
+    for name, kind in kinds.items():
+        broken |= (column_named(name) != "") & parse_as(column_named(name), kind).isNull()
+    return Rule(TYPE_CONFLICT, broken)
+
+
 def gate_rules(spec: TableSpec) -> list[Rule]:
     """The rules that a table's declaration implies, in the order in which they are judged."""
     rules = [dq_null_key(spec.key)] if spec.key else []

@@ -16,7 +16,13 @@ from pyspark.sql.types import StructType
 from coldhaul.functions.values import column_named, parse_as
 from coldhaul.operators.cleaning import clean_rows, union_all
 from coldhaul.operators.profiling import DISCOVERED_KINDS, column_summary, discovered_columns
-from coldhaul.operators.quality import EMPTY, MISSING_COLUMN, gate_rules, missing_columns
+from coldhaul.operators.quality import (
+    EMPTY,
+    MISSING_COLUMN,
+    TYPE_CONFLICT,
+    gate_rules,
+    missing_columns,
+)
 from coldhaul.operators.uploads import cell_named, data_lines, header_columns
 from coldhaul.plans.silver import silver_as_of, silver_table, silver_write
 from coldhaul.schemas import SALES_TABLES, TEXT, TableSpec
@@ -27,7 +33,7 @@ from coldhaul.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-PASSED, BAD_AMOUNT, TYPE_CONFLICT = "passed", "bad_amount", "type_conflict"
+PASSED, BAD_AMOUNT = "passed", "bad_amount"
 REPORT_DDL = (
     "tabla string, carga date, column_name string, outcome string, data_type string, "
     "row_count bigint, filled bigint, distinct_values bigint"

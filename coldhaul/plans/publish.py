@@ -36,9 +36,13 @@ def stream_publish(
     if not re.fullmatch(r"[\w-]+", publication):
         raise ValueError(f"publication {publication!r} may hold only letters, digits, '_' and '-'")
     spark, staging = telemetry.sparkSession, f"{target}/_staged/{publication}"
+    shown = f"{target}/publication={publication}"
     if complete := folders.entry_names(spark, f"{staging}/complete"):
         attempt = complete[0]
         log.info("%s: already written", publication)
+    elif folders.has_data(spark, shown):
+        log.info("%s: already published, and its staging folder cleared", publication)
+        return
     else:
         attempt = uuid.uuid4().hex
         if skipped := _write_messages(telemetry, f"{staging}/{attempt}", base64, by_time):
@@ -47,8 +51,7 @@ def stream_publish(
 
     for name in folders.entry_names(spark, f"{staging}/{attempt}"):
         if name.endswith(".parquet"):
-            shown = f"{target}/publication={publication}/{name}"
-            folders.move(spark, f"{staging}/{attempt}/{name}", shown)
+            folders.move(spark, f"{staging}/{attempt}/{name}", f"{shown}/{name}")
 
 
 def publish_csv(

@@ -9,8 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from coldhaul.functions.values import column_named, parse_as
 from coldhaul.operators.cleaning import clean_rows, schema_evolve, union_all, with_declared_columns
-from coldhaul.operators.profiling import discovered_columns
+from coldhaul.operators.profiling import DISCOVERED_KINDS, discovered_columns, schema_discover
 from coldhaul.operators.quality import (
     EMPTY,
     MISSING_COLUMN,
@@ -18,6 +19,7 @@ from coldhaul.operators.quality import (
     Rule,
     dq_gate,
     dq_quarantine,
+    dq_stored_types,
     gate_rules,
     judge_loads,
     missing_columns,
@@ -84,6 +86,8 @@ def promote_to_silver(
 
     Bronze is parsed once: the gate's counts, and the types for the `catalog` if there is one, are
     gathered while Silver is written, and the version is committed only if the gate passes.
+    Only a column that is neither declared nor stored yet costs another pass, to infer its type.
+    Later values must fit that type.
 
     The first table to fail its gate raises `GateError`. Tables listed before it are written;
     it and those after it are not. Versions are dated `load_date`, by default today in UTC.
@@ -155,9 +159,11 @@ def _prepare(
 
     well_formed = Rule(MALFORMED, F.isnotnull(MALFORMED))
     rules = [well_formed, *(quarantine_rules(spec) if quarantine else gate_rules(spec))]
+    names = raw.drop(MALFORMED).columns
+    added = _added_kinds(raw, [name for name in names if name.lower() not in spec.columns], table)
+    rules.append(dq_stored_types(added))
     is_sound = F.coalesce(*(F.when(rule.broken, False) for rule in rules), F.lit(True))
     metrics = [F.count("*").alias("rows"), F.count_if(is_sound).alias("sound")]
-    names = raw.drop(MALFORMED).columns
     if discover:
         metrics.append(F.to_json(discovered_columns(names)).alias("columns"))
 
@@ -166,7 +172,8 @@ def _prepare(
     if quarantine:
         (raw, bad), passing = dq_quarantine(raw, rules), passing.where(is_sound)
         silver_write(silver_table(spark, quarantine, spec.name), {day: bad})
-    staged = table.stage(REPLACE, _evolved(table, {day: clean_rows(passing.drop(MALFORMED), spec)}))
+    typed = passing.withColumns({name: parse_as(column_named(name), added[name]) for name in added})
+    staged = table.stage(REPLACE, _evolved(table, {day: clean_rows(typed.drop(MALFORMED), spec)}))
 
     seen = observed(observation)
     columns = [(spec.name, *column.values()) for column in json.loads(seen.get("columns", "[]"))]
@@ -179,6 +186,16 @@ def _prepare(
     return _Candidate(table, staged, None, columns)
 
 
+def _added_kinds(raw: DataFrame, names: Sequence[str], table: VersionedTable) -> dict[str, str]:
+    """Each named column's stored type, or else the narrowest one that fits all its values."""
+    stored = table.read().dtypes if names and table.exists() else []
+    kinds = {name.lower(): kind for name, kind in stored}
+    if new := [column_named(name) for name in names if name.lower() not in kinds]:
+        for column in schema_discover(raw.where(F.isnull(MALFORMED)).select(*new)).collect():
+            kinds[column.column_name.lower()] = DISCOVERED_KINDS[column.data_type]
+    return {name: kinds[name.lower()] for name in names}
+
+
 def _evolved(table: VersionedTable, loads: Mapping[date, DataFrame]) -> dict[str, DataFrame]:
     schema = table.read().schema if table.exists() else None
     contents = {}

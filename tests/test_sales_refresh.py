@@ -168,11 +168,24 @@ def test_silver_keeps_old_columns_and_can_be_read_as_of_a_day(spark, lake):
         silver.promote_to_silver(spark, lake.bronze, lake.silver, [CUSTOMERS], date(2026, 1, day))
     table = silver.silver_table(spark, lake.silver, "clientes")
     assert_same_rows(table.read().select("id_cliente", "fax", "email"), [("C2", None, "x")])
-    assert silver.silver_as_of(table, date(2026, 1, 9)).first().fax == "11"
+    assert silver.silver_as_of(table, date(2026, 1, 9)).first().fax == 11
     with pytest.raises(LookupError):
         silver.silver_as_of(table, date(2025, 12, 31))
 
 
+def test_a_new_column_gets_a_type_that_later_loads_must_fit(spark, lake):
+    def load(*lines: str) -> None:
+        write_lines(Path(lake.bronze, "sales", "clientes", "clientes.csv"), *lines)
+        silver.promote_to_silver(spark, lake.bronze, lake.silver, [CUSTOMERS])
+
+    load("id_cliente,cupo.usd,alta,nota", "C1,1.5,2026-01-04 23:30:00,x")
+    load("id_cliente,Cupo.USD,alta,nota", "C1,2,2026-01-04 23:30:00,007")
+    with pytest.raises(GateError, match="clientes fails rule type_conflict with 1 rows"):
+        load("id_cliente,cupo.usd", "C1,mucho")
+    stored = silver.silver_scan(spark, lake.silver, "clientes")
+    assert stored.select("`cupo.usd`", "alta", "nota").collect() == [(2.0, SUNDAY_NIGHT, "007")]
+
+
 def test_the_warehouse_reloads_and_survives_an_overlong_value(spark, frame, lake):
     def build_gold(order_id: str) -> None:
         rows = {
