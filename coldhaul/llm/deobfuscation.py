@@ -65,10 +65,10 @@ LOOKALIKE_COST = 1.5
 UNREAD_DIGIT_COST, UNREAD_SIGN_COST = 6.0, 3.0
 # For a separator inside a word, for a doubled letter, and for each surplus letter in a longer run.
 SEPARATOR_COST, DOUBLING_COST, STRETCH_COST = 1.5, 6.0, 0.5
-# Readings that fall this far behind the best one of their word are given up.
-BEAM = 18.0
-# Words are decoded side by side. A longer one is decoded in parts of this many characters.
-LANE = 64
+# Of a word's readings, only so many are followed, and none that is this far behind the best.
+BEAM_WIDTH, BEAM = 48, 18.0
+# Words are decoded side by side, about so many characters at once. A very long word is cut up.
+BATCH_CHARACTERS, LANE = 100_000, 64
 
 _SEPARATOR, _FOREIGN_LETTER, _CLOSING = 128, 129, 130
 _CLOSING_MARKS = np.array([ord(mark) for mark in "\n!\"'),.:;?"])
@@ -212,12 +212,10 @@ def _lattice(vocabulary: pa.Array) -> _Lattice:
     is_letter = _READINGS[:, 0][kinds] != END
 
     # Marks at a word's end are punctuation, and a word without any letter is a number or a sign.
-    closing, is_mark = points == ord("\n"), np.isin(kinds, _CLOSING_MARKS)
-    frontier = bounds[1:] - 1
-    while len(frontier):
-        frontier = frontier[is_mark[frontier - 1] & ~closing[frontier - 1]] - 1
-        closing[frontier] = True
-    kinds[closing | np.repeat(sums_between(is_letter, bounds) == 0, np.diff(bounds))] = _CLOSING
+    places, is_mark = np.arange(len(points)), np.isin(kinds, _CLOSING_MARKS)
+    unmarked = np.maximum.reduceat(np.where(is_mark, -1, places), bounds[:-1])
+    last_open = np.where(sums_between(is_letter, bounds) > 0, unmarked, -1)
+    kinds[places > np.repeat(last_open, np.diff(bounds))] = _CLOSING
 
     is_separator = (_READINGS[:, 0] == END) & (np.arange(_CLOSING + 1) != _CLOSING)
     skip_costs = np.where(is_separator, SEPARATOR_COST + _READING_COSTS[:, 0], np.inf)[kinds]
@@ -235,9 +233,15 @@ def _decode(model: CharacterModel, lattice: _Lattice) -> np.ndarray:
     has_choice = sums_between(np.isfinite(lattice.skip_costs), bounds) > 0
     words, parts = count_off(-(-np.diff(bounds) // LANE) * has_choice)
     starts = bounds[words] + parts * LANE
-    places, symbols = _viterbi(model, lattice, starts, np.minimum(starts + LANE, bounds[words + 1]))
-    spelled = np.select([symbols == NOTHING, symbols == END], [0, ord(" ")], symbols + ord("a") - 1)
-    readings[places] = np.where(symbols == OTHER_LETTER, lattice.points[places], spelled)
+    ends = np.minimum(starts + LANE, bounds[words + 1])
+    batches = (ends - starts).sum() // BATCH_CHARACTERS + 1
+    for lanes in zip(np.array_split(starts, batches), np.array_split(ends, batches)):
+        places, symbols = _viterbi(model, lattice, *lanes)
+        readings[places] = np.select(
+            [symbols == NOTHING, symbols == END, symbols == OTHER_LETTER],
+            [0, ord(" "), lattice.points[places]],
+            symbols + ord("a") - 1,
+        )
     return readings
 
 
@@ -287,4 +291,7 @@ def _cheapest_per_state(lanes: np.ndarray, contexts: np.ndarray, costs: np.ndarr
     states = lanes[near] * SYMBOLS**CONTEXT + contexts[near]
     behind = ((costs - least)[near] / BEAM * 0xFFFF).astype(np.int64)
     order = np.argsort(states << 16 | behind, kind="stable")
-    return near[order[np.diff(states[order], prepend=-1) != 0]]
+    order = order[np.diff(states[order], prepend=-1) != 0]
+    order = order[np.argsort(lanes[near[order]] << 16 | behind[order], kind="stable")]
+    _, ranks = count_off(np.bincount(lanes[near[order]]))
+    return near[order[ranks < BEAM_WIDTH]]

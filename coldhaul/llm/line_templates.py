@@ -9,7 +9,8 @@ have in the same position, and its other fields become variable too:
     Posted by <*> in the news section on <*>
 
 Counting agreement per position, where Drain compares each line with the groups so far, needs no
-order among the lines and never brings a leaf together in one task.
+order among the lines and never brings a leaf together in one task. Lines, leaves and fields are
+counted by their 64-bit hashes.
 """
 
 from typing import NamedTuple

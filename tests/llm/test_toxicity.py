@@ -1,6 +1,7 @@
 """Obfuscated insults are restored and found. The abusive texts are made up for these tests."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,15 @@ def test_a_text_is_restored_alike_in_any_company(characters, texts):
     assert restore(characters, pa.array(texts, pa.string())).to_pylist() == alone
 
 
+def test_an_endless_ambiguous_word_is_decoded_in_bounded_memory(characters, monkeypatch):
+    monkeypatch.setattr(deobfuscation, "BATCH_CHARACTERS", 5000)
+    tracemalloc.start()
+    restore(characters, pa.array(["a" + "*" * 50_000 + "!" * 50_000]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 << 20
+
+
 def test_odd_rows_and_disguised_insults(frame, labelled, characters):
     expected = {
         "you w0rthl3ss i d i o t": True,
