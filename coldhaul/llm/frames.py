@@ -14,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coldhaul.llm.words import WORD, chunks
+from coldhaul.operators.joins import lookup_join
 from coldhaul.operators.ranking import top_rows
+from coldhaul.sources.scratch import materialize
 
 Outputs = Callable[[Column], Mapping[str, Column]]
 
@@ -109,14 +111,25 @@ def sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return rows.join(F.broadcast(sieve), is_set, "left_semi")
 
 
+def lowest_draws(rows: DataFrame, per_label: int) -> DataFrame:
+    """The `per_label` rows of each `label` with the lowest `draw`, a 64-bit hash of each its own.
+
+    Hashes are spread evenly, so a label's size tells how low its winners lie. Only about twice as
+    many rows as are wanted then meet in a task, however large the label.
+    """
+    rows = materialize(rows)
+    sized = lookup_join(rows, rows.groupBy("label").agg(F.count("*").alias("_rows")), ["label"])
+    near = sized.where((F.col("draw") / 2.0**64 + 0.5) * F.col("_rows") <= 2 * per_label + 100)
+    return materialize(top_rows(near, ["label"], ["draw"], per_label, "_n").select(*rows.columns))
+
+
 def sample_texts(labelled: DataFrame, per_label: int) -> DataFrame:
     """Up to `per_label` distinct rows (`label`, `text`) of each label, chosen by their text's hash.
 
     The choice is made on hashes alone, and is the same however the rows are ordered or numbered.
     """
     hashed = labelled.withColumn("draw", F.xxhash64("text"))
-    draws = hashed.select("label", "draw").distinct()
-    chosen = top_rows(draws, ["label"], ["draw"], per_label, "place")
+    chosen = lowest_draws(hashed.select("label", "draw").distinct(), per_label)
     found = sieved(hashed, chosen, "draw").distinct().join(chosen, ["label", "draw"], "left_semi")
     return found.select("label", "text")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coldhaul.llm import quality
 from coldhaul.llm.deobfuscation import fit_characters
-from coldhaul.llm.frames import per_document, sieved, text_of, word_count
+from coldhaul.llm.frames import lowest_draws, per_document, sieved, text_of, word_count
 from coldhaul.llm.language import fit_languages, identify_languages
 from coldhaul.llm.line_templates import drop_template_lines
 from coldhaul.llm.minhash import Similarity, near_duplicate_groups
@@ -16,7 +16,6 @@ from coldhaul.llm.packing import cut_pieces, pack_pieces
 from coldhaul.llm.search import quantised, top_inner_products
 from coldhaul.llm.substrings import remove_repeats
 from coldhaul.llm.toxicity import fit_toxicity, score_toxicity
-from coldhaul.operators.ranking import top_rows
 from coldhaul.sources.scratch import materialize
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -58,12 +57,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out, draw = _in_fold(0, of=5), F.xxhash64(F.col("doc_id").cast("bigint"))
     labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))
     # The sample is drawn among the labels, so that the join moves only its texts.
-    known = labels.select("doc_id", "toxic", draw.alias("draw")).join(docs, "doc_id", "left_semi")
-    drawn = materialize(top_rows(known, ["toxic"], ["draw"], TOXICITY_TEXTS_PER_LABEL, "place"))
+    known = labels.select("doc_id", F.col("toxic").alias("label"), draw.alias("draw"))
+    drawn = lowest_draws(known.join(docs, "doc_id", "left_semi"), TOXICITY_TEXTS_PER_LABEL)
     likely = sieved(docs.withColumn("draw", draw), drawn, "draw")
-    labelled = materialize(likely.join(per_document(drawn), "doc_id").select("text", "toxic"))
+    labelled = likely.join(per_document(drawn), "doc_id").selectExpr("text", "label AS toxic")
 
-    model = fit_toxicity(labelled, fit_characters(docs), TOXICITY_TEXTS_PER_LABEL)
+    model = fit_toxicity(materialize(labelled), fit_characters(docs), TOXICITY_TEXTS_PER_LABEL)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
