@@ -24,7 +24,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Compute `df` once into a Parquet table and return that table.
 
     This cuts the lineage and gives the planner true sizes. Filters on the `partition_by` columns
@@ -32,7 +32,7 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "table")
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path, compression=compression)
     stored = spark.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns) if partition_by else stored
 

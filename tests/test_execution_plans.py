@@ -47,9 +47,9 @@ def test_exposure_stores_the_handovers_instead_of_scanning_deliveries_again(data
 def test_publishing_writes_the_readings_only_as_messages(data, tmp_path, monkeypatch):
     written, write = [], DataFrameWriter.parquet
 
-    def record(writer, path):
+    def record(writer, path, **options):
         written.extend(writer._df.columns)
-        write(writer, path)
+        write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     publish.stream_publish(data.telemetry(), str(tmp_path), "archive")
