@@ -97,11 +97,13 @@ def identify_languages(
 ) -> DataFrame:
     """Add `lang_pred`, its `score` from 0 to 1, and the text's `bits_per_byte` in that language.
 
-    Every whole text is parsed, without a shuffle. The score is the winner's share when each
-    language is weighed by e to the power of minus its phrases, normalised for the size of its
-    reference. On a tie the first language by code point wins. A null text or one without a letter
-    is "und", with a score of 0 and null bits. Rows are judged alone, so repeated rows agree and an
-    empty table stays empty. Other columns pass through unless a result has their name.
+    Every whole text is parsed, without a shuffle. The language with the fewest phrases, normalised
+    for the size of its reference, wins; on a tie, the first by code point. The score is the share
+    of the text that it parses best, and is lower still if it won by only a few phrases.
+
+    A null text or one without a letter is "und", with a score of 0 and null bits. Rows are judged
+    alone, so repeated rows agree and an empty table stays empty. Other columns pass through unless
+    a result has their name.
     """
     identify = per_text(
         partial(_identify, model), "lang_pred string, score double, bits_per_byte double"
@@ -209,15 +211,20 @@ def _identify(model: LanguageModel, texts: pa.Array) -> list:
     if not model:
         return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts)]
     blocks, offsets, sizes = letter_blocks(texts)
-    phrases = np.stack([sums_between(count_phrases(a, blocks), offsets) for a in model.values()])
     prices = np.log2([[automaton.reference_bytes] for automaton in model.values()]) + LENGTH_BITS
-    bits = phrases * prices
-    least = bits.min(axis=0)
-    scores = 1 / np.exp((least - bits) / prices.mean()).sum(axis=0)
+    phrases = np.stack([count_phrases(automaton, blocks) for automaton in model.values()])
+    bits = np.stack([sums_between(row, offsets) for row in phrases]) * prices
+    best, least = bits.argmin(axis=0), bits.min(axis=0)
+
+    block_bits = phrases * prices
+    in_best = block_bits[np.repeat(best, np.diff(offsets)), np.arange(offsets[-1])]
+    agreeing = (in_best == block_bits.min(axis=0)) * np.count_nonzero(blocks, axis=0)
+    rivals = np.exp((least - bits) / prices.mean()).sum(axis=0)
+    scores = sums_between(agreeing, offsets) / np.maximum(sizes, 1) / rivals
 
     has_letter = pc.match_substring_regex(texts.fill_null(""), r"\pL")
     known = has_letter.to_numpy(zero_copy_only=False)
-    winners = np.array(list(model), object)[bits.argmin(axis=0)]
+    winners = np.array(list(model), object)[best]
     return [
         np.where(known, winners, UNDETERMINED),
         np.where(known, scores, 0.0),
