@@ -9,12 +9,13 @@ the pieces of its length.
 import heapq
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from coldhaul.llm.frames import per_document, text_of, unused_name, with_details
 from coldhaul.llm.tokens import ID_BYTES, Encoder, id_bytes
@@ -41,10 +42,14 @@ def cut_pieces(
     if it repeats or its id is null. An empty table gives no pieces, and other columns are not read.
     """
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-    definition = Path(tokenizer_file).read_text("utf-8")
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    # Executors need not have the file, and each worker builds the vocabulary only once.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     id_type = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(
-        partial(_cut, definition, end_id, capacity),
+        partial(_cut, shared, end_id, capacity),
         f"id {id_type}, start bigint, length bigint, doc_tokens bigint, ids binary",
     ).withColumnRenamed("id", id_column)
 
@@ -137,9 +142,9 @@ def _slots(patterns: Sequence[tuple[Pattern, int]]) -> Iterator[tuple[int, ...]]
 
 
 def _cut(
-    definition: str, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end, step = Encoder(definition), id_bytes([end_id]), capacity * ID_BYTES
+    encoder, end, step = Encoder(tokenizer.value), id_bytes([end_id]), capacity * ID_BYTES
     for chunk in text_chunks(batches):
         documents = [ids + end for ids in encoder.encode(chunk["text"])]
         totals = np.array([len(ids) // ID_BYTES for ids in documents])
@@ -150,6 +155,6 @@ def _cut(
                 "start": places * capacity,
                 "length": np.minimum(totals[owners] - places * capacity, capacity),
                 "doc_tokens": totals[owners],
-                "ids": [ids[at : at + step] for ids in documents for at in range(0, len(ids), step)],
+                "ids": [documents[n][at : at + step] for n, at in zip(owners, places * step)],
             }
         )

@@ -1,4 +1,4 @@
-"""Token ids for batches of texts, from a file of the `tokenizers` library.
+"""Token ids for batches of texts, from a tokenizer of the `tokenizers` library.
 
 Ids are handed on as bytes: unsigned little-endian 32-bit numbers, as training jobs read them.
 """
@@ -16,64 +16,66 @@ from coldhaul.llm.words import split_words
 ID_BYTES = 4
 
 # A task forgets the words that it has encoded once it knows this many.
-MAX_KNOWN_WORDS = 700_000
-WORDS_PER_CALL = 2048
+MAX_KNOWN_WORDS = 300_000
 
-# Lower-case letters of Latin-1, and the ASCII punctuation after them.
-_LETTERS_THEN_PUNCTUATION = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]+)")
-_PROBE = "  It's 12,5 °C\tin Bogotá.\n\nÉté: SOUP!!  soup, 'soup' a_b\r\n日本語 Über-all; end) "
+# The lower-case letters of Latin-1, which no normalisation changes.
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(rf"([{_LETTERS}]+)([!-/:-@\[-`{{-~]*)")
+_PROBE = f"  It's 12,5 °C\tin Bogotá.\n\nÉté: SOUP!!  soup, 'soup' a_b\r\n日本語 {_LETTERS}; end) "
 
 
 class Encoder:
     """Gives the same ids as the tokenizer, but asks it about each distinct word only once.
 
-    That works for tokenizers which drop white space and case and split punctuation from letters.
-    Others, and texts that spell out a special token, are encoded whole.
+    A word of plain letters goes straight to the tokenizer's model. That works for tokenizers which
+    drop white space and case and split punctuation from letters, as a probe text shows. Others, and
+    texts that spell out a special token, are encoded whole.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         self._known: dict[str, bytes] = {}
-        self.by_words = self._by_words(pa.array([_PROBE])).to_pylist() == self._whole([_PROBE])
+        splitter = tokenizer.pre_tokenizer
+        self._spellings = {
+            ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LETTERS if splitter
+        }
+        self.by_words = self._by_words(pa.array([_PROBE])).to_pylist() == [self._whole(_PROBE)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. A null text has none."""
         texts = texts.fill_null("")
         if not self.by_words:
-            return self._whole(texts.to_pylist())
+            return [self._whole(text) for text in texts.to_pylist()]
         encoded = self._by_words(texts).to_pylist()
         for special in self._tokenizer.get_added_tokens_decoder().values():
-            spelled = pc.match_substring_regex(texts, re.escape(special.content))
-            for row in np.flatnonzero(spelled):
-                (encoded[row],) = self._whole([texts[row].as_py()])
+            for row in np.flatnonzero(pc.match_substring(texts, special.content, ignore_case=True)):
+                encoded[row] = self._whole(texts[row].as_py())
         return encoded
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
         if len(self._known) > MAX_KNOWN_WORDS:
             self._known.clear()
-        known, words = self._known, split_words(pc.ascii_lower(texts))
+        words, recall = split_words(pc.ascii_lower(texts)), self._known.get
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = {word: _parts(word) for word in vocabulary if word not in known}
-        unknown = list({part for parts in new.values() for part in parts if part not in known})
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            asked = unknown[start : start + WORDS_PER_CALL]
-            known.update(zip(asked, self._whole(asked)))
-        for word, parts in new.items():
-            if len(parts) > 1:
-                known[word] = known[parts[0]] + known[parts[1]]
-        return words.joined(pa.array(map(known.get, vocabulary), pa.large_binary()), b"")
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [id_bytes(encoding.ids) for encoding in encodings]
+        ids = [recall(word) or self._learn(word) for word in vocabulary]
+        return words.joined(pa.array(ids, pa.large_binary()), b"")
+
+    def _learn(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = self._whole(word)
+        elif plain[2]:
+            ids = b"".join([self._known.get(part) or self._learn(part) for part in plain.groups()])
+        else:
+            spelled = word if word.isascii() else word.translate(self._spellings)
+            ids = id_bytes([token.id for token in self._model.tokenize(spelled)])
+        self._known[word] = ids
+        return ids
+
+    def _whole(self, text: str) -> bytes:
+        # The batch calls would start a thread per core of the machine in every task.
+        return id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _parts(word: str) -> tuple[str, ...]:
-    match = None if word[-1].isalpha() else _LETTERS_THEN_PUNCTUATION.fullmatch(word)
-    return match.groups() if match else (word,)
