@@ -65,7 +65,9 @@ def pack_pieces(
     has their name.
     """
     row = unused_name()
-    stored = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
+    # Half the bytes of 32-bit token ids are zero, which only an entropy coder makes use of.
+    numbered = pieces.withColumn(row, F.monotonically_increasing_id())
+    stored = materialize(numbered, compression="zstd")
     lengths = stored.where(F.col("length").between(1, capacity)).select(
         F.col(row).alias("key"), "length", F.xxhash64(*identity).alias("draw")
     )
