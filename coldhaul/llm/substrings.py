@@ -55,7 +55,7 @@ PARCEL_BYTES = 24 << 20
 
 # One phrase in so many is looked at to size the buckets and to find frequent phrases. This decides
 # only where a window is counted; every window is counted.
-SURVEY_STEP = 256
+SCOUT_STEP = 256
 MIN_SIGHTINGS = 8
 # The table that marks frequent phrases has a fixed size, with a slot for each value of these bits.
 FREQUENT_BITS = 22
@@ -126,14 +126,18 @@ def repeated_ranges(
     texts = docs.select(
         F.col(id_column).cast("bigint").alias("id"), text_of(text_column).alias("text")
     ).where("id IS NOT NULL")
-    layout = _survey(texts, window, min(minimiser_words, window))
+    layout = _scout(texts, window, min(minimiser_words, window))
     parcels = texts.mapInArrow(partial(_scatter, layout), "bucket long, index binary, words binary")
-    return parcels.groupBy("bucket").applyInArrow(
+    # Buckets are alike in size, so dealing them out in turn is more even than hashing them.
+    tasks = shuffle_tasks(docs.sparkSession)
+    dealt = parcels.withColumn("task", (F.col("bucket") % tasks).cast("int"))
+    by_bucket = dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
+    return by_bucket.applyInArrow(
         lambda bucket: _count_bucket(window, bucket), "id bigint, start bigint, end bigint"
     )
 
 
-def _survey(texts: DataFrame, window: int, phrase: int) -> _Layout:
+def _scout(texts: DataFrame, window: int, phrase: int) -> _Layout:
     sighted = materialize(texts.select("text").mapInArrow(partial(_sight, phrase), "slot int"))
     frequent = (
         sighted.groupBy("slot")
@@ -142,7 +146,7 @@ def _survey(texts: DataFrame, window: int, phrase: int) -> _Layout:
         .orderBy(F.desc("count"), "slot")
         .limit(MAX_FREQUENT)
     )
-    needed = math.ceil(sighted.count() * SURVEY_STEP / WINDOWS_PER_BUCKET)
+    needed = math.ceil(sighted.count() * SCOUT_STEP / WINDOWS_PER_BUCKET)
     buckets = max(needed, 4 * shuffle_tasks(texts.sparkSession))
     return _Layout(window, phrase, buckets, frequent.toArrow()["slot"].to_numpy())
 
@@ -157,7 +161,7 @@ def _sight(phrase: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         spans = word_spans(chunk["text"])
         _, starts = windows(spans.offsets, phrase)
         random = np.random.default_rng(len(spans.data))
-        picked = random.choice(starts, random.binomial(len(starts), 1 / SURVEY_STEP))
+        picked = random.choice(starts, random.binomial(len(starts), 1 / SCOUT_STEP))
         words = (picked[:, None] + np.arange(phrase)).ravel()
         hashes = word_hashes(_passages(spans, words, words))
         yield pa.record_batch(
@@ -280,7 +284,7 @@ def _passages(spans: Spans, first_words: np.ndarray, last_words: np.ndarray) ->
 
 
 def _compress(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", 6).compress(data, asbytes=True)
 
 
 def _expand(packed: pa.BinaryScalar) -> pa.Buffer:

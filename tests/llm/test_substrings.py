@@ -29,7 +29,7 @@ def plainly_kept(rows: list[tuple], window: int) -> dict[int, list[str]]:
 def test_random_texts_lose_what_a_plain_scan_removes(frame, monkeypatch, like_a_cluster, window):
     monkeypatch.setattr(words, "CHUNK_BYTES", 1500)
     monkeypatch.setattr(substrings, "PARCEL_BYTES", 4000)
-    monkeypatch.setattr(substrings, "SURVEY_STEP", 4)
+    monkeypatch.setattr(substrings, "SCOUT_STEP", 4)
     draw = random.Random(window)
     parts = ["a", "A", "é\n", " b\t", prose(1, 12), prose(2, 30), "c " * 25]
     rows = [(n - 5, " ".join(draw.choices(parts, k=draw.randrange(25)))) for n in range(80)]
@@ -60,7 +60,7 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found(frame):
 def test_a_line_in_every_document_fills_no_bucket(frame):
     rows = [(n, f"{prose(n, 12)} {prose(-9999, 24)} {prose(n + 5000, 12)}") for n in range(1, 5000)]
     texts = frame("id bigint, text string", rows)
-    layout = substrings._survey(texts, 20, 4)._replace(buckets=100)
+    layout = substrings._scout(texts, 20, 4)._replace(buckets=100)
     load = Counter()
     parcels = pa.Table.from_batches(substrings._scatter(layout, texts.toArrow().to_batches()))
     for parcel in parcels.to_pylist():
