@@ -7,6 +7,7 @@ the reference finds the longest matches with one table lookup per byte.
 """
 
 import math
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldhaul.llm.frames import per_text, sample_texts, text_of, with_fields
+from coldhaul.llm.frames import per_text, sample_texts, text_of, unused_name, with_fields
 from coldhaul.llm.words import count_off, offsets_of, sums_between, text_bytes
 from coldhaul.operators.ranking import top_rows
 from coldhaul.sources.scratch import materialize
@@ -28,10 +29,12 @@ UNDETERMINED = "und"
 BLOCK_BYTES = 256
 # A phrase costs the bits of its place in the reference, and these for its length.
 LENGTH_BITS = 8
-# Every task receives the automata, so their size is checked before they are fetched.
-MAX_MODEL_BYTES = 512 << 20
 
 _SPACE, _PADDING = 0x20, 0
+_VERDICT = "lang_pred string, score double, bits_per_byte double"
+_STANDING = (
+    "leader string, bits double, rivals double, in_leader array<double>, in_any array<double>"
+)
 
 
 class Automaton(NamedTuple):
@@ -46,7 +49,18 @@ class Automaton(NamedTuple):
     reference_bytes: int
 
 
-LanguageModel = dict[str, Automaton]
+class _Standing(NamedTuple):
+    """How the languages tried so far have done on a batch of texts.
+
+    Each text has a `leader`, its `bits` in that language, and the number of `rivals` about as good,
+    the leader included. Each block has its bits `in_leader`, and its fewest bits `in_any` language.
+    """
+
+    leader: np.ndarray
+    bits: np.ndarray
+    rivals: np.ndarray
+    in_leader: np.ndarray
+    in_any: np.ndarray
 
 
 def fit_languages(
@@ -55,8 +69,8 @@ def fit_languages(
     reference_bytes: int = 32_000,
     text_column: str = "text",
     language_column: str = "lang",
-) -> LanguageModel:
-    """Build one automaton per language, from a bounded sample of its texts.
+) -> DataFrame:
+    """The model: a table with one automaton per language `label`, from a bounded sample of texts.
 
     At most `sample_documents` distinct texts of a language are drawn, and from anywhere in them
     blocks of `reference_bytes` in all. Rows with a null language, or without a letter, are not
@@ -72,7 +86,7 @@ def fit_languages(
     # Texts take turns, so that a few long ones don't crowd out the rest.
     in_turn = ["turn", F.xxhash64("passage"), "passage"]
     enough = sample_documents + math.ceil(reference_bytes / BLOCK_BYTES)
-    built = materialize(
+    return materialize(
         top_rows(passages, ["label"], in_turn, enough, "place")
         .groupBy("label")
         .applyInArrow(
@@ -80,20 +94,10 @@ def fit_languages(
             "label string, columns binary, moves binary, state_bytes int, reference_bytes int",
         )
     )
-    size = built.agg(F.sum(F.length("moves"))).first()[0] or 0
-    if size > MAX_MODEL_BYTES:
-        raise ValueError(f"the automata would take {size:,} bytes; lower reference_bytes")
-
-    model = {}
-    for row in sorted(built.collect()):
-        columns = np.frombuffer(row.columns, np.uint8)
-        moves = np.frombuffer(row.moves, f"u{row.state_bytes}").reshape(-1, int(columns.max()) + 1)
-        model[row.label] = Automaton(columns, moves, row.reference_bytes)
-    return model
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+    docs: DataFrame, model: DataFrame, pass_bytes: int = 256 << 20, text_column: str = "text"
 ) -> DataFrame:
     """Add `lang_pred`, its `score` from 0 to 1, and the text's `bits_per_byte` in that language.
 
@@ -101,14 +105,45 @@ def identify_languages(
     for the size of its reference, wins; on a tie, the first by code point. The score is the share
     of the text that it parses best, and is lower still if it won by only a few phrases.
 
+    Every task receives the automata, but at most `pass_bytes` of them (or one) at a time. A larger
+    model takes several passes, between which the documents are stored, and gives the same result.
+
     A null text or one without a letter is "und", with a score of 0 and null bits. Rows are judged
     alone, so repeated rows agree and an empty table stays empty. Other columns pass through unless
     a result has their name.
     """
-    identify = per_text(
-        partial(_identify, model), "lang_pred string, score double, bits_per_byte double"
-    )
-    return with_fields(docs, identify(text_of(text_column)))
+    languages = model.select("label", F.length("moves").alias("size"), "reference_bytes").collect()
+    *earlier, last = _passes({row.label: row.size for row in languages}, pass_bytes)
+    margin = math.fsum(_phrase_bits(row.reference_bytes) / len(languages) for row in languages)
+
+    text, standing = text_of(text_column), unused_name()
+    inputs = [text]
+    for labels in earlier:
+        advance = per_text(partial(_advance, _automata(model, labels), margin), _STANDING)
+        docs, inputs = materialize(docs.withColumn(standing, advance(*inputs))), [text, standing]
+    identify = per_text(partial(_identify, _automata(model, last), margin), _VERDICT)
+    return with_fields(docs, identify(*inputs)).drop(standing)
+
+
+def _passes(sizes: Mapping[str, int], pass_bytes: int) -> list[list[str]]:
+    """The languages in order, cut wherever the next automaton would overfill a pass."""
+    passes, held = [[]], 0
+    for label, size in sorted(sizes.items()):
+        if held and held + size > pass_bytes:
+            passes.append([])
+            held = 0
+        passes[-1].append(label)
+        held += size
+    return passes
+
+
+def _automata(model: DataFrame, labels: list[str]) -> dict[str, Automaton]:
+    automata = {}
+    for row in sorted(model.where(F.col("label").isin(labels)).collect()):
+        columns = np.frombuffer(row.columns, np.uint8)
+        moves = np.frombuffer(row.moves, f"u{row.state_bytes}").reshape(-1, int(columns.max()) + 1)
+        automata[row.label] = Automaton(columns, moves, row.reference_bytes)
+    return automata
 
 
 def suffix_automaton(reference: bytes) -> Automaton:
@@ -207,26 +242,71 @@ def _build(reference_bytes: int, passages: pa.Table) -> pa.Table:
     )
 
 
-def _identify(model: LanguageModel, texts: pa.Array) -> list:
-    if not model:
+def _phrase_bits(reference_bytes: int) -> float:
+    return math.log2(reference_bytes) + LENGTH_BITS
+
+
+def _contest(
+    automata: Mapping[str, Automaton],
+    margin: float,
+    blocks: np.ndarray,
+    offsets: np.ndarray,
+    carried: pa.StructArray | None,
+) -> _Standing:
+    """Let each language challenge the leaders. One that trails by `margin` bits is 1/e a rival."""
+    if carried is None:
+        texts, unparsed = len(offsets) - 1, np.full(offsets[-1], np.inf)
+        nobody = np.full(texts, UNDETERMINED, object)
+        so_far = _Standing(nobody, np.full(texts, np.inf), np.zeros(texts), unparsed, unparsed)
+    else:
+        *by_text, in_leader, in_any = carried.flatten()
+        fields = (*by_text, in_leader.flatten(), in_any.flatten())
+        so_far = _Standing(*(field.to_numpy(zero_copy_only=False) for field in fields))
+
+    for label, automaton in automata.items():
+        phrases, price = count_phrases(automaton, blocks), _phrase_bits(automaton.reference_bytes)
+        bits = sums_between(phrases, offsets) * price
+        wins, nearness = bits < so_far.bits, np.exp(-np.abs(bits - so_far.bits) / margin)
+        so_far = _Standing(
+            np.where(wins, label, so_far.leader),
+            np.minimum(bits, so_far.bits),
+            np.where(wins, so_far.rivals * nearness + 1, so_far.rivals + nearness),
+            np.where(np.repeat(wins, np.diff(offsets)), phrases * price, so_far.in_leader),
+            np.minimum(phrases * price, so_far.in_any),
+        )
+    return so_far
+
+
+def _advance(
+    automata: Mapping[str, Automaton],
+    margin: float,
+    texts: pa.Array,
+    carried: pa.StructArray | None = None,
+) -> list:
+    """The standing after these automata, by text, for the next pass to carry on from."""
+    blocks, offsets, _ = letter_blocks(texts)
+    *by_text, in_leader, in_any = _contest(automata, margin, blocks, offsets, carried)
+    bounds = offsets.astype(np.int32)
+    return [*by_text, *(pa.ListArray.from_arrays(bounds, bits) for bits in (in_leader, in_any))]
+
+
+def _identify(
+    automata: Mapping[str, Automaton],
+    margin: float,
+    texts: pa.Array,
+    carried: pa.StructArray | None = None,
+) -> list:
+    if not automata:
         return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts)]
     blocks, offsets, sizes = letter_blocks(texts)
-    prices = np.log2([[automaton.reference_bytes] for automaton in model.values()]) + LENGTH_BITS
-    phrases = np.stack([count_phrases(automaton, blocks) for automaton in model.values()])
-    bits = np.stack([sums_between(row, offsets) for row in phrases]) * prices
-    best, least = bits.argmin(axis=0), bits.min(axis=0)
-
-    block_bits = phrases * prices
-    in_best = block_bits[np.repeat(best, np.diff(offsets)), np.arange(offsets[-1])]
-    agreeing = (in_best == block_bits.min(axis=0)) * np.count_nonzero(blocks, axis=0)
-    rivals = np.exp((least - bits) / prices.mean()).sum(axis=0)
-    scores = sums_between(agreeing, offsets) / np.maximum(sizes, 1) / rivals
+    final = _contest(automata, margin, blocks, offsets, carried)
+    agreeing = (final.in_leader == final.in_any) * np.count_nonzero(blocks, axis=0)
+    scores = sums_between(agreeing, offsets) / np.maximum(sizes, 1) / final.rivals
 
     has_letter = pc.match_substring_regex(texts.fill_null(""), r"\pL")
     known = has_letter.to_numpy(zero_copy_only=False)
-    winners = np.array(list(model), object)[best]
     return [
-        np.where(known, winners, UNDETERMINED),
+        np.where(known, final.leader, UNDETERMINED),
         np.where(known, scores, 0.0),
-        pa.array(least / np.maximum(sizes, 1), mask=~known),
+        pa.array(final.bits / np.maximum(sizes, 1), mask=~known),
     ]

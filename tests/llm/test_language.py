@@ -32,7 +32,7 @@ def test_odd_rows(frame):
     training += [("greek", prose(1, 300, GREEK))] * 9
     training += [(None, "unlabelled"), ("mute", None), ("numbers", "1 2 3"), ("tiny", "ab")]
     model = fit_languages(corpus.with_clashing_columns(frame(LABELLED, training)))
-    assert list(model) == ["greek", "latin", "tiny"]
+    assert sorted(row.label for row in model.collect()) == ["greek", "latin", "tiny"]
 
     expected = {
         prose(99, 30, LATIN).upper(): "latin",
@@ -58,6 +58,22 @@ def test_a_tie_and_a_model_without_languages(frame):
     assert identify_languages(docs, fit_languages(frame(LABELLED, []))).first()[2:4] == ("und", 0.0)
 
 
+def test_a_model_too_large_for_one_pass_gives_the_same_answers(frame, stored_plans):
+    alphabets = {"a": LATIN, "b": GREEK, "c": LATIN, "d": LATIN[:6] + GREEK[:6]}
+    training = [(name, prose(n, 50, alphabets[name])) for name in alphabets for n in range(5)]
+    model = fit_languages(frame(LABELLED, training))
+    texts = [prose(90, 200, alphabet) for alphabet in alphabets.values()]
+    docs = frame(TEXTS, list(enumerate([*texts, " ".join(texts[:2]), None, "", "12"])))
+    docs = corpus.with_clashing_columns(docs, "score", "leader")
+
+    stored_plans.clear()
+    at_once = identify_languages(docs, model).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in at_once[:4]] == ["a", "b", "a", "d"] and not stored_plans
+    assert identify_languages(docs, model, pass_bytes=1).orderBy("doc_id").collect() == at_once
+    assert len(stored_plans) == len(alphabets) - 1
+    assert identify_languages(frame(TEXTS, []), model, pass_bytes=1).collect() == []
+
+
 def test_held_out_documents_get_their_language(spark, datasets):
     docs = queries.read_table(spark, datasets["medium"], "documents")
     rows = queries.document_languages(spark, datasets["medium"]).join(docs, "doc_id").toPandas()
