@@ -29,6 +29,13 @@ RECORD_END = b"\r\n\r\n"
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 # A compressed payload that unpacks to more than this is reported instead of converted.
 MAX_UNPACKED_BYTES = 256 << 20
+# HTTP's content codings that zlib doesn't know, with Arrow's names for them.
+ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+BYTE_ORDER_MARKS = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
 
 DERIVED = pa.schema(
     [
@@ -143,12 +150,11 @@ def derivatives(record: bytes | None) -> list[dict]:
         http = Message("", [("Content-Type", source.get("content-type") or "")], block)
 
     block_digest, payload_digest = map(source.get, ("warc-block-digest", "warc-payload-digest"))
-    page, problem = None, None
     try:
-        page = _page(http)
-    except (ValueError, zlib.error):
-        problem = "undecodable_payload"
-    if len(block) < length:
+        page, problem = _page(http)
+    except (ValueError, OSError, zlib.error):
+        page, problem = None, "undecodable_payload"
+    if len(block) < length or source.get("warc-truncated"):
         problem = "truncated"
     elif _contradicts(block_digest, block) or _contradicts(payload_digest, http.body):
         problem = "digest_mismatch"
@@ -232,21 +238,37 @@ def _contradicts(stated: str | None, data: bytes) -> bool:
     )
 
 
-def _page(http: Message) -> Page | None:
-    """What a response says, if it is HTML or other text."""
+def _page(http: Message) -> tuple[Page | None, str | None]:
+    """What a response says, if it is HTML or other text, and the problem if it ends too soon."""
     content_type = (http.get("content-type") or "text/html").lower()
     if not content_type.startswith(("text/", *HTML_TYPES)):
-        return None
+        return None, None
     payload = http.body
     if "chunked" in (http.get("transfer-encoding") or "").lower():
         payload = _unchunked(payload)
-    if (http.get("content-encoding") or "identity").lower() != "identity":
-        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        payload = unpacker.decompress(payload, MAX_UNPACKED_BYTES)
-        if unpacker.unconsumed_tail:
-            raise ValueError("the payload unpacks to an implausible size")
-    text = _decoded(payload, content_type)
-    return read_page(text) if content_type.startswith(HTML_TYPES) else Page(text, None, [], [])
+    payload, whole = _unpacked(payload, (http.get("content-encoding") or "identity").lower())
+    text = payload.decode(_charset(payload, content_type), "replace")
+    page = read_page(text) if content_type.startswith(HTML_TYPES) else Page(text, None, [], [])
+    return page, None if whole else "truncated"
+
+
+def _unpacked(payload: bytes, coding: str) -> tuple[bytes, bool]:
+    """The payload without its content coding, and whether the compressed stream came to its end."""
+    if coding == "identity" or not payload:
+        return payload, True
+    if coding in ARROW_CODECS:
+        stream = pa.CompressedInputStream(pa.BufferReader(payload), ARROW_CODECS[coding])
+        data, whole = bytearray(), True
+        while len(data) <= MAX_UNPACKED_BYTES and (part := stream.read(CHUNK_BYTES)):
+            data += part
+    else:
+        # Many servers leave out the zlib header, whose first byte names compression method 8.
+        bare = coding == "deflate" and payload[0] & 0x0F != zlib.DEFLATED
+        unpacker = zlib.decompressobj(-zlib.MAX_WBITS if bare else zlib.MAX_WBITS | 32)
+        data, whole = unpacker.decompress(payload, MAX_UNPACKED_BYTES + 1), unpacker.eof
+    if len(data) > MAX_UNPACKED_BYTES:
+        raise ValueError("the payload unpacks to an implausible size")
+    return bytes(data), whole
 
 
 def _unchunked(payload: bytes) -> bytes:
@@ -257,15 +279,29 @@ def _unchunked(payload: bytes) -> bytes:
     return b"".join(parts)
 
 
-def _decoded(payload: bytes, content_type: str) -> str:
-    """By the byte-order mark, else the header's charset, else the page's own, else as UTF-8."""
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, 1024)
-    if declared and not payload.startswith(codecs.BOM_UTF8):
-        try:
-            return payload.decode(declared[1].decode(), "replace")
-        except LookupError:
-            pass
-    return payload.decode("utf-8-sig", "replace")
+def _charset(payload: bytes, content_type: str) -> str:
+    """As browsers choose: by the byte-order mark, else the header, else the page, else UTF-8."""
+    for mark, charset in BYTE_ORDER_MARKS.items():
+        if payload.startswith(mark):
+            return charset
+    if in_header := _declared_charset(content_type.encode()):
+        return in_header
+    # A declaration that could be read as ASCII can't itself be in UTF-16 or UTF-32.
+    in_page = _declared_charset(payload[:1024]) or "utf-8"
+    return "utf-8" if in_page.startswith("utf-") else in_page
+
+
+def _declared_charset(text: bytes) -> str | None:
+    """The known charset that the text names. Pages that claim Latin-1 or ASCII use Windows-1252."""
+    if not (declared := _CHARSET.search(text)):
+        return None
+    try:
+        name = codecs.lookup(declared[1].decode()).name
+        # Python also has codecs that give no text, such as base64.
+        b" ".decode(name, "replace")
+    except (LookupError, ValueError):
+        return None
+    return "cp1252" if name in ("ascii", "iso8859-1") else name
 
 
 def _split_file(content: pa.Buffer) -> Iterator[tuple[int, bytes | None]]:

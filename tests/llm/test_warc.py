@@ -6,7 +6,9 @@ The responses, some of them damaged on purpose, are made up for these tests.
 import gzip
 import json
 import time
+import zlib
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -75,6 +77,46 @@ def test_chunked_gzipped_latin_1_is_converted():
     assert block_of(conversion).decode() == TEXT
 
 
+@pytest.mark.parametrize(
+    "coding, pack",
+    [
+        ("gzip", gzip.compress),
+        ("deflate", zlib.compress),
+        ("deflate", lambda data: zlib.compress(data)[2:-4]),
+        ("br", lambda data: pa.compress(data, "brotli", asbytes=True)),
+        ("zstd", lambda data: pa.compress(data, "zstd", asbytes=True)),
+    ],
+)
+def test_compressed_payloads_are_converted_or_reported(monkeypatch, coding, pack):
+    def derived(payload: bytes) -> list[dict]:
+        return warc.derivatives(response(payload, f"Content-Encoding: {coding}"))
+
+    packed = pack(PAGE.encode())
+    _, conversion = derived(packed)
+    assert (block_of(conversion).decode(), conversion["problem"]) == (TEXT, None)
+    assert [row["problem"] for row in derived(b"")] == [None, None]
+    assert derived(packed[:-30])[0]["problem"] in ("truncated", "undecodable_payload")
+    monkeypatch.setattr(warc, "MAX_UNPACKED_BYTES", 100)
+    assert [row["problem"] for row in derived(packed)] == ["undecodable_payload"]
+
+
+@pytest.mark.parametrize(
+    "written_in, in_header, in_page",
+    [
+        ("utf-16", "utf-8", ""),
+        ("utf-8-sig", "iso-8859-1", ""),
+        ("cp1252", "ISO-8859-1", "utf-8"),
+        ("cp1252", "unheard-of", "windows-1252"),
+        ("utf-8", "", "utf-16"),
+        ("utf-8", "base64", "idna"),
+    ],
+)
+def test_the_charset_is_chosen_as_a_browser_would(written_in, in_header, in_page):
+    page = f"<meta charset={in_page}>“Café” for 3 €".encode(written_in)
+    source = response(page, f"Content-Type: text/html; charset={in_header}")
+    assert block_of(warc.derivatives(source)[1]).decode() == "“Café” for 3 €"
+
+
 @pytest.mark.parametrize(
     "opening", ["<", "<a ", '<a b="', "<!--", "<script>", "<a b= ", "</", "&#"]
 )
@@ -102,6 +144,7 @@ def test_odd_rows(frame):
         (response(b"plain", "Content-Encoding: gzip"), ["metadata"], "undecodable_payload"),
         (response(b"abc").replace(b"\nabc", b"\nabd"), both, "digest_mismatch"),
         (response(b"long enough")[:-9], both, "truncated"),
+        (response(b"cut by the crawler", Truncated="length"), both, "truncated"),
         (response(b"", Type="request"), [], None),
         (b"", [None], "not_a_record"),
         (None, [None], "not_a_record"),
