@@ -11,7 +11,6 @@ from coldhaul.operators.star import order_star
 from coldhaul.schemas import CUSTOMERS, DELIVERIES, ORDERS, PRODUCTS, TELEMETRY, TableSpec
 from coldhaul.session import map_concurrently
 from coldhaul.sources.csv_files import csv_write
-from coldhaul.sources.narrow import widened
 from coldhaul.sources.scratch import scratch_folder
 from coldhaul.sources.streams import replay_source, stream_source
 from coldhaul.sources.versioned import VersionedTable
@@ -24,6 +23,10 @@ ENVELOPES = "sobres"
 ADDRESSES = "direcciones"
 DEPOTS = "bases"
 
+# Spark can't cut a Parquet file finer than its row groups. Where the uploads or envelopes lie in
+# too few of them to keep all cores decoding, this session setting names a number of tasks.
+DECODE_TASKS_SETTING = "spark.coldhaul.decodeTasks"
+
 # The sales extracts arrive as CSV cells and so are all text; the logistics feeds are typed.
 TABLE_SCHEMAS = {
     **{spec.name: spec.text_ddl for spec in schemas.SALES_TABLES},
@@ -46,8 +49,8 @@ class Dataset:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._path(table))
 
     def wide(self, table: str) -> DataFrame:
-        """The raw table spread over the cores, for work that is heavy on every row."""
-        return widened(self.raw(table), self._path(table))
+        """The raw table for work that is heavy on every row; see `DECODE_TASKS_SETTING`."""
+        return self._dealt_out(self.raw(table))
 
     def raw_tables(self, specs: Sequence[TableSpec]) -> dict[TableSpec, DataFrame]:
         return {spec: self.raw(spec.name) for spec in specs}
@@ -57,7 +60,7 @@ class Dataset:
         return stream_source(self.spark, self._path(table), TABLE_SCHEMAS[table])
 
     def envelope_stream(self) -> DataFrame:
-        return widened(self.stream(ENVELOPES), self._path(ENVELOPES))
+        return self._dealt_out(self.stream(ENVELOPES))
 
     def envelope_replay(self) -> DataFrame:
         """The envelopes as a stream in their order of arrival, which their files need not have."""
@@ -88,6 +91,10 @@ class Dataset:
 
         map_concurrently(self.spark, export, paths)
 
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        tasks = int(self.spark.conf.get(DECODE_TASKS_SETTING, "0"))
+        return rows.repartition(tasks) if tasks else rows
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 

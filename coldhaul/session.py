@@ -1,7 +1,9 @@
 """The Spark session that the jobs are tuned for, and helpers that act on a whole session."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -10,17 +12,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A stream may remember every alert that it has seen, which the heap could not hold.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SETTINGS = {
+    **STATE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Some streams remember every message that they have seen, which the heap could not hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # An application runs one job, whose batches should share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -33,6 +38,8 @@ MAX_CONCURRENT_ACTIONS = 8
 T = TypeVar("T")
 R = TypeVar("R")
 
+_defaults_lock = threading.RLock()
+
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, sizing and `spark.checkpoint.dir` come from the cluster."""
@@ -40,6 +47,20 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block only, those of the settings that the session's owner has left open."""
+    with _defaults_lock:
+        open_names = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in open_names:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in open_names:
+                spark.conf.unset(name)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run one independent Spark action per item at the same time, so none idles the cluster.
 

@@ -83,12 +83,15 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
     def apply(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name))
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield apply
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -17,7 +17,7 @@ from coldhaul.plans.redrive import redrive_dead_letters
 from coldhaul.queries import messages as message_queries
 from coldhaul.queries.streams import telemetry_alert_stream
 from coldhaul.schemas import CRITICAL, ENVELOPES_DDL, MESSAGES_DDL, TELEMETRY
-from coldhaul.sources import folders, narrow
+from coldhaul.sources import folders
 from coldhaul.sources.daily import DailyTable
 from coldhaul.sources.streams import envelope_source, stream_source
 from coldhaul.streaming.alerts import store_alerts
@@ -141,16 +141,13 @@ def test_the_alert_job_reports_each_batch_and_resumes(envelope_stream, table, ru
 
 
 @pytest.mark.parametrize("dead_letters", [None, "dead"])
-def test_a_spread_stream_reports_empty_and_full_batches(
-    spark, table, run, tmp_path, monkeypatch, dead_letters
-):
-    monkeypatch.setattr(narrow, "MIN_BYTES_PER_TASK", 1)
+def test_a_spread_stream_reports_empty_and_full_batches(spark, table, run, tmp_path, dead_letters):
     inbox, received = tmp_path / "inbox", []
     calm = [(9, EVENING, [record(encode({}))])]
     for name, rows in {"none": [], "hollow": ENVELOPES[1:], "calm": calm, "all": ENVELOPES}.items():
         write_rows(inbox / f"{name}.parquet", "sobres", rows)
     store_alerts(
-        messages.envelope_explode(envelope_source(spark, str(inbox), max_files_per_batch=1)),
+        messages.envelope_explode(envelope_source(spark, str(inbox), 1, tasks=4)),
         table("alerts"),
         run,
         dead_letters and table(dead_letters),

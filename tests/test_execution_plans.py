@@ -12,8 +12,9 @@ from coldhaul.operators.joins import left_join_many, lookup_join
 from coldhaul.operators.messages import envelope_explode
 from coldhaul.plans import publish
 from coldhaul.queries import logistics, sales
-from coldhaul.queries.dataset import ENVELOPES, Dataset
-from coldhaul.schemas import ORDERS
+from coldhaul.queries.dataset import DECODE_TASKS_SETTING, ENVELOPES, Dataset
+from coldhaul.reports.warehouse import weekly_demand
+from coldhaul.schemas import GOLD_TABLES, ORDERS
 
 
 @pytest.fixture
@@ -21,6 +22,18 @@ def data(spark, datasets) -> Dataset:
     return Dataset(spark, datasets["small"])
 
 
+@pytest.fixture
+def default_skew_rules(like_a_cluster, configure) -> None:
+    """Hot keys are split only where any session would, but from a size that a test can reach."""
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+
+
 def plan_of(df: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
@@ -39,6 +52,13 @@ def test_the_alert_path_neither_shuffles_nor_decodes_twice(data):
     assert plan.count("from_json") == plan.count("tryValidateUTF8") == 1
 
 
+def test_envelopes_are_dealt_out_only_on_request(spark, datasets, configure):
+    data = Dataset(spark, datasets["large"])
+    assert "Exchange" not in plan_of(data.wide(ENVELOPES))
+    configure({DECODE_TASKS_SETTING: "5"})
+    assert "RoundRobinPartitioning(5)" in plan_of(data.wide(ENVELOPES))
+
+
 def test_exposure_stores_the_handovers_instead_of_scanning_deliveries_again(data):
     certified = logistics.delivery_cold_chain_exposure(data.spark, data.folder)
     assert "entregas" not in "".join(certified.inputFiles())
@@ -107,20 +127,27 @@ def test_reports_need_no_broadcast_single_task_or_python(data, like_a_cluster, r
     ],
     ids=["inner", "hot on the left", "hot on the right"],
 )
-def test_a_hot_key_is_split_even_against_a_grouped_table(spark, like_a_cluster, configure, join):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+def test_a_hot_key_is_split_even_against_a_grouped_table(spark, default_skew_rules, join):
     hot = spark.range(0, 80_000, 1, 8).selectExpr("if(id % 4 = 0, id % 1000, 0) AS k", "id")
     joined = join(hot, spark.range(0, 1000, 4).groupBy(F.col("id").alias("k")).count())
     assert len(joined.collect()) == 80_000
     assert "skew=true" in plan_of(joined)
 
 
+def test_the_dashboard_statement_splits_a_hot_customer(spark, default_skew_rules):
+    for spec in GOLD_TABLES:
+        customer = "if(id % 2 = 0, 0, id)" if ORDERS.key in spec.columns else "id"
+        rows = spark.range(0, 40_000, 1, 8).selectExpr(
+            f"string({customer}) AS id_cliente",
+            *(f"string(id) AS {key}" for key in ("id_producto", "fecha")),
+            *(f"id % 3 AS {n}" for n in ("tipo_cliente", "tipo_entrega", "dia_semana", "monto")),
+        )
+        rows.select(*set(rows.columns) & set(spec.columns)).createOrReplaceGlobalTempView(spec.name)
+    demand = weekly_demand(spark, "global_temp")
+    assert sum(row.orders for row in demand.collect()) == 40_000
+    assert "skew=true" in plan_of(demand)
+
+
 def test_a_burst_within_minutes_is_spread_over_all_tasks(spark, like_a_cluster):
     time = "TIMESTAMP_NTZ '2026-01-05 10:00:00' + id * INTERVAL '0.002' SECOND AS time"
     burst = spark.range(200_000).selectExpr("'V1' AS key", time)

@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from coldhaul.sources import folders, narrow, scratch, streams, versioned
+from coldhaul.session import STATE_SETTINGS
+from coldhaul.sources import folders, scratch, streams, versioned
 from coldhaul.sources.lake import table_path
 from coldhaul.streaming.runner import StreamRun, for_each_batch
 from tests.comparison import assert_same_rows
-from tests.tables import write_lines
 
 PAIRS = "k string, v int"
 
@@ -39,12 +39,17 @@ def test_a_writer_lists_its_history_once_yet_sees_another(frame, table, tmp_path
     assert [version.number for version in writer.append({"c": frame(PAIRS, [])})] == [10_003]
 
 
-def test_only_inputs_too_small_to_split_are_dealt_out(spark, tmp_path, monkeypatch):
-    file = write_lines(tmp_path / "packed.txt", *["x" * 1023] * 600)
-    rows = spark.read.text(file)
-    assert narrow.widened(rows, file).rdd.getNumPartitions() == 2
-    monkeypatch.setattr(narrow, "FULL_SPLIT_BYTES", 100)
-    assert narrow.widened(rows, file) is rows
+def test_state_stays_off_the_heap_in_a_session_that_did_not_choose(spark, tmp_path):
+    plain, inbox = spark.newSession(), str(tmp_path / "inbox")
+    for name in STATE_SETTINGS:
+        plain.conf.unset(name)
+    plain.range(10).write.parquet(inbox)
+    counts = streams.stream_source(plain, inbox, "id bigint").groupBy("id").count()
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    job = for_each_batch(counts, run, lambda batch, _: batch.collect(), "update")
+    job.awaitTermination()
+    assert "rocksdbSstFileSize" in job.recentProgress[0].stateOperators[0].customMetrics
+    assert not any(plain.conf.get(name, None) for name in STATE_SETTINGS)
 
 
 def test_earlier_versions_stay_readable(frame, table):
