@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from coldhaul.llm import deobfuscation, queries
 from coldhaul.llm.deobfuscation import END, NOTHING, SYMBOLS, fit_characters, restore
@@ -125,3 +126,21 @@ def test_held_out_labels_are_predicted(spark, datasets):
     rows = scores.join(labels, "doc_id").toPandas()
     assert rows.toxic[rows.predicted == 1].mean() >= 0.95
     assert rows.predicted[rows.toxic == 1].mean() >= 0.85
+
+
+def test_held_out_labels_are_predicted_through_a_disguise(spark, datasets):
+    docs = queries.read_table(spark, datasets["large"], "documents")
+    labels = queries.read_table(spark, datasets["large"], "labels")
+    labelled, held_out = docs.join(labels, "doc_id"), F.col("doc_id") % 5 == 0
+    model = fit_toxicity(labelled.where(~held_out), fit_characters(docs.where(~held_out)))
+    # Every word of the held-out texts is corrupted on purpose, in each of three ways.
+    disguises = {
+        "leetspeak": F.translate("text", "aeio", "4310"),
+        "spacing": F.regexp_replace(F.regexp_replace("text", " ", "  "), r"(\pL)(?=\pL)", "$1 "),
+        "repetition": F.regexp_replace("text", "([aeiou])", "$1$1$1"),
+    }
+    for name, disguised in disguises.items():
+        scored = score_toxicity(labelled.where(held_out).withColumn("text", disguised), model)
+        rows = scored.select("toxic", (F.col("score") >= 0.5).alias("predicted")).toPandas()
+        assert rows.toxic[rows.predicted].mean() >= 0.9, name
+        assert rows.predicted[rows.toxic == 1].mean() >= 0.8, name
