@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # This is also the smallest split of a file, and a megabyte of CSV is worth a task to parse.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # An application runs one job, whose batches should share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",

@@ -40,6 +40,8 @@ _WHOLE_LINES = {
     "sep": "\uffff",
     "quote": "\ufffe",
 }
+# The ending of files that were written with each record on one line, and so need no search.
+_SINGLE_LINES = ".single-line.csv"
 _QUOTE_STATES = ("outside", "inside")
 # Spark numbers the rows of each task from a multiple of this.
 _ROWS_PER_TASK = 1 << 33
@@ -50,6 +52,7 @@ class CsvText(NamedTuple):
 
     header: str
     records: DataFrame
+    spans_lines: bool
 
 
 def csv_records(spark: SparkSession, path: str) -> CsvText | None:
@@ -57,17 +60,18 @@ def csv_records(spark: SparkSession, path: str) -> CsvText | None:
     if not folders.has_data(spark, path):
         return None
     lines, line = spark.read.text(path), F.col("value")
-    first, unclosed = map_concurrently(
-        spark,
-        lambda look: look(),
-        [lines.where(_is_filled(line)).first, lines.where(ends_in_quotes(line)).count],
-    )
+    looks = [lines.where(_is_filled(line)).first]
+    names = [name for name in folders.entry_names(spark, path) if not name.startswith(("_", "."))]
+    if not all(name.endswith(_SINGLE_LINES) for name in names):
+        looks.append(lines.where(ends_in_quotes(line)).count)
+    first, *unclosed = map_concurrently(spark, lambda look: look(), looks)
     if first is None:
         return None
-    if unclosed:
+    if any(unclosed):
         return _rejoined(spark, path)
     schema = StructType().add(first.value, "string")
-    return CsvText(first.value, spark.read.options(**_WHOLE_LINES).csv(path, schema).toDF("record"))
+    records = spark.read.options(**_WHOLE_LINES).csv(path, schema).toDF("record")
+    return CsvText(first.value, records, spans_lines=False)
 
 
 def csv_columns(text: CsvText) -> DataFrame:
@@ -129,9 +133,10 @@ def csv_write_text(text: CsvText, path: str) -> None:
     lines.write.options(maxRecordsPerFile=0).text(path)
     if not folders.total_bytes(spark, path):
         literal_rows(spark, [(text.header,)], "header string").write.mode("append").text(path)
+    ending = ".csv" if text.spans_lines else _SINGLE_LINES
     for name in folders.entry_names(spark, path):
         if name.endswith(".txt"):
-            folders.move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.csv")
+            folders.move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{ending}")
 
 
 def _rejoined(spark: SparkSession, path: str) -> CsvText:
@@ -183,7 +188,8 @@ def _rejoined(spark: SparkSession, path: str) -> CsvText:
     (_, header), *others = headers.groupBy(F.lower("record")).agg(F.min("record")).take(2)
     if others:
         raise ValueError(f"the CSV files in {path} have different headers")
-    return CsvText(header, records.join(firsts, ["file", "number"], "left_anti").select("record"))
+    data = records.join(firsts, ["file", "number"], "left_anti").select("record")
+    return CsvText(header, data, spans_lines=True)
 
 
 def _follow_quotes(

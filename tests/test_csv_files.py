@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from coldhaul.sources import csv_files
 from coldhaul.sources.csv_files import csv_scan, csv_scan_text, csv_write
 from tests.comparison import assert_same_rows
 from tests.tables import write_lines
@@ -60,6 +61,19 @@ def test_any_split_size_gives_the_rows_that_python_reads(
     assert_same_rows(csv_scan_text(spark, str(tmp_path)).select("a", "b"), expected)
 
 
+def test_a_copy_is_searched_for_line_breaks_only_if_it_may_hold_some(spark, tmp_path, monkeypatch):
+    copy, source = tmp_path / "copy", write_lines(tmp_path / "plain.csv", "a", '"x, y"')
+    csv_files.csv_write_text(csv_files.csv_records(spark, source), str(copy))
+    searches, search = [], csv_files.ends_in_quotes
+    monkeypatch.setattr(csv_files, "ends_in_quotes", lambda at: searches.append(at) or search(at))
+    assert_same_rows(csv_scan_text(spark, str(copy)), [("x, y",)])
+    assert not searches
+
+    write_lines(copy / "added.csv", "a", '"two', 'lines"')
+    csv_files.csv_write_text(csv_files.csv_records(spark, str(copy)), str(tmp_path / "again"))
+    assert_same_rows(csv_scan_text(spark, str(tmp_path / "again")), [("x, y",), ("two\nlines",)])
+
+
 def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     rows = csv_scan_text(spark, write_lines(tmp_path / "big.csv", "n", *map(str, range(2000))))
