@@ -56,7 +56,7 @@ def top_inner_products(
     k: int = 10,
     skip_own_id: bool = True,
     shard_rows: int = 16_384,
-    block_rows: int = 2048,
+    block_rows: int = 8192,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -64,7 +64,8 @@ def top_inner_products(
 
     Both tables have integer ids and vectors of whole numbers (see `quantised`), so scores are
     exact. Ties go to the smaller id, and a query with fewer candidates gets them all. A task holds
-    about `shard_rows` candidates and `block_rows` queries.
+    about `shard_rows` candidates and `block_rows` queries. A candidate is shuffled once per block
+    and a query once per shard, so larger tasks move less.
 
     A row takes no part if its id, its vector or a component is null, or if its squared length is no
     bigint. A shorter vector is padded with zeros. Of rows that share an id, the greatest vector
