@@ -15,7 +15,7 @@ from coldhaul.functions.clock import midnight
 from coldhaul.operators.cleaning import distinct_values, union_all
 from coldhaul.operators.joins import lookup_join
 from coldhaul.operators.ranking import first_row, number_rows, top_rows
-from coldhaul.session import shuffle_tasks
+from coldhaul.session import shuffle_tasks, tasks_for
 from coldhaul.sources.scratch import materialize
 
 REFINEMENTS = 3
@@ -24,6 +24,7 @@ PRIOR_BUYERS = 10
 
 _BUYER, _PRODUCT = "id_cliente", "id_producto"
 _RANK_STRIDE = 10_000
+_CANDIDATES_PER_TASK = 500_000
 
 
 def recommend(orders: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
@@ -36,7 +37,7 @@ def recommend(orders: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     purchases = bought
     for side in (_BUYER, _PRODUCT):
         degrees = bought.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        purchases = lookup_join(purchases, degrees, [side])
+        purchases = lookup_join(purchases, _shuffled(degrees), [side])
     purchases = materialize(purchases)
 
     buyers = _taste_groups(purchases)
@@ -45,16 +46,27 @@ def recommend(orders: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     wanted = _ranks_up_to(buyers, F.col("degree") + count).withColumn(
         "group", F.explode(F.array("group", F.lit(None)))
     )
+    offers = buyers.agg(2 * F.sum(F.col("degree") + count)).first()[0] or 0
     candidates = (
-        lookup_join(wanted, charts, ["group", "rank"], nulls_match=True)
+        lookup_join(wanted, _shuffled(charts), ["group", "rank"], nulls_match=True)
+        .repartition(tasks_for(orders.sparkSession, offers, _CANDIDATES_PER_TASK), _BUYER, _PRODUCT)
         .groupBy(_BUYER, _PRODUCT)
         .agg(F.max("score").alias("score"))
-        .join(purchases, [_BUYER, _PRODUCT], "left_anti")
+        .join(_shuffled(purchases), [_BUYER, _PRODUCT], "left_anti")
     )
     best = top_rows(candidates, [_BUYER], [F.desc("score"), _PRODUCT], count, "place")
     return best.select(_BUYER, "place", _PRODUCT)
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Keep both sides of a join with this table from being broadcast.
+
+    The planner goes by the size of compressed files and overlooks the rows that `explode` adds, so
+    it would gather tens of millions of rows in one process.
+    """
+    return table.hint("merge")
+
+
 def _ranks_up_to(buyers: DataFrame, last: Column) -> DataFrame:
     """One row per buyer and `rank` from 1 to `last`. A huge buyer's ranks unfold in many tasks."""
     first = F.col("first_rank")
@@ -68,19 +80,26 @@ def _ranks_up_to(buyers: DataFrame, last: Column) -> DataFrame:
 def _taste_groups(purchases: DataFrame) -> DataFrame:
     """Each buyer's `group` and `degree`. Every product starts as a group of its own."""
     total = purchases.count()
-    buyers = _choose_groups(purchases.withColumn("group", F.col(_PRODUCT)), _BUYER, total)
+
+    def follow(others: DataFrame, other_side: str, side: str) -> DataFrame:
+        labelled = lookup_join(purchases, _shuffled(others), [other_side])
+        sizes = others.groupBy("group").agg(F.sum("degree").alias("size"))
+        return _choose_groups(labelled, sizes, side, total)
+
+    alone = purchases.withColumn("group", F.col(_PRODUCT))
+    sizes = alone.groupBy("group").agg(F.count("*").alias("size"))
+    buyers = _choose_groups(alone, sizes, _BUYER, total)
     for _ in range(REFINEMENTS):
-        products = _choose_groups(lookup_join(purchases, buyers, [_BUYER]), _PRODUCT, total)
-        buyers = _choose_groups(lookup_join(purchases, products, [_PRODUCT]), _BUYER, total)
+        buyers = follow(follow(buyers, _BUYER, _PRODUCT), _PRODUCT, _BUYER)
     return buyers
 
 
-def _choose_groups(labelled: DataFrame, side: str, total: int) -> DataFrame:
+def _choose_groups(labelled: DataFrame, sizes: DataFrame, side: str, total: int) -> DataFrame:
     """Each node of one side joins the group where its purchases most exceed chance."""
     votes = labelled.groupBy(side, F.col(f"{side}_degree").alias("degree"), "group").count()
-    sizes = labelled.groupBy("group").agg(F.count("*").alias("size"))
+    sized = lookup_join(votes, _shuffled(sizes), ["group"])
     surplus = F.col("count") - F.col("degree") * (F.col("size") / total)
-    chosen = first_row(lookup_join(votes, sizes, ["group"]), [side], [surplus.desc(), "group"])
+    chosen = first_row(sized, [side], [surplus.desc(), "group"])
     return materialize(chosen.select(side, "degree", "group"))
 
 
@@ -88,7 +107,7 @@ def _charts(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     """Products by `rank` of `score` within each group, and overall under a null group."""
     popularity = PRIOR_BUYERS * F.max(f"{_PRODUCT}_degree") / buyers.count()
     in_group = (
-        lookup_join(purchases, buyers, [_BUYER])
+        lookup_join(purchases, _shuffled(buyers), [_BUYER])
         .groupBy("group", _PRODUCT)
         .agg((F.count("*") + popularity).alias("score"))
     )

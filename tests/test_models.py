@@ -14,6 +14,7 @@ from coldhaul.models.recommendations import recommend
 from coldhaul.queries import predictions
 from coldhaul.queries.dataset import Dataset
 from coldhaul.schemas import ORDERS, PRODUCTS, TELEMETRY
+from coldhaul.sources.scratch import materialize
 from tests.comparison import assert_same_rows, sql_rows
 from tests.routes import driven_km
 
@@ -284,3 +285,16 @@ def test_a_buyer_is_offered_all_that_is_left_of_a_small_catalogue(frame):
     rows += [("C2", "Z", datetime(2025, 3, 9)), ("C4", None, datetime(2025, 1, 1))]
     orders = frame("id_cliente string, id_producto string, fecha timestamp_ntz", rows)
     assert_same_rows(recommend(orders, CUTOFF), [("C2", 1, "B"), ("C2", 2, "C"), ("C3", 1, "A")])
+
+
+def test_recommending_broadcasts_no_table_of_buyers_or_products(frame, monkeypatch, capsys):
+    def explained(table):
+        table.explain()
+        return materialize(table)
+
+    monkeypatch.setattr("coldhaul.models.recommendations.materialize", explained)
+    rows = [(f"C{n % 7}", f"P{n % 19}", datetime(2025, 1, 1)) for n in range(40)]
+    orders = frame("id_cliente string, id_producto string, fecha timestamp_ntz", rows)
+    assert explained(recommend(orders, CUTOFF)).count() == 70
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not [j for j in joins if "Broadcast" in j and "_slice" not in j]
