@@ -1,18 +1,41 @@
 """Exact nearest-neighbour search in space and time."""
 
+import itertools
+import math
+import sys
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldhaul.functions.clock import seconds, slot_of
-from coldhaul.functions.readings import earth_centred, metres_between
+from coldhaul.functions.clock import slot_of
+from coldhaul.functions.readings import EARTH_RADIUS_M, earth_centred
 from coldhaul.operators.cleaning import union_all
 from coldhaul.operators.joins import lookup_join
+from coldhaul.session import tasks_for
 from coldhaul.sources.scratch import materialize
 
-# The first search is narrowed until a sighting shares its cell with about this many others.
-TARGET_CROWD = 32
+# The in-task search travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A region is a cube, this many times as wide as the range, during one slot of time.
+REGION_WIDTH = 8
+# A tile holds about this many rows: several regions, or a part of a crowded one.
+TILE_ROWS = 50_000
+TILES_PER_TASK = 10
+# A probe's search is narrowed until it has at most this many stays to compare.
+TARGET_CROWD = 64
 RADIUS_STEP = 4
-SAME_SPOT_SALTS = 16
+PAIRS_AT_ONCE = 250_000
+
+_CORNERS = np.array(list(itertools.product((0, 1), repeat=3)))
+_HASH_FACTORS = np.array(
+    [0x1E3779B97F4A7C15, 0x42B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5]
+)
 
 
 def nearest_other(
@@ -24,53 +47,103 @@ def nearest_other(
     result has `id`, `time`, `other` and `metres`, the last two null if nothing is in range.
     Distances count in whole metres, and ties go to the smallest id.
 
-    A grid as coarse as the range would compare a probe with ever more sightings as the fleet
-    grows. So the search starts with a radius that suits the measured density. A match within a
-    radius is final, and only the probes without one go on to a wider search.
+    Each sighting is shuffled once, to the tile of its region, and a probe goes to every region that
+    it can reach. A grid as coarse as the range would compare a probe with ever more sightings as
+    the fleet grows, so within a tile the radius is narrowed to suit the density. That moves no row.
     """
-    stays = materialize(_useful_stays(sightings, lookback))
-    radii = [max_metres]
-    while radii[0] >= RADIUS_STEP and _crowd(stays, radii[0]) > TARGET_CROWD:
-        radii.insert(0, radii[0] // RADIUS_STEP)
+    probes = materialize(probes)
+    asked, seen = _in_tiles(
+        _in_reached_regions(probes, max_metres, lookback),
+        _in_own_region(sightings, max_metres, lookback),
+    )
+    schema = probes.selectExpr("id", "time", "id AS other", "int(NULL) AS metres").schema
+    best = (
+        asked.groupBy("tile")
+        .cogroup(_useful_stays(seen).groupBy("tile"))
+        .applyInArrow(partial(_search_tile, max_metres, lookback), schema)
+        .groupBy("id", "time")
+        .agg(F.min(F.struct("metres", "other")).alias("best"))
+    )
+    matched = probes.join(best, ["id", "time"], "left")
+    return matched.select("id", "time", "best.other", "best.metres")
 
-    settled = []
-    for radius in radii[:-1]:
-        searched = materialize(_search(probes, stays, radius, lookback))
-        settled.append(searched.where("other IS NOT NULL"))
-        probes = searched.where("other IS NULL").drop("other", "metres")
-    settled.append(_search(probes, stays, max_metres, lookback))
-    return union_all(settled).select("id", "time", "other", "metres")
 
+def _in_own_region(sightings: DataFrame, max_metres: int, lookback: int) -> DataFrame:
+    """Add `slot`, and `region`, a hash of slot and cube. A collision only joins two regions."""
+    axes = earth_centred(F.col("lat"), F.col("lon")).values()
+    region = F.xxhash64("slot", *(_region_index(metres, max_metres) for metres in axes))
+    slotted = sightings.withColumn("slot", slot_of(F.col("time"), lookback))
+    return slotted.withColumn("region", region)
 
-def _useful_stays(sightings: DataFrame, lookback: int) -> DataFrame:
-    """Reduce sightings to the first and last time of each id at each spot in each time slot.
+
+def _in_reached_regions(probes: DataFrame, max_metres: int, lookback: int) -> DataFrame:
+    """A copy of each probe for every `slot` and `region` that can hold its match."""
+    for axis, metres in earth_centred(F.col("lat"), F.col("lon")).items():
+        ends = (_region_index(metres + side * _reach(max_metres), max_metres) for side in (-1, 1))
+        probes = probes.withColumn(axis, F.explode(F.sequence(*ends)))
+    slot = slot_of(F.col("time"), lookback)
+    slotted = probes.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+    return slotted.withColumn("region", F.xxhash64("slot", *"xyz")).drop(*"xyz")
+
+
+def _region_index(metres: Column, max_metres: int) -> Column:
+    return F.floor(metres / (REGION_WIDTH * _reach(max_metres)))
+
+
+def _in_tiles(probes: DataFrame, sightings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Partition both alike by `tile`, so that any probe and sighting of a region share one.
+
+    Each side of a crowded region is cut into parts, and every pair of parts gets a tile.
+    """
+    sides = {"probes": probes, "sightings": sightings}
+    marked = [rows.select("region", F.lit(1).alias(side)) for side, rows in sides.items()]
+    sizes = materialize(
+        union_all(marked).groupBy("region").agg(*(F.count(side).alias(side) for side in sides))
+    )
+    total, largest = sizes.selectExpr(
+        "ifnull(sum(probes + sightings), 0)", "ifnull(max(greatest(probes, sightings)), 0)"
+    ).first()
+    tasks = tasks_for(probes.sparkSession, total, TILE_ROWS * TILES_PER_TASK)
+
+    def deal(side: str, opposite: str) -> DataFrame:
+        rows, place = sides[side], F.col("region")
+        if largest > TILE_ROWS:
+            crowded = sizes.where(F.greatest(*sides) > TILE_ROWS)
+            parts = {name: F.greatest(F.ceil(F.col(name) / TILE_ROWS), F.lit(1)) for name in sides}
+            rows = (
+                lookup_join(rows, crowded, ["region"], "left")
+                .withColumn(side, F.pmod(F.xxhash64("id", "time", "lat", "lon"), parts[side]))
+                .withColumn(opposite, F.explode(F.sequence(F.lit(0), parts[opposite] - 1)))
+            )
+            place = F.xxhash64("region", *sides)
+        tile = F.pmod(place, F.lit(tasks * TILES_PER_TASK)).alias("tile")
+        return rows.select(tile, "slot", "id", "time", "lat", "lon").repartition(tasks, "tile")
+
+    return deal("probes", "sightings"), deal("sightings", "probes")
+
+
+def _useful_stays(sightings: DataFrame) -> DataFrame:
+    """Reduce a tile's sightings to the first and last time of each id at each spot in each slot.
 
     A lookback covers the end of one slot and the start of the next, so those two times decide
     whether an id was there. Among many ids at one spot, such as a depot, an id can never win if
     two smaller ones are there whenever it is: one of them is not the probe's own.
     """
-    stays = sightings.groupBy(
-        F.col("id").alias("other"),
-        F.col("lat").alias("other_lat"),
-        F.col("lon").alias("other_lon"),
-        slot_of(F.col("time"), lookback).alias("slot"),
-    ).agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    spot = ["tile", "slot", "lat", "lon"]
+    stays = sightings.groupBy(*spot, "id").agg(
+        F.min("time").alias("first"), F.max("time").alias("last")
+    )
 
     first, last = F.col("first"), F.col("last")
     earliest, latest = F.col("_earliest"), F.col("_latest")
-    smaller_ids = (
-        Window.partitionBy("slot", "other_lat", "other_lon", "_salt")
-        .orderBy("other")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    smaller_ids = Window.partitionBy(*spot).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     second_earliest = F.min(F.when(earliest.isNotNull(), F.greatest(first, earliest)))
     second_latest = F.max(F.when(latest.isNotNull(), F.least(last, latest)))
     outdone = (second_earliest.over(smaller_ids) <= first) & (
         second_latest.over(smaller_ids) >= last
     )
     return (
-        stays.withColumn("_salt", F.pmod(F.xxhash64("other"), F.lit(SAME_SPOT_SALTS)))
-        .withColumn("_earliest", F.min(first).over(smaller_ids))
+        stays.withColumn("_earliest", F.min(first).over(smaller_ids))
         .withColumn("_latest", F.max(last).over(smaller_ids))
         .withColumn("_outdone", outdone)
         .where("_outdone IS NOT TRUE")
@@ -78,68 +151,79 @@ def _useful_stays(sightings: DataFrame, lookback: int) -> DataFrame:
     )
 
 
-def _crowd(stays: DataFrame, radius: int) -> float:
-    """How many stays share a stay's cell and slot, on average."""
-    cells = _in_cells(stays, radius).groupBy("cell").count()
-    return cells.agg(F.try_divide(F.sum(F.pow("count", 2)), F.sum("count"))).first()[0] or 0.0
-
-
-def _search(probes: DataFrame, stays: DataFrame, radius: int, lookback: int) -> DataFrame:
-    """Add to each probe its best match within `radius`."""
-    slot = slot_of(F.col("time"), lookback)
-    spread = probes.withColumns(earth_centred(F.col("lat"), F.col("lon")))
-    spread = spread.withColumn("slot", F.explode(F.array(slot - 1, slot)))
-    for axis in "xyz":
-        lower = _cell_index(F.col(axis) - _reach(radius), radius)
-        spread = spread.withColumn(f"cube_{axis}", F.explode(F.array(lower, lower + 1)))
-    spread = spread.withColumn("cell", F.xxhash64("slot", "cube_x", "cube_y", "cube_z"))
-
-    # Probes first meet one visit per id in a cell, and the stays of only those visits that can
-    # be in range. So a chatty tracker's probes are never paired with its own sightings.
-    time = F.col("time")
-    in_time = (F.col("first") <= time) & (F.col("last") >= time - seconds(lookback))
-    stays = _in_cells(stays, radius)
-    promising = (
-        lookup_join(spread, _visits(stays), ["cell"])
-        .where((F.col("other") != F.col("id")) & in_time & (_metres_to_box() <= _reach(radius)))
-        .select(*probes.columns, "cell", "other")
-    )
-    metres = F.round(metres_between(*map(F.col, ("lat", "lon", "other_lat", "other_lon"))))
-    best = (
-        lookup_join(promising, stays, ["cell", "other"])
-        .where(in_time)
-        .withColumn("metres", metres.cast("int"))
-        .where(F.col("metres") <= radius)
-        .groupBy("id", "time")
-        .agg(F.min(F.struct("metres", "other")).alias("best"))
-        .select("id", "time", "best.other", "best.metres")
-    )
-    return probes.join(best, ["id", "time"], "left")
-
-
-def _visits(stays: DataFrame) -> DataFrame:
-    """The span of time and the box in space that each id's stays in a cell lie in."""
-    bounds = [F.min("first").alias("first"), F.max("last").alias("last")]
-    for axis, metres in earth_centred(F.col("other_lat"), F.col("other_lon")).items():
-        bounds += [F.min(metres).alias(f"min_{axis}"), F.max(metres).alias(f"max_{axis}")]
-    return stays.groupBy("cell", "other").agg(*bounds)
-
-
-def _metres_to_box() -> Column:
-    """The straight line from a probe to a visit's box, which no way over the surface undercuts."""
-    gaps = (F.expr(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)") for axis in "xyz")
-    return F.sqrt(sum(gap * gap for gap in gaps))
-
-
-def _in_cells(stays: DataFrame, radius: int) -> DataFrame:
-    """Add `cell`, a hash of slot and cube. A collision only adds pairs that the checks reject."""
-    axes = earth_centred(F.col("other_lat"), F.col("other_lon")).values()
-    return stays.withColumn("cell", F.xxhash64("slot", *(_cell_index(m, radius) for m in axes)))
-
+def _search_tile(max_metres: int, lookback: int, probes: pa.Table, stays: pa.Table) -> pa.Table:
+    """The best match in one tile, for those of its probes that have one."""
+    ids = pc.unique(pa.chunked_array(probes["id"].chunks + stays["id"].chunks, stays["id"].type))
+    ids = ids.take(pc.sort_indices(ids))
+    asked, seen = _as_arrays(probes, ids), _as_arrays(stays, ids)
+    # A match is one number, which orders by whole metres and then by id.
+    best = np.full(probes.num_rows, (max_metres + 1) * len(ids))
+
+    def search(rows: np.ndarray, radius: int) -> None:
+        """A match within a narrower radius is final, so probes in a crowd try that first."""
+        order, starts, counts = _others_nearby(asked, rows, seen, radius, len(ids))
+        crowded = counts.sum(axis=1) > TARGET_CROWD
+        if radius >= RADIUS_STEP and crowded.any():
+            search(rows[crowded], radius // RADIUS_STEP)
+            counts[best[rows] // len(ids) <= radius // RADIUS_STEP] = 0
+        cuts = np.flatnonzero(np.diff(np.cumsum(counts.sum(axis=1)) // PAIRS_AT_ONCE)) + 1
+        for some in np.split(np.arange(len(rows)), cuts):
+            sizes = counts[some].ravel()
+            shifts = np.repeat(starts[some].ravel() - np.cumsum(sizes) + sizes, sizes)
+            probe = np.repeat(rows[some], counts[some].sum(axis=1))
+            stay, time = order[shifts + np.arange(len(shifts))], asked["time"][probe]
+            since = time - np.timedelta64(lookback, "s")
+            in_time = (seen["first"][stay] <= time) & (seen["last"][stay] >= since)
+            probe, stay = probe[in_time], stay[in_time]
+            metres = _whole_metres(*asked["angles"][:, probe], *seen["angles"][:, stay])
+            np.minimum.at(best, probe, metres * len(ids) + seen["id"][stay])
+
+    search(np.arange(probes.num_rows), max_metres)
+    metres, other = np.divmod(best, len(ids))
+    columns = probes["id"], probes["time"], ids.take(other), metres.astype(np.int32)
+    return pa.table(list(columns), ["id", "time", "other", "metres"]).filter(metres <= max_metres)
+
+
+def _as_arrays(rows: pa.Table, ids: pa.Array) -> dict[str, np.ndarray]:
+    """The columns, with `id` as its rank among `ids` and the position as `angles` and `xyz`."""
+    arrays = {name: rows[name].to_numpy() for name in rows.column_names if name != "id"}
+    lat, lon = angles = np.radians([arrays["lat"], arrays["lon"]])
+    xyz = EARTH_RADIUS_M * np.c_[np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]
+    return arrays | {"id": pc.index_in(rows["id"], ids).to_numpy(), "angles": angles, "xyz": xyz}
+
+
+def _others_nearby(
+    asked: dict, rows: np.ndarray, seen: dict, radius: int, ids: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the stays, and for each probe the starts and lengths of the runs to compare.
+
+    Cells are as wide as the search sphere, which therefore touches two along each axis. The runs
+    leave out the probe's id, so a chatty tracker is never paired with its own sightings.
+    """
 
-def _cell_index(metres: Column, radius: int) -> Column:
-    """Cubes are as wide as the search sphere, which therefore touches two along each axis."""
-    return F.floor(metres / (2 * _reach(radius)))
+    def cell_keys(slots: np.ndarray, cubes: np.ndarray) -> np.ndarray:
+        hashes = slots * _HASH_FACTORS[0] + cubes.astype(np.int64) @ _HASH_FACTORS[1:]
+        return hashes >> ids.bit_length() << ids.bit_length()
+
+    reach = _reach(radius)
+    keys = cell_keys(seen["slot"], np.floor(seen["xyz"] / (2 * reach))) + seen["id"]
+    order = np.argsort(keys)
+    lowest = np.floor((asked["xyz"][rows] - reach) / (2 * reach))
+    cells = cell_keys(asked["slot"][rows, None], lowest[:, None] + _CORNERS)
+    own = cells + asked["id"][rows, None]
+    edges = np.searchsorted(keys[order], np.stack([cells, own, own + 1, cells + ids], axis=2))
+    edges = edges.reshape(len(rows), 4 * len(_CORNERS))
+    return order, edges[:, ::2], edges[:, 1::2] - edges[:, ::2]
+
+
+def _whole_metres(
+    lat_a: np.ndarray, lon_a: np.ndarray, lat_b: np.ndarray, lon_b: np.ndarray
+) -> np.ndarray:
+    """Great-circle distance between positions in radians, halves going up."""
+    north, east = np.sin((lat_b - lat_a) / 2) ** 2, np.sin((lon_b - lon_a) / 2) ** 2
+    haversine = north + np.cos(lat_a) * np.cos(lat_b) * east
+    metres = 2 * EARTH_RADIUS_M * np.arctan2(np.sqrt(haversine), np.sqrt(np.abs(1 - haversine)))
+    return np.floor(metres + 0.5).astype(np.int64)
 
 
 def _reach(radius: int) -> int:

@@ -126,6 +126,52 @@ def test_nearest_is_exact_in_a_crowd_at_a_depot_and_over_the_date_line(frame):
     )
 
 
+def crowd(count: int, seed: int) -> list[tuple]:
+    """Sightings within a few hundred metres and ten minutes, half of them of one vehicle."""
+    draw = random.Random(seed)
+    return [
+        (
+            draw.choice(["V0", f"V{draw.randrange(300)}"]),
+            EVENING + timedelta(seconds=600 * n / count),
+            5.5 + draw.random() / 300,
+            -71.2 + draw.random() / 300,
+        )
+        for n in range(count)
+    ]
+
+
+def test_a_crowd_is_shuffled_once_and_never_stored(frame, monkeypatch, capsys):
+    stored, materialize = [], nearest.materialize
+
+    def counted(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(nearest, "materialize", counted)
+    ddl = "id string, time timestamp_ntz, lat double, lon double"
+    found = nearest.nearest_other(frame(ddl, crowd(50, 1)), frame(ddl, crowd(2000, 2)), 2000, 300)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(tile") == 2
+    assert sum(table.count() for table in stored) < 200
+    assert found.where("other IS NOT NULL").count() >= 49
+
+
+def test_nearest_is_exact_where_a_region_is_cut_into_tiles(frame, monkeypatch):
+    monkeypatch.setattr(nearest, "TILE_ROWS", 40)
+    probes, sightings = [*crowd(120, 3), ("V1", EVENING, 50.0, 8.0)], crowd(600, 4)
+    in_range = defaultdict(list)
+    for (own, now, *here), (other, then, *there) in itertools.product(probes, sightings):
+        metres = whole_metres(*here, *there)
+        if other != own and now - timedelta(minutes=5) <= then <= now and metres <= 2000:
+            in_range[own, now].append((metres, other))
+
+    ddl = "id string, time timestamp_ntz, lat double, lon double"
+    assert_same_rows(
+        nearest.nearest_other(frame(ddl, probes), frame(ddl, sightings), 2000, 300),
+        [(*p[:2], *reversed(min(in_range[p[:2]], default=(None, None)))) for p in probes],
+    )
+
+
 def test_lookup_join_matches_nulls_only_on_request(frame):
     rows = frame("k string", [("a",), (None,)])
     lookup = frame("k string, v int", [("a", 1), (None, 2)])
