@@ -87,6 +87,17 @@ def test_a_crowded_block_is_numbered_like_any_other(spark, monkeypatch):
     assert numbered == plain
 
 
+def test_numbering_adds_tasks_with_the_rows_and_broadcasts_no_counts(spark, monkeypatch):
+    time = "TIMESTAMP_NTZ '2026-01-05' + id * INTERVAL 1 MINUTE AS time"
+    rows = spark.range(20_000).selectExpr("id % 50 AS key", time, "id")
+    monkeypatch.setattr(timeline, "NUMBERED_PER_TASK", 500)
+    numbered = timeline.number_in_time(rows, ["key"], ["time"], "n")
+    assert "Broadcast" not in plan_of(numbered)
+    right = numbered.where("n = id DIV 50 + 1")
+    assert right.count() == 20_000
+    assert largest_task_share(right) * 20_000 < 750
+
+
 def test_the_fact_is_a_projection(data):
     assert "Exchange" not in plan_of(star.fact_orders(data.typed(ORDERS)))
 
