@@ -11,7 +11,14 @@ from coldhaul.operators.cleaning import union_all
 from coldhaul.operators.profiling import column_summary, schema_discover
 from coldhaul.session import map_concurrently
 from coldhaul.sources import folders
-from coldhaul.sources.csv_files import MALFORMED, csv_columns, csv_records, csv_write_text
+from coldhaul.sources.csv_files import (
+    MALFORMED,
+    CsvText,
+    csv_columns,
+    csv_consume,
+    csv_records,
+    csv_write_text,
+)
 from coldhaul.sources.lake import record_schemas, table_path
 from coldhaul.sources.versioned import VersionedTable
 
@@ -31,12 +38,7 @@ def bronze_land(spark: SparkSession, sources: Mapping[str, str], bronze: str) ->
         if folders.overlap(spark, source, table_path(bronze, table)):
             raise ValueError(f"landing {table} in {bronze} would overwrite its source {source}")
 
-    def land(table: str) -> bool:
-        source = sources[table]
-        text = csv_records(spark, source)
-        if text is None:
-            log.warning("%s: no source at %s, skipped", table, source)
-            return False
+    def replace_copy(table: str, text: CsvText) -> None:
         folder, replaced = table_path(bronze, table), _replaced_copies(bronze, table)
         staged = f"{table_path(f'{bronze}/_landing', table)}/{uuid.uuid4().hex}"
         csv_write_text(text, staged)
@@ -44,6 +46,12 @@ def bronze_land(spark: SparkSession, sources: Mapping[str, str], bronze: str) ->
             number = max(map(int, folders.entry_names(spark, replaced)), default=0) + 1
             folders.move(spark, folder, f"{replaced}/{number:08d}")
         folders.move(spark, staged, folder)
+
+    def land(table: str) -> bool:
+        source = sources[table]
+        if not csv_consume(spark, source, lambda text: replace_copy(table, text)):
+            log.warning("%s: no source at %s, skipped", table, source)
+            return False
         log.info("%s: landed from %s", table, source)
         return True
 

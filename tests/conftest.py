@@ -76,6 +76,18 @@ def table(spark, tmp_path) -> Callable[[str], VersionedTable]:
     return lambda name: VersionedTable(spark, str(tmp_path / name))
 
 
+@pytest.fixture
+def bytes_read(spark) -> Callable[[], int]:
+    """Tells how many bytes the session has read from files since the test began."""
+
+    def total() -> int:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesRead() for counter in counters)
+
+    earlier = total()
+    return lambda: total() - earlier
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for one test."""
