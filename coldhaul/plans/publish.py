telemetry_backfill_alerts: read the CSV once while publishing it

Symptom: Publishing read the whole telemetry CSV twice, the first time only to search it for quoted line breaks, and searched it even if the messages were already published.
Evidence: On 3.4 million readings the backfill read 13,928,000 rows; the search took 3,397,004 of them, and 213 of the 426 MB of CSV.
Fix: Lines are checked as the messages are written. A source that does hold such a line break fails that attempt before any message is in view, and is then rejoined and published as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 954 -> 869 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 4.23 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4401 -> 4511 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 38.19 -> 25.48 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 885 -> 937 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 4.21 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,7 +15,7 @@ from coldhaul.operators.timeline import number_in_time
 from coldhaul.schemas import TELEMETRY
 from coldhaul.session import observed
 from coldhaul.sources import folders
-from coldhaul.sources.csv_files import csv_columns, csv_records
+from coldhaul.sources.csv_files import CsvText, csv_columns, csv_consume
 
 log = logging.getLogger(__name__)
 
@@ -66,12 +66,14 @@ def publish_csv(
 
     No cell stops the publication: a time or measure that can't be read is sent as empty.
     """
-    text = csv_records(spark, source)
-    if text is None:
+
+    def publish(text: CsvText) -> None:
+        readings = apply_types(csv_columns(text), TELEMETRY).select(*TELEMETRY.columns)
+        stream_publish(readings, target, publication, base64, by_time)
+
+    if not csv_consume(spark, source, publish):
         log.error("%s: no telemetry at %s, nothing published", publication, source)
         return False
-    readings = apply_types(csv_columns(text), TELEMETRY).select(*TELEMETRY.columns)
-    stream_publish(readings, target, publication, base64, by_time)
     return True
 
 

@@ -325,6 +325,33 @@ def test_odd_cells_do_not_stop_a_publication(spark, tmp_path):
     ]
 
 
+def test_publishing_reads_its_source_once_and_not_again_on_a_rerun(spark, tmp_path, bytes_read):
+    lines = (f"V{number},2026-01-01,1,2,3,OK" for number in range(50_000))
+    source = write_lines(tmp_path / "s.csv", ",".join(TELEMETRY.columns), *lines)
+    for _ in range(2):
+        publish.publish_csv(spark, source, str(tmp_path / "topic"), "p", by_time=False)
+        assert 1 <= bytes_read() / (tmp_path / "s.csv").stat().st_size < 1.5
+    assert spark.read.parquet(str(tmp_path / "topic")).count() == 50_000
+
+
+@pytest.mark.parametrize("by_time", [False, True])
+def test_a_late_line_break_neither_loses_nor_doubles_alerts(
+    spark, tmp_path, table, run, configure, by_time
+):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    # Made up for the test: repeated readings, one without a vehicle, and a vehicle on two lines.
+    vehicles = ["V1", "V2"] * 200 + ["", "V\r\n3"]
+    lines = (f'"{vehicle}",,1,2,NaN,{CRITICAL}' for vehicle in vehicles)
+    source = write_lines(tmp_path / "s.csv", ",".join(TELEMETRY.columns), *lines)
+    topic = str(tmp_path / "topic")
+    assert publish.publish_csv(spark, source, topic, "p", base64=True, by_time=by_time)
+    records = messages.published_records(stream_source(spark, topic, MESSAGES_DDL), base64=True)
+    store_alerts(records, table("alerts"), run).awaitTermination()
+    sent = [(vehicle,) for vehicle in vehicles if vehicle]
+    assert_same_rows(spark.read.parquet(topic).select("key"), sent)
+    assert_same_rows(table("alerts").read().select("vehiculo"), sent)
+
+
 def test_merging_the_same_readings_again_inserts_nothing(frame, table):
     stored = ("V1", EVENING, 1.0, 1.0, 4.0, "OK")
     new = ("V1", datetime(2025, 3, 8, 22), 1.0, 1.0, 9.0, CRITICAL)
