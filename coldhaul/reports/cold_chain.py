delivery_cold_chain_exposure: shuffle the readings once

Symptom: Every reading was shuffled three times: to drop copies, to sum up each instant, and to reach its vehicle's two-hour block.
Evidence: On 57 MB of input the query wrote 380 MB of shuffle, of which those three steps took 111, 69 and 138 MB.
Fix: Readings and window ends are dealt to their blocks first, and all three steps run there, in a number of tasks that grows with the rows. The rows of crowded blocks, such as a flooding tracker's, are set apart and still spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1058 -> 713 s, shuffle 4.08 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.13 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 706 -> 369 MB; at 6 GB of input CPU 3620 -> 2905 s, shuffle 24.85 -> 10.72 GB, spill 0.00 -> 0.00 GB, read 7.73 -> 7.11 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 969 -> 785 s, shuffle 3.98 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.12 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 707 -> 369 MB.

@@ -7,7 +7,6 @@ from coldhaul.functions.clock import HOUR, MINUTE, seconds_between
 from coldhaul.functions.readings import is_critical, valid_temperature
 from coldhaul.functions.values import or_zero
 from coldhaul.operators.blocks import Measures
-from coldhaul.operators.cleaning import dedup_rows
 from coldhaul.operators.fleet import HANDOVER, VEHICLE, handovers, positions
 from coldhaul.operators.joins import lookup_join
 from coldhaul.operators.star import with_product_attribute
@@ -30,7 +29,7 @@ def exposure(deliveries: DataFrame, telemetry: DataFrame) -> DataFrame:
         .when(F.col("alerts") > 0, "exposed")
         .otherwise("clean")
     )
-    on_board = _while_on_board(deliveries, dedup_rows(telemetry), measures)
+    on_board = _while_on_board(deliveries, telemetry, measures, distinct=True)
     return on_board.fillna(0, ["readings", "alerts"]).withColumn("verdict", verdict)
 
 
@@ -74,8 +73,10 @@ def exposed_revenue(
     )
 
 
-def _while_on_board(deliveries: DataFrame, readings: DataFrame, measures: Measures) -> DataFrame:
-    handed_over, read_at = F.col("hora_real"), F.col("timestamp")
+def _while_on_board(
+    deliveries: DataFrame, readings: DataFrame, measures: Measures, distinct: bool = False
+) -> DataFrame:
+    probes, handed_over, read_at = handovers(deliveries), F.col("hora_real"), F.col("timestamp")
     return trailing_aggregate(
-        handovers(deliveries), readings, VEHICLE, handed_over, read_at, TIME_ON_BOARD, measures
+        probes, readings, VEHICLE, handed_over, read_at, TIME_ON_BOARD, measures, distinct
     )

@@ -2,12 +2,13 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from coldhaul.operators import alerts, fleet, ranking, star, timeline
+from coldhaul.operators import alerts, blocks, fleet, ranking, star, timeline
 from coldhaul.operators.joins import left_join_many, lookup_join
 from coldhaul.operators.messages import envelope_explode
 from coldhaul.plans import publish
@@ -64,6 +65,21 @@ def test_exposure_stores_the_handovers_instead_of_scanning_deliveries_again(data
     assert "entregas" not in "".join(certified.inputFiles())
 
 
+def test_exposure_shuffles_the_readings_once(data, like_a_cluster):
+    plan = plan_of(logistics.delivery_cold_chain_exposure(data.spark, data.folder))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert sum("timestamp#" in columns or "_time#" in columns for columns in shuffled) == 1
+
+
+def test_dealing_adds_tasks_with_the_rows_and_sets_a_flood_of_copies_apart(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "CROWDED_ROWS", 1000)
+    rows = spark.range(0, 50_000, 1, 4).selectExpr("if(id % 5 = 0, 0, id) AS key", "7 AS hour")
+    roomy, crowded = blocks.deal_blocks(rows, ["key"], F.col("hour"))
+    assert crowded.groupBy("key", "_block").count().collect() == [(0, 7, 10_000)]
+    assert roomy.count() == 40_000
+    assert largest_task_share(roomy) * 40_000 < 1000
+
+
 def test_publishing_writes_the_readings_only_as_messages(data, tmp_path, monkeypatch):
     written, write = [], DataFrameWriter.parquet
 
